@@ -107,3 +107,504 @@ def valuation_snapshot(spark: SparkSession, feed_dir: str) -> DataFrame:
 def refresh_all(spark: SparkSession, feed_dir: str) -> DataFrame:
     store = new_store(spark, "refresh_all")
     return loads.refresh_all(store, feeds_of(spark, feed_dir), RUN_DATE)
+
+
+# ------------------------------------------------------------- loads, twice
+def load_daily_bars_two_runs(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """A first run at 2025-06-30 on feeds missing March 2025, then a second run
+    at 2025-12-31 on the full feeds: cursors only move forward, so March stays
+    missing for every stock the first run carried past it."""
+    feeds = feeds_of(spark, feed_dir)
+    hole = ~F.col("trade_date").between("20250301", "20250331")
+    early = feeds.restricted({"daily_prices": hole, "daily_basics": hole, "money_flow": hole})
+    store = _store_with_stocks(spark, feeds, "load_daily_bars_two_runs")
+    loads.run_load_daily_bars(store, early, dt.date(2025, 6, 30))
+    loads.run_load_daily_bars(store, feeds, RUN_DATE)
+    return read_stored(store, "daily_bars").select(*BAR_COLUMNS)
+
+
+def load_forecasts_two_runs(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feeds = feeds_of(spark, feed_dir)
+    store = _store_with_stocks(spark, feeds, "load_forecasts_two_runs")
+    loads.run_load_forecasts(store, feeds, dt.date(2024, 12, 31))
+    loads.run_load_forecasts(store, feeds, RUN_DATE)
+    return read_stored(store, "forecasts")
+
+
+def load_financials_two_runs(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """A first run on what had been announced by 2024-12-31, then a run on all
+    rows: later statements promote preliminary rows and keep their ids."""
+    feeds = feeds_of(spark, feed_dir)
+    announced = F.col("ann_date").isNotNull() & (F.col("ann_date") <= "20241231")
+    early = feeds.restricted({n: announced for n in (
+        "balance_sheets", "income_statements", "cash_flows", "express_reports")})
+    store = _store_with_stocks(spark, feeds, "load_financials_two_runs")
+    loads.run_load_financials(store, early)
+    loads.run_load_financials(store, feeds)
+    return read_stored(store, "financials")
+
+
+# ------------------------------------------------------- windows and chunks
+def pending_load_windows(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """What a daily load at 2025-12-31 still has to fetch after one at 2024-12-31."""
+    from .operators.incremental import load_windows
+
+    feeds = feeds_of(spark, feed_dir)
+    store = _store_with_stocks(spark, feeds, "pending_load_windows")
+    loads.run_load_daily_bars(store, feeds, dt.date(2024, 12, 31))
+    w = load_windows(read_stored(store, "stocks"), read_stored(store, "daily_bars"),
+                     "trade_date", RUN_DATE)
+    return w.where(F.col("from_date") <= F.col("to_date"))
+
+
+def plan_backfill_chunks(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .operators.incremental import load_windows, split_date_ranges
+
+    feeds = feeds_of(spark, feed_dir)
+    w = load_windows(known_stocks(feeds), None, "trade_date", RUN_DATE)
+    return split_date_ranges(w, BACKFILL_CHUNK_DAYS).select(
+        "stock_id", "chunk_no", "chunk_start", "chunk_end")
+
+
+# Longest date range one backfill pass requests per stock.
+BACKFILL_CHUNK_DAYS = 5000
+
+
+def backfill_daily_bars(store: TableStore, feeds: Feeds, as_of: dt.date,
+                        days: int = BACKFILL_CHUNK_DAYS) -> None:
+    """Load bars chunk by chunk: pass k appends every stock's k-th chunk.
+
+    Each pass recomputes the cursors from the store and starts every chunk
+    after the stock's last stored day, so a stop between passes and a restart
+    resume at the first chunk not yet stored. Only the pass count (a scalar)
+    reaches the driver.
+    """
+    from .operators.incremental import load_windows, split_date_ranges
+
+    stocks = read_stored(store, "stocks")
+    plan = split_date_ranges(load_windows(stocks, None, "trade_date", as_of), days)
+    plan = plan.select("stock_id", "chunk_no", "chunk_start", "chunk_end").checkpoint(eager=True)
+    passes = plan.agg(F.max("chunk_no")).first()[0]
+    for k in range(0 if passes is None else passes + 1):
+        cursors = read_stored(store, "daily_bars").groupBy("stock_id") \
+            .agg(F.max("trade_date").alias("last_date"))
+        chunk = plan.where(F.col("chunk_no") == k).join(cursors, "stock_id", "left")
+        start = F.greatest(F.col("chunk_start"), F.date_add(F.col("last_date"), 1))
+        windows = chunk.select("stock_id", F.coalesce(start, F.col("chunk_start")).alias("from_date"),
+                               F.col("chunk_end").alias("to_date")) \
+            .where(F.col("from_date") <= F.col("to_date"))
+        loads.run_load_daily_bars(store, feeds, as_of, windows=windows)
+
+
+def backfill_in_chunks(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feeds = feeds_of(spark, feed_dir)
+    store = _store_with_stocks(spark, feeds, "backfill_in_chunks")
+    backfill_daily_bars(store, feeds, RUN_DATE)
+    return read_stored(store, "daily_bars").select(*BAR_COLUMNS)
+
+
+# ------------------------------------------------------------------- audit
+def audit_constraints(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Key, parent and length violations in the tables a full refresh writes."""
+    from .operators.tables import audit_constraints as audit
+    from .schemas import FOREIGN_KEYS, KEYS, LENGTH_LIMITS, STORED_TABLES
+
+    store = new_store(spark, "audit_constraints")
+    loads.refresh_all(store, feeds_of(spark, feed_dir), RUN_DATE)
+    tables = {t: read_stored(store, t) for t in STORED_TABLES}
+    keyed = {t: k for t, k in KEYS.items() if t != "forecasts"}
+    return audit(tables, keyed, FOREIGN_KEYS, LENGTH_LIMITS)
+
+
+# ------------------------------------------------------------ feed reports
+def feed_key_duplicates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import feed_reports
+    return feed_reports.feed_key_duplicates(feeds_of(spark, feed_dir))
+
+
+def price_revision_diffs(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import feed_reports
+    return feed_reports.price_revision_diffs(feeds_of(spark, feed_dir))
+
+
+def late_price_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import feed_reports
+    return feed_reports.late_price_rows(feeds_of(spark, feed_dir))
+
+
+def price_gaps(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import feed_reports
+    return feed_reports.price_gaps(feeds_of(spark, feed_dir))
+
+
+def feed_nan_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import feed_reports
+    return feed_reports.feed_nan_counts(feeds_of(spark, feed_dir))
+
+
+def index_weight_totals(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import feed_reports
+    return feed_reports.index_weight_totals(feeds_of(spark, feed_dir))
+
+
+def forecast_revision_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import feed_reports
+    return feed_reports.forecast_revision_counts(feeds_of(spark, feed_dir))
+
+
+def forecast_subjects(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import feed_reports
+    return feed_reports.forecast_subjects(feeds_of(spark, feed_dir))
+
+
+def statement_versions(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import feed_reports
+    return feed_reports.statement_versions(feeds_of(spark, feed_dir))
+
+
+def latest_income_versions(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import feed_reports
+    return feed_reports.latest_income_versions(feeds_of(spark, feed_dir))
+
+
+def statement_coverage(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import feed_reports
+    return feed_reports.statement_coverage(feeds_of(spark, feed_dir))
+
+
+def express_revision_gap(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import feed_reports
+    return feed_reports.express_revision_gap(feeds_of(spark, feed_dir))
+
+
+def trading_calendar_mismatch(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import feed_reports
+    return feed_reports.trading_calendar_mismatch(feeds_of(spark, feed_dir))
+
+
+def unknown_feed_codes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import feed_reports
+    return feed_reports.unknown_feed_codes(feeds_of(spark, feed_dir))
+
+
+def rows_after_delisting(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import feed_reports
+    return feed_reports.rows_after_delisting(feeds_of(spark, feed_dir))
+
+
+# ------------------------------------------------------------- bar reports
+def _bars(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return daily_bars(feeds_of(spark, feed_dir))
+
+
+def adjusted_daily_returns(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import bar_reports
+    return bar_reports.adjusted_daily_returns(_bars(spark, feed_dir))
+
+
+def adjusted_prices(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import bar_reports
+    return bar_reports.adjusted_prices(_bars(spark, feed_dir))
+
+
+def daily_market_value(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import bar_reports
+    return bar_reports.daily_market_value(_bars(spark, feed_dir))
+
+
+def turnover_rate(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import bar_reports
+    return bar_reports.turnover_rate(_bars(spark, feed_dir))
+
+
+def main_net_inflow(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import bar_reports
+    return bar_reports.main_net_inflow(_bars(spark, feed_dir))
+
+
+def market_money_flow_daily(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import bar_reports
+    return bar_reports.market_money_flow_daily(_bars(spark, feed_dir))
+
+
+def monthly_bars(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import bar_reports
+    return bar_reports.monthly_bars(_bars(spark, feed_dir))
+
+
+def top_turnover_per_day(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import bar_reports
+    return bar_reports.top_turnover_per_day(_bars(spark, feed_dir))
+
+
+def latest_bars(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import bar_reports
+    return bar_reports.latest_bars(_bars(spark, feed_dir), list(BAR_COLUMNS[1:]))
+
+
+def bar_join_coverage(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import bar_reports
+    feeds = feeds_of(spark, feed_dir)
+    return bar_reports.bar_join_coverage(feeds, known_stocks(feeds), RUN_DATE)
+
+
+# ----------------------------------------------------------- valuation jobs
+def valuation_snapshot_latest_non_null(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans.valuation import valuation_snapshot as score
+    feeds = feeds_of(spark, feed_dir)
+    return score(daily_bars(feeds), known_stocks(feeds), skip_nulls=MULTIPLES,
+                 rank_latest_non_null=True)
+
+
+def valuation_snapshot_approx(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans.valuation import valuation_snapshot_approx as score
+    feeds = feeds_of(spark, feed_dir)
+    return score(daily_bars(feeds), known_stocks(feeds))
+
+
+def valuation_percentile_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans.valuation import pe_percentile_history
+    return pe_percentile_history(_bars(spark, feed_dir))
+
+
+def _month_ends(feeds: Feeds, first: str, last: str) -> list[dt.date]:
+    """Last SSE open day per month: at most one date per month reaches the driver."""
+    from .plans.index_reports import month_end_open_days
+    return sorted(r[0] for r in month_end_open_days(feeds.calendar(), first, last).collect())
+
+
+def monthly_valuation_snapshots(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans.valuation import monthly_snapshots
+    feeds = feeds_of(spark, feed_dir)
+    return monthly_snapshots(daily_bars(feeds), _month_ends(feeds, "2017-01", "2025-12"))
+
+
+# --------------------------------------------------------- financial jobs
+def _financials(feeds: Feeds) -> DataFrame:
+    """The financials a load from an empty store writes (not persisted)."""
+    from .schemas import STORED_SCHEMAS
+    empty = feeds.spark.createDataFrame([], STORED_SCHEMAS["financials"])
+    return loads.apply_financials(empty, feeds, known_stocks(feeds))
+
+
+def last_actual_periods(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import financial_reports
+    return financial_reports.last_actual_periods(_financials(feeds_of(spark, feed_dir)))
+
+
+def financials_ttm(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import financial_reports
+    return financial_reports.financials_ttm(_financials(feeds_of(spark, feed_dir)))
+
+
+def financials_yoy_growth(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import financial_reports
+    return financial_reports.financials_yoy_growth(_financials(feeds_of(spark, feed_dir)))
+
+
+def forecast_accuracy(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .operators.incremental import load_windows
+    from .plans import financial_reports
+    feeds = feeds_of(spark, feed_dir)
+    windows = load_windows(known_stocks(feeds), None, "published_on", RUN_DATE)
+    kept = loads.kept_forecast_notices(feeds.forecasts(), windows)
+    return financial_reports.forecast_accuracy(kept, _financials(feeds))
+
+
+def pending_preliminary_reports(spark: SparkSession, feed_dir: str) -> DataFrame:
+    feeds = feeds_of(spark, feed_dir)
+    stocks = known_stocks(feeds)
+    actuals = loads.build_actuals(feeds.balance_sheets(), feeds.income(), feeds.cash_flows(), stocks)
+    return loads.pending_preliminary(feeds.express(), stocks, actuals)
+
+
+# ------------------------------------------------------------- index jobs
+def index_membership_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Write the weight history partitioned by date and read it back."""
+    from .plans.index_reports import membership_history, write_membership_history
+    path = new_run_folder(spark, "index_membership_history")
+    write_membership_history(membership_history(feeds_of(spark, feed_dir).index_weights()), path)
+    return spark.read.parquet(path).select("index_id", "stock_id", "trade_date", "weight")
+
+
+def index_membership_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans.index_reports import membership_changes
+    return membership_changes(feeds_of(spark, feed_dir).index_weights())
+
+
+def index_valuation_pe(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans.index_reports import index_valuation_pe as pe
+    return pe(feeds_of(spark, feed_dir), RUN_DATE)
+
+
+def index_valuation_rate(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans.index_reports import index_valuation_rate as rate
+    from .plans.valuation import valuation_snapshot as score
+    feeds = feeds_of(spark, feed_dir)
+    day = loads.snapshot_day(feeds.calendar(), RUN_DATE)
+    members = loads.build_index_members(feeds.index_weights(), day)
+    return rate(members, score(daily_bars(feeds), known_stocks(feeds)))
+
+
+def listed_stock_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans.index_reports import listed_stock_counts as counts
+    feeds = feeds_of(spark, feed_dir)
+    return counts(known_stocks(feeds), _month_ends(feeds, "2016-01", "2025-12"))
+
+
+def approx_market_pe_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans.index_reports import approx_market_pe_quantiles as q
+    return q(feeds_of(spark, feed_dir).basics())
+
+
+def approx_active_stocks_per_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans.index_reports import approx_active_stocks_per_month as a
+    return a(feeds_of(spark, feed_dir).prices())
+
+
+# ---------------------------------------------------------------- streams
+def _stream_store(spark: SparkSession, purpose: str) -> tuple[TableStore, str]:
+    root = new_run_folder(spark, purpose)
+    return TableStore(spark, root), f"{root}/_stream_checkpoints"
+
+
+def _run_latest(spark, feed_dir, feed, keys, order, purpose, transform=None, where=None):
+    from .schemas import FEED_SCHEMAS
+    from .streaming.latest import read_feed_stream, start_latest
+
+    feeds = feeds_of(spark, feed_dir)
+    store, ckpt = _stream_store(spark, purpose)
+    stream = read_feed_stream(spark, feeds.stream_path(feed), FEED_SCHEMAS[feed])
+    if where is not None:
+        stream = stream.where(where)
+    q = start_latest(stream, keys, order, store, "log", f"{ckpt}/{feed}", transform,
+                     available_now=True)
+    q.awaitTermination()
+    return store
+
+
+def _latest_of(store: TableStore, keys) -> DataFrame:
+    from .streaming.latest import read_latest
+    return read_latest(store, "log", None, keys)
+
+
+def stream_daily_prices_latest(spark: SparkSession, feed_dir: str) -> DataFrame:
+    keys = ["ts_code", "trade_date"]
+    store = _run_latest(spark, feed_dir, "daily_prices", keys, [F.col("_seq")],
+                        "stream_daily_prices_latest")
+    return _latest_of(store, keys).select(
+        "ts_code", "trade_date", "open", "high", "low", "close", "vol", "amount", "_seq")
+
+
+def stream_balance_sheet_versions(spark: SparkSession, feed_dir: str) -> DataFrame:
+    keys = ["ts_code", "end_date"]
+    v = F.col("update_flag")
+    store = _run_latest(spark, feed_dir, "balance_sheets", keys, [v.isNull(), v, F.col("_seq")],
+                        "stream_balance_sheet_versions")
+    return _latest_of(store, keys).select(
+        "ts_code", "end_date", "ann_date", "update_flag", "total_hldr_eqy_exc_min_int", "_seq")
+
+
+def stream_listings_to_stocks(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .sources.feeds import LISTING_STATUSES
+    keys = ["ts_code"]
+    s = F.col("list_status")
+    prio = F.when(s == "D", 2).when(s == "P", 1).otherwise(0)
+    store = _run_latest(spark, feed_dir, "listings", keys, [prio, F.col("_seq")],
+                        "stream_listings_to_stocks", where=s.isin(*LISTING_STATUSES))
+    from .functions.columns import parse_date, to_stock_id
+    return _latest_of(store, keys).select(
+        to_stock_id("ts_code").alias("stock_id"), F.col("exchange").alias("exchange_id"),
+        "symbol", "name", parse_date("list_date", "list_date").alias("listed_on"),
+        parse_date("delist_date", "delist_date").alias("delisted_on"))
+
+
+def stream_trading_days(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .functions.columns import parse_date
+    keys = ["exchange", "cal_date"]
+    store = _run_latest(spark, feed_dir, "trade_calendar", keys, [F.col("_seq")],
+                        "stream_trading_days")
+    days = _latest_of(store, keys)
+    return days.where(F.col("exchange").isin("SSE", "SZSE") & (F.col("is_open") == "1")).select(
+        F.col("exchange").alias("exchange_id"), parse_date("cal_date", "cal_date").alias("trade_date"))
+
+
+def stream_index_weights_latest(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .functions.columns import nan_to_null, parse_date, to_stock_id
+    keys = ["index_code", "con_code", "trade_date"]
+    store = _run_latest(spark, feed_dir, "index_weights", keys, [F.col("_seq")],
+                        "stream_index_weights_latest")
+    rows = _latest_of(store, keys)
+    newest = rows.groupBy("index_code").agg(F.max("trade_date").alias("trade_date"))
+    snap = rows.join(newest, ["index_code", "trade_date"], "left_semi")
+    return snap.select(to_stock_id("index_code").alias("index_id"),
+                       to_stock_id("con_code").alias("stock_id"),
+                       parse_date("trade_date", "trade_date").alias("trade_date"),
+                       nan_to_null("weight").alias("weight"))
+
+
+def stream_money_flow_daily_totals(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .functions.columns import nan_to_null
+    keys = ["ts_code", "trade_date"]
+    store = _run_latest(spark, feed_dir, "money_flow", keys, [F.col("_seq")],
+                        "stream_money_flow_daily_totals")
+    rows = _latest_of(store, keys)
+    sizes = ("sm", "md", "lg", "elg")
+
+    def total(side: str):
+        vals = [nan_to_null(f"{side}_{s}_vol") for s in sizes]
+        present = sum((F.when(v.isNotNull(), 1).otherwise(0) for v in vals), F.lit(0))
+        return F.sum(sum((F.coalesce(v, F.lit(0.0)) for v in vals), F.lit(0.0))), F.sum(present)
+
+    buy, nbuy = total("buy")
+    sell, nsell = total("sell")
+    g = rows.groupBy("trade_date").agg(F.count(F.lit(1)).alias("stocks"), buy.alias("buy"),
+                                       nbuy.alias("nb"), sell.alias("sell"), nsell.alias("ns"))
+    return g.select("trade_date", "stocks", F.when(F.col("nb") > 0, F.col("buy")).alias("buy"),
+                    F.when(F.col("ns") > 0, F.col("sell")).alias("sell"))
+
+
+def stream_daily_bars(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .operators.incremental import load_windows
+    from .schemas import FEED_SCHEMAS
+    from .streaming.bars import start_daily_bars
+    from .streaming.latest import read_feed_stream, read_latest
+
+    feeds = feeds_of(spark, feed_dir)
+    store, ckpt = _stream_store(spark, "stream_daily_bars")
+    windows = load_windows(known_stocks(feeds), None, "trade_date", RUN_DATE).checkpoint(eager=True)
+    streams = [read_feed_stream(spark, feeds.stream_path(n), FEED_SCHEMAS[n])
+               for n in ("daily_prices", "daily_basics", "money_flow")]
+    q = start_daily_bars(*streams, windows, store, "log", f"{ckpt}/bars", available_now=True)
+    q.awaitTermination()
+    return read_latest(store, "log", None, ["stock_id", "trade_date"]).select(*BAR_COLUMNS[1:])
+
+
+def stream_forecasts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Append forecasts as notices land: each micro-batch is one forecast load
+    over the notices of that batch, committed with its batch id."""
+    from .schemas import FEED_SCHEMAS
+    from .streaming.latest import read_feed_stream
+
+    feeds = feeds_of(spark, feed_dir)
+    store, ckpt = _stream_store(spark, "stream_forecasts")
+    loads.run_load_stocks(store, feeds)
+    stream = read_feed_stream(spark, feeds.stream_path("forecast_notices"),
+                              FEED_SCHEMAS["forecast_notices"])
+    q = stream.writeStream.option("checkpointLocation", f"{ckpt}/forecasts") \
+        .foreachBatch(ForecastBatches(store, feeds, RUN_DATE)).trigger(availableNow=True).start()
+    q.awaitTermination()
+    return read_stored(store, "forecasts")
+
+
+class ForecastBatches:
+    """``foreachBatch`` target: a forecast load per micro-batch, exactly once."""
+
+    def __init__(self, store: TableStore, feeds: Feeds, as_of: dt.date):
+        self.store, self.feeds, self.as_of = store, feeds, as_of
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        last = self.store.last_batch("forecasts")
+        if last is not None and batch_id <= last:
+            return
+        loads.run_load_forecasts(self.store, self.feeds, self.as_of, notices=batch, batch=batch_id)

@@ -85,3 +85,33 @@ def after_last_actual(reports: DataFrame, last_actual: DataFrame) -> DataFrame:
     them when the stock has no actual."""
     j = reports.join(last_actual, "stock_id", "left")
     return j.where(F.col("last_actual_end").isNull() | (F.col("end_date") > F.col("last_actual_end")))
+
+
+def max_before(df: DataFrame, key: str, order: str, value: str,
+               bucket_width: int = 1 << 20, alias: str = "max_before") -> DataFrame:
+    """Add, per row, the greatest ``value`` among rows of the same ``key`` whose
+    ``order`` (a long) is smaller.
+
+    A plain window partitioned by ``key`` would put a hot key's whole history
+    into one task. Rows are instead cut into buckets of ``order`` ranges: each
+    bucket's maximum comes from a partial aggregate, a small window over those
+    per-bucket maxima gives the maximum of all earlier buckets, and a window
+    partitioned by (key, bucket) covers the rows of the current bucket. No task
+    holds more than one bucket of one key.
+    """
+    from pyspark.sql import Window
+
+    b = F.floor(F.col(order) / F.lit(bucket_width)).cast("long")
+    d = df.withColumn("__bucket", b)
+    per_bucket = d.groupBy(key, "__bucket").agg(F.max(value).alias("__bmax"))
+    earlier = Window.partitionBy(key).orderBy("__bucket") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_bucket.select(key, "__bucket", F.max("__bmax").over(earlier).alias("__prior"))
+    within = Window.partitionBy(key, "__bucket").orderBy(order) \
+        .rangeBetween(Window.unboundedPreceding, -1)
+    rows = d.select("*", F.max(value).over(within).alias("__within"))
+    out = rows.join(prior, [key, "__bucket"], "left")
+    return out.select(
+        *[F.col(c) for c in df.columns],
+        F.greatest(F.col("__prior"), F.col("__within")).alias(alias),
+    )

@@ -165,7 +165,7 @@ def _with_stock_id(feed: DataFrame) -> DataFrame:
     return feed.withColumn("stock_id", to_stock_id("ts_code"))
 
 
-def _windowed_counted(feed: DataFrame, windows: DataFrame, cols: list[str]) -> DataFrame:
+def counted_in_window(feed: DataFrame, windows: DataFrame, cols: list[str]) -> DataFrame:
     """Feed rows inside the stock's window, then the latest delivery per stock-day.
 
     Filtering first means re-deliveries outside every window never reach the
@@ -187,12 +187,17 @@ def build_daily_bars(prices: DataFrame, basics: DataFrame, flow: DataFrame,
     The three de-duplications share the partitioning on (stock_id, day), so
     the joins that follow need no further exchange.
     """
-    p = _windowed_counted(prices, windows, ["open", "close", "high", "low", "vol", "amount"])
-    b = _windowed_counted(basics, windows, ["adj_factor", "total_share", "float_share", *MULTIPLES])
-    m = _windowed_counted(flow, windows, list(FLOW_FEED_COLUMNS)) \
+    p = counted_in_window(prices, windows, ["open", "close", "high", "low", "vol", "amount"])
+    b = counted_in_window(basics, windows, ["adj_factor", "total_share", "float_share", *MULTIPLES])
+    m = counted_in_window(flow, windows, list(FLOW_FEED_COLUMNS)) \
         .withColumn("has_flow", F.lit(True))
     j = p.drop("_seq").join(b.drop("_seq"), ["stock_id", "day"], "inner") \
         .join(m.drop("_seq"), ["stock_id", "day"], "left")
+    return scale_bar_columns(j)
+
+
+def scale_bar_columns(j: DataFrame) -> DataFrame:
+    """Joined feed columns (keyed by stock_id and day) to stored bar columns."""
     scaled = [
         F.col("stock_id"), F.col("day").alias("trade_date"),
         *[nan_to_null(c).alias(c) for c in ("open", "close", "high", "low")],
@@ -321,12 +326,18 @@ def run_load_financials(store: TableStore, feeds) -> None:
 
 
 # --------------------------------------------------------------------- forecasts
-def build_forecasts(notices: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per (stock, end_date) the newest notice announced inside the window."""
+def kept_forecast_notices(notices: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per (stock, end_date) the newest notice announced inside the window, as
+    delivered, with ``stock_id`` and the parsed announcement day ``ann``."""
     f = _with_stock_id(notices).where(F.col("ann_date").isNotNull())
     f = f.withColumn("ann", parse_date("ann_date", "ann_date"))
     f = filter_load_window(f, windows, F.col("ann"))
-    best = keep_max_by(f, ["stock_id", "end_date"], [F.col("ann"), F.col("_seq")])
+    return keep_max_by(f, ["stock_id", "end_date"], [F.col("ann"), F.col("_seq")])
+
+
+def build_forecasts(notices: DataFrame, windows: DataFrame) -> DataFrame:
+    """Forecast rows to append: the kept notices with period, subject and content."""
+    best = kept_forecast_notices(notices, windows)
     end = parse_date("end_date", "end_date")
     return best.select(
         "stock_id", F.year(end).alias("year"), report_period(end).alias("period"),
@@ -398,3 +409,53 @@ def table_sizes(store: TableStore) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB statement of the bars a daily load from an empty store builds at
+# 2025-12-31, written with NOT EXISTS instead of aggregates, as an independent
+# check of ``build_daily_bars``. Its columns are the stored ones without id.
+def _latest_rows_sql(table: str) -> str:
+    return (f"(SELECT DISTINCT * FROM {table} x WHERE NOT EXISTS (SELECT 1 FROM {table} y "
+            f"WHERE y.ts_code = x.ts_code AND y.trade_date = x.trade_date AND y._seq > x._seq))")
+
+
+def _clean_sql(expr: str) -> str:
+    return f"(CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END)"
+
+
+STOCKS_SQL = """
+SELECT replace(ts_code, '.', '-') AS stock_id, exchange AS exchange_id, symbol, name,
+       strptime(list_date, '%Y%m%d')::DATE AS listed_on,
+       strptime(delist_date, '%Y%m%d')::DATE AS delisted_on
+FROM (SELECT *, row_number() OVER (PARTITION BY ts_code ORDER BY
+        CASE list_status WHEN 'D' THEN 2 WHEN 'P' THEN 1 ELSE 0 END DESC, _seq DESC) AS rn
+      FROM listings WHERE list_status IN ('L', 'P', 'D')) WHERE rn = 1
+"""
+
+DAILY_BARS_SQL = f"""
+WITH s AS ({STOCKS_SQL}),
+w AS (SELECT stock_id, listed_on AS from_date,
+             coalesce(delisted_on - INTERVAL 1 DAY, DATE '2025-12-31')::DATE AS to_date
+      FROM s WHERE listed_on IS NOT NULL),
+p AS (SELECT *, replace(ts_code, '.', '-') AS stock_id,
+             strptime(trade_date, '%Y%m%d')::DATE AS day FROM {_latest_rows_sql('daily_prices')}),
+b AS (SELECT *, replace(ts_code, '.', '-') AS stock_id,
+             strptime(trade_date, '%Y%m%d')::DATE AS day FROM {_latest_rows_sql('daily_basics')}),
+m AS (SELECT *, replace(ts_code, '.', '-') AS stock_id,
+             strptime(trade_date, '%Y%m%d')::DATE AS day FROM {_latest_rows_sql('money_flow')})
+SELECT p.stock_id, p.day AS trade_date,
+       {_clean_sql('p.open')} AS open, {_clean_sql('p.close')} AS close,
+       {_clean_sql('p.high')} AS high, {_clean_sql('p.low')} AS low,
+       {_clean_sql('p.vol')} * 100 AS volume, {_clean_sql('p.amount')} * 1000 AS amount,
+       {_clean_sql('b.total_share')} * 10000 AS total_shares,
+       {_clean_sql('b.float_share')} * 10000 AS float_shares,
+       {_clean_sql('b.adj_factor')} AS adj_factor,
+       {', '.join(f"{_clean_sql('m.' + side + '_' + size + '_vol')} * 100 AS {side}_{size}"
+                  for size in ('sm', 'md', 'lg', 'elg') for side in ('buy', 'sell'))},
+       {_clean_sql('b.pe')} AS pe, {_clean_sql('b.pb')} AS pb,
+       {_clean_sql('b.ps')} AS ps, {_clean_sql('b.pcf')} AS pcf,
+       m.stock_id IS NOT NULL AS has_flow
+FROM p JOIN w ON p.stock_id = w.stock_id AND p.day BETWEEN w.from_date AND w.to_date
+       JOIN b ON b.stock_id = p.stock_id AND b.day = p.day
+       LEFT JOIN m ON m.stock_id = p.stock_id AND m.day = p.day
+"""

@@ -229,3 +229,27 @@ def monthly_snapshots(bars: DataFrame, month_ends: Sequence[dt.date],
     fn = _snapshots_at(sorted(month_ends), frozenset(skip_nulls))
     return bars.select("stock_id", "trade_date", *MULTIPLES) \
         .groupBy("stock_id").applyInPandas(fn, _SNAPSHOT_SCHEMA)
+
+
+def valuation_snapshot_sql(bars_sql: str, stocks_sql: str) -> str:
+    """DuckDB statement of the snapshot over a bars statement, using window
+    ``percent_rank`` and ``quantile_disc`` rather than counts, as a check."""
+    parts = []
+    for m in MULTIPLES:
+        latest = (f"arg_max({m}, trade_date) FILTER (WHERE {m} IS NOT NULL)" if m == "pb"
+                  else f"arg_max({m}, trade_date)")
+        parts.append(f"""
+  {m}_s AS (SELECT stock_id, quantile_disc({m}, 0.5) FILTER (WHERE {m} > 0) AS med,
+                   {latest} AS latest,
+                   arg_max(pr, trade_date) AS rk
+            FROM (SELECT *, percent_rank() OVER (PARTITION BY stock_id ORDER BY {m} ASC NULLS LAST) AS pr
+                  FROM h) GROUP BY stock_id)""")
+    cols = []
+    joins = []
+    for m in MULTIPLES:
+        rate = f"(CASE WHEN {m}_s.med = 0 THEN NULL ELSE {m}_s.latest / {m}_s.med END)"
+        cols.append(f"{rate} AS {m}_rate, CASE WHEN {rate} IS NOT NULL THEN {m}_s.rk END AS {m}_rank")
+        joins.append(f"LEFT JOIN {m}_s ON {m}_s.stock_id = st.stock_id")
+    return (f"WITH h AS ({bars_sql}), st AS ({stocks_sql}),"
+            + ",".join(parts)
+            + f"\nSELECT st.stock_id, {', '.join(cols)} FROM st " + " ".join(joins))

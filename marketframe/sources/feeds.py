@@ -22,16 +22,28 @@ EXCHANGE_ROWS = (("SSE", "上交所"), ("SZSE", "深交所"))
 class Feeds:
     """Reader for a folder holding one Parquet file (or folder) per feed."""
 
-    def __init__(self, spark: SparkSession, feed_dir: str):
+    def __init__(self, spark: SparkSession, feed_dir: str, where: dict | None = None):
         self.spark = spark
         self.feed_dir = feed_dir.rstrip("/")
+        self.where = dict(where or {})
 
     def path(self, name: str) -> str:
         return f"{self.feed_dir}/{name}.parquet"
 
+    def stream_path(self, name: str) -> str:
+        """Glob matching the feed as one landed file or a folder of landed files."""
+        return f"{self.feed_dir}/{name}.parquet*"
+
     def read(self, name: str) -> DataFrame:
-        """The feed with its declared schema."""
-        return self.spark.read.schema(FEED_SCHEMAS[name]).parquet(self.path(name))
+        """The feed with its declared schema (and this view's filter, if any)."""
+        df = self.spark.read.schema(FEED_SCHEMAS[name]).parquet(self.path(name))
+        cond = self.where.get(name)
+        return df if cond is None else df.where(cond)
+
+    def restricted(self, where: dict) -> "Feeds":
+        """A view of the same feeds with extra row filters per feed name, for
+        example what had landed by an earlier day."""
+        return Feeds(self.spark, self.feed_dir, {**self.where, **where})
 
     # Convenience scans, one per provider call of the original loaders.
     def listings(self) -> DataFrame:

@@ -83,13 +83,15 @@ class TableStore:
         """Streaming batch id recorded by the newest commit, if any."""
         return self._latest_commit(table)[1]["batch"]
 
-    def read(self, table: str, schema: T.StructType) -> DataFrame:
-        """The committed rows of ``table``; an empty frame if it was never written."""
+    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """The committed rows of ``table``. A table never written reads as an
+        empty frame of ``schema``, or None when no schema is given."""
         _, commit = self._latest_commit(table)
         paths = [f"{self.root}/{table}/{s}" for s in commit["segments"]]
         if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
 
     # ------------------------------------------------------------------ writing
     def _write_segment(self, table: str, df: DataFrame, partition_by=None) -> str:
