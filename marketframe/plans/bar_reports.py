@@ -96,8 +96,8 @@ def monthly_bars(bars: DataFrame) -> DataFrame:
 
 MONTHLY_BARS_SQL_TEMPLATE = """
 SELECT stock_id, date_trunc('month', trade_date)::DATE AS month, count(*) AS days,
-       arg_min(open, trade_date) AS open, max(high) AS high, min(low) AS low,
-       arg_max(close, trade_date) AS close, sum(volume) AS volume, sum(amount) AS amount
+       arg_min_null(open, trade_date) AS open, max(high) AS high, min(low) AS low,
+       arg_max_null(close, trade_date) AS close, sum(volume) AS volume, sum(amount) AS amount
 FROM ({bars}) GROUP BY ALL
 """
 
@@ -137,3 +137,50 @@ def bar_join_coverage(feeds, stocks: DataFrame, as_of) -> DataFrame:
     out = windows.select("stock_id").join(g, "stock_id", "left")
     return out.select("stock_id", _zero_if_null("price_days").alias("price_days"), _zero_if_null("bars").alias("bars"),
                       (_zero_if_null("price_days") - _zero_if_null("bars")).alias("no_basics"), _zero_if_null("no_flow").alias("no_flow"))
+
+
+# DuckDB statements over the bars statement of the daily load, as checks.
+ADJUSTED_DAILY_RETURNS_SQL = ADJUSTED_DAILY_RETURNS_SQL_TEMPLATE.format(bars=loads.DAILY_BARS_SQL)
+MONTHLY_BARS_SQL = MONTHLY_BARS_SQL_TEMPLATE.format(bars=loads.DAILY_BARS_SQL)
+DAILY_MARKET_VALUE_SQL = f"""
+SELECT stock_id, trade_date, close * total_shares AS total_mv, close * float_shares AS float_mv
+FROM ({loads.DAILY_BARS_SQL})
+"""
+TURNOVER_RATE_SQL = f"""
+SELECT stock_id, trade_date,
+       CASE WHEN float_shares = 0 THEN NULL ELSE volume / float_shares * 100 END AS turnover
+FROM ({loads.DAILY_BARS_SQL})
+"""
+MAIN_NET_INFLOW_SQL = f"""
+SELECT stock_id, trade_date, buy_lg + buy_elg - sell_lg - sell_elg AS main_net,
+       buy_sm - sell_sm AS retail_net
+FROM ({loads.DAILY_BARS_SQL}) WHERE has_flow
+"""
+MARKET_MONEY_FLOW_DAILY_SQL = f"""
+SELECT trade_date, count(*) AS stocks, sum(buy_sm - sell_sm) AS net_sm, sum(buy_md - sell_md) AS net_md,
+       sum(buy_lg - sell_lg) AS net_lg, sum(buy_elg - sell_elg) AS net_elg,
+       sum(buy_lg - sell_lg) + sum(buy_elg - sell_elg) AS net_main
+FROM ({loads.DAILY_BARS_SQL})
+WHERE buy_sm IS NOT NULL AND sell_sm IS NOT NULL AND buy_md IS NOT NULL AND sell_md IS NOT NULL
+  AND buy_lg IS NOT NULL AND sell_lg IS NOT NULL AND buy_elg IS NOT NULL AND sell_elg IS NOT NULL
+GROUP BY trade_date
+"""
+TOP_TURNOVER_PER_DAY_SQL = f"""
+SELECT trade_date, rank, stock_id, amount FROM (
+  SELECT trade_date, stock_id, amount,
+         CAST(row_number() OVER (PARTITION BY trade_date ORDER BY amount DESC, stock_id ASC) AS INTEGER) AS rank
+  FROM ({loads.DAILY_BARS_SQL}) WHERE amount IS NOT NULL) WHERE rank <= 10
+"""
+LATEST_BARS_SQL = f"""
+SELECT * EXCLUDE (pe, pb, ps, pcf, has_flow) FROM ({loads.DAILY_BARS_SQL}) b
+WHERE NOT EXISTS (SELECT 1 FROM ({loads.DAILY_BARS_SQL}) x
+                  WHERE x.stock_id = b.stock_id AND x.trade_date > b.trade_date)
+"""
+ADJUSTED_PRICES_SQL = f"""
+WITH b AS ({loads.DAILY_BARS_SQL}),
+     f AS (SELECT stock_id, arg_max(adj_factor, trade_date) FILTER (WHERE adj_factor IS NOT NULL) AS f_last
+           FROM b GROUP BY stock_id)
+SELECT b.stock_id, b.trade_date, close, adj_factor, close * adj_factor AS hfq_close,
+       CASE WHEN f_last = 0 THEN NULL ELSE close * adj_factor / f_last END AS qfq_close
+FROM b LEFT JOIN f ON f.stock_id = b.stock_id
+"""

@@ -190,8 +190,8 @@ WITH c AS (SELECT * FROM index_weights w
                              AND x._seq > w._seq)),
      d AS (SELECT DISTINCT index_code, con_code, trade_date, weight, _seq FROM c)
 SELECT index_code, trade_date, count(*) AS members,
-       count(*) FILTER (WHERE weight IS NOT NULL AND NOT isnan(weight)) AS weighted,
-       sum(weight) FILTER (WHERE weight IS NOT NULL AND NOT isnan(weight)) AS total_weight
+       count(*) FILTER (WHERE weight IS NOT NULL AND CAST(weight AS VARCHAR) NOT ILIKE '%nan') AS weighted,
+       sum(weight) FILTER (WHERE weight IS NOT NULL AND CAST(weight AS VARCHAR) NOT ILIKE '%nan') AS total_weight
 FROM d GROUP BY index_code, trade_date
 """
 
@@ -268,13 +268,13 @@ def statement_coverage(feeds) -> DataFrame:
 
 STATEMENT_COVERAGE_SQL = """
 WITH k AS (SELECT ts_code, end_date FROM balance_sheets UNION SELECT ts_code, end_date FROM income_statements
-           UNION SELECT ts_code, end_date FROM cash_flows)
-SELECT k.ts_code, k.end_date,
+           UNION SELECT ts_code, end_date FROM cash_flows),
+     h AS (SELECT k.ts_code, k.end_date,
   EXISTS (SELECT 1 FROM balance_sheets b WHERE b.ts_code = k.ts_code AND b.end_date = k.end_date) AS has_balance,
   EXISTS (SELECT 1 FROM income_statements b WHERE b.ts_code = k.ts_code AND b.end_date = k.end_date) AS has_income,
-  EXISTS (SELECT 1 FROM cash_flows b WHERE b.ts_code = k.ts_code AND b.end_date = k.end_date) AS has_cash,
-  has_balance AND has_income AND has_cash AS complete
-FROM k
+  EXISTS (SELECT 1 FROM cash_flows b WHERE b.ts_code = k.ts_code AND b.end_date = k.end_date) AS has_cash
+  FROM k)
+SELECT *, has_balance AND has_income AND has_cash AS complete FROM h
 """
 
 

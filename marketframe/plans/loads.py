@@ -420,7 +420,8 @@ def _latest_rows_sql(table: str) -> str:
 
 
 def _clean_sql(expr: str) -> str:
-    return f"(CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END)"
+    # DuckDB's isnan misses NaN read from some Parquet files; its text form does not.
+    return f"(CASE WHEN CAST({expr} AS VARCHAR) ILIKE '%nan' THEN NULL ELSE {expr} END)"
 
 
 STOCKS_SQL = """

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import MULTIPLES
+from .loads import DAILY_BARS_SQL, STOCKS_SQL
 
 # By default only PB takes its latest non-NULL value; PS, PE and PCF take the
 # latest day's value even when it is NULL.
@@ -237,11 +238,11 @@ def valuation_snapshot_sql(bars_sql: str, stocks_sql: str) -> str:
     parts = []
     for m in MULTIPLES:
         latest = (f"arg_max({m}, trade_date) FILTER (WHERE {m} IS NOT NULL)" if m == "pb"
-                  else f"arg_max({m}, trade_date)")
+                  else f"arg_max_null({m}, trade_date)")
         parts.append(f"""
   {m}_s AS (SELECT stock_id, quantile_disc({m}, 0.5) FILTER (WHERE {m} > 0) AS med,
                    {latest} AS latest,
-                   arg_max(pr, trade_date) AS rk
+                   arg_max_null(pr, trade_date) AS rk
             FROM (SELECT *, percent_rank() OVER (PARTITION BY stock_id ORDER BY {m} ASC NULLS LAST) AS pr
                   FROM h) GROUP BY stock_id)""")
     cols = []
@@ -253,3 +254,6 @@ def valuation_snapshot_sql(bars_sql: str, stocks_sql: str) -> str:
     return (f"WITH h AS ({bars_sql}), st AS ({stocks_sql}),"
             + ",".join(parts)
             + f"\nSELECT st.stock_id, {', '.join(cols)} FROM st " + " ".join(joins))
+
+
+VALUATION_SNAPSHOT_SQL = valuation_snapshot_sql(DAILY_BARS_SQL, STOCKS_SQL)

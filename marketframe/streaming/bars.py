@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import parse_date, to_stock_id
 from ..operators.incremental import filter_load_window
-from ..plans.loads import scale_bar_columns
+from ..plans.loads import DAILY_BARS_SQL, scale_bar_columns
 from ..schemas import FLOW_FEED_COLUMNS, MULTIPLES
 from ..sources.store import TableStore
 from .latest import log_batches
@@ -79,3 +79,7 @@ def start_daily_bars(prices: DataFrame, basics: DataFrame, flow: DataFrame,
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+# DuckDB statement of the final streamed bars: the daily load's bars without id.
+STREAM_DAILY_BARS_SQL = f"SELECT * EXCLUDE (pe, pb, ps, pcf, has_flow) FROM ({DAILY_BARS_SQL})"
