@@ -212,8 +212,10 @@ def audit_constraints(spark: SparkSession, feed_dir: str) -> DataFrame:
     store = new_store(spark, "audit_constraints")
     loads.refresh_all(store, feeds_of(spark, feed_dir), RUN_DATE)
     tables = {t: read_stored(store, t) for t in STORED_TABLES}
+    # Forecasts have no declared key (a revision adds a row for the same period), so only
+    # their parents and lengths are checked; length rows still name the key.
     keyed = {t: k for t, k in KEYS.items() if t != "forecasts"}
-    return audit(tables, keyed, FOREIGN_KEYS, LENGTH_LIMITS)
+    return audit(tables, keyed, FOREIGN_KEYS, LENGTH_LIMITS, row_keys=KEYS)
 
 
 # ------------------------------------------------------------ feed reports
@@ -424,7 +426,12 @@ def index_membership_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     from .plans.index_reports import membership_history, write_membership_history
     path = new_run_folder(spark, "index_membership_history")
     write_membership_history(membership_history(feeds_of(spark, feed_dir).index_weights()), path)
-    return spark.read.parquet(path).select("index_id", "stock_id", "trade_date", "weight")
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("index_id", T.StringType()),
+                           T.StructField("stock_id", T.StringType()),
+                           T.StructField("weight", T.DoubleType()),
+                           T.StructField("trade_date", T.DateType())])
+    return spark.read.schema(schema).parquet(path).select("index_id", "stock_id", "trade_date", "weight")
 
 
 def index_membership_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -608,3 +615,12 @@ class ForecastBatches:
         if last is not None and batch_id <= last:
             return
         loads.run_load_forecasts(self.store, self.feeds, self.as_of, notices=batch, batch=batch_id)
+
+
+# DuckDB statements of the streamed results, which equal the batch choices.
+STREAM_DAILY_PRICES_LATEST_SQL = (
+    "SELECT ts_code, trade_date, open, high, low, close, vol, amount, _seq FROM "
+    + loads._latest_rows_sql("daily_prices"))
+STREAM_BALANCE_SHEET_VERSIONS_SQL = (
+    "SELECT ts_code, end_date, ann_date, update_flag, total_hldr_eqy_exc_min_int, _seq FROM "
+    + loads._chosen_sql("balance_sheets", "update_flag"))

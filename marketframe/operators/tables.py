@@ -117,14 +117,16 @@ def audit_constraints(
     keys: Mapping[str, Sequence[str]],
     foreign_keys: Sequence[tuple[str, str, str, str]],
     length_limits: Sequence[tuple[str, str, int]],
+    row_keys: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Violations of primary keys, foreign keys and length limits.
 
     Rule ``key``: one row per key value held by several rows. Rule ``parent``:
     one row per distinct non-NULL child value missing from the parent. Rule
     ``length``: one row per row whose value is longer than allowed, keyed by
-    that row's key.
+    that row's key (from ``row_keys``, else ``keys``).
     """
+    row_keys = dict(keys) | dict(row_keys or {})
     parts: list[DataFrame] = []
     for name, key in keys.items():
         if name not in tables:
@@ -149,7 +151,7 @@ def audit_constraints(
         if name not in tables:
             continue
         df = tables[name]
-        key = keys.get(name, (col,))
+        key = row_keys.get(name, (col,))
         parts.append(df.where(F.char_length(F.col(col)) > limit).select(
             F.lit(name).alias("table_name"), F.lit("length").alias("rule"),
             F.lit(col).alias("column_name"),

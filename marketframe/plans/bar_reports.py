@@ -184,3 +184,22 @@ SELECT b.stock_id, b.trade_date, close, adj_factor, close * adj_factor AS hfq_cl
        CASE WHEN f_last = 0 THEN NULL ELSE close * adj_factor / f_last END AS qfq_close
 FROM b LEFT JOIN f ON f.stock_id = b.stock_id
 """
+
+BAR_JOIN_COVERAGE_SQL = f"""
+WITH s AS ({loads.STOCKS_SQL}),
+w AS (SELECT stock_id, listed_on AS from_date,
+             coalesce(delisted_on - INTERVAL 1 DAY, DATE '2025-12-31')::DATE AS to_date
+      FROM s WHERE listed_on IS NOT NULL),
+k AS (SELECT 'p' AS f, replace(ts_code, '.', '-') AS stock_id, strptime(trade_date, '%Y%m%d')::DATE AS day
+      FROM daily_prices
+      UNION SELECT 'b', replace(ts_code, '.', '-'), strptime(trade_date, '%Y%m%d')::DATE FROM daily_basics
+      UNION SELECT 'm', replace(ts_code, '.', '-'), strptime(trade_date, '%Y%m%d')::DATE FROM money_flow),
+d AS (SELECT w.stock_id, k.day, bool_or(f = 'p') AS p, bool_or(f = 'b') AS b, bool_or(f = 'm') AS m
+      FROM w JOIN k ON k.stock_id = w.stock_id AND k.day BETWEEN w.from_date AND w.to_date GROUP BY ALL)
+SELECT w.stock_id,
+       count(d.day) FILTER (WHERE d.p) AS price_days,
+       count(d.day) FILTER (WHERE d.p AND d.b) AS bars,
+       count(d.day) FILTER (WHERE d.p AND NOT d.b) AS no_basics,
+       count(d.day) FILTER (WHERE d.p AND d.b AND NOT d.m) AS no_flow
+FROM w LEFT JOIN d ON d.stock_id = w.stock_id GROUP BY w.stock_id
+"""

@@ -372,3 +372,60 @@ def rows_after_delisting(feeds) -> DataFrame:
         .withColumn("stock_id", to_stock_id("ts_code"))
     j = p.join(stocks, "stock_id").where(F.col("trade_date") >= F.col("delisted_on"))
     return j.groupBy("ts_code", "trade_date", "delisted_on").agg(F.count(F.lit(1)).alias("rows"))
+
+
+PRICE_GAPS_SQL = f"""
+WITH s AS (SELECT stock_id, exchange_id FROM ({loads.STOCKS_SQL}) WHERE exchange_id IN ('SSE', 'SZSE')),
+c AS (SELECT exchange AS exchange_id, strptime(cal_date, '%Y%m%d')::DATE AS day, is_open = '1' AS open
+      FROM ({loads.COUNTED_CALENDAR_SQL}) WHERE exchange IN ('SSE', 'SZSE')),
+p AS (SELECT DISTINCT d.ts_code, s.exchange_id, strptime(d.trade_date, '%Y%m%d')::DATE AS day
+      FROM daily_prices d JOIN s ON s.stock_id = replace(d.ts_code, '.', '-')),
+r AS (SELECT ts_code, exchange_id, min(day) AS first_date, max(day) AS last_date FROM p GROUP BY ALL),
+n AS (SELECT r.ts_code, r.first_date, r.last_date,
+       (SELECT count(*) FROM c WHERE c.exchange_id = r.exchange_id AND c.open
+          AND c.day BETWEEN r.first_date AND r.last_date) AS open_days,
+       (SELECT count(*) FROM p JOIN c ON c.exchange_id = p.exchange_id AND c.day = p.day AND c.open
+          WHERE p.ts_code = r.ts_code) AS traded_days
+      FROM r)
+SELECT *, open_days - traded_days AS missing_days FROM n
+"""
+
+ROWS_AFTER_DELISTING_SQL = f"""
+WITH s AS (SELECT stock_id, delisted_on FROM ({loads.STOCKS_SQL}) WHERE delisted_on IS NOT NULL)
+SELECT d.ts_code, strptime(d.trade_date, '%Y%m%d')::DATE AS trade_date, s.delisted_on, count(*) AS rows
+FROM daily_prices d JOIN s ON s.stock_id = replace(d.ts_code, '.', '-')
+WHERE strptime(d.trade_date, '%Y%m%d')::DATE >= s.delisted_on
+GROUP BY ALL
+"""
+
+
+def _fixed4_sql(c: str) -> str:
+    return (f"(CASE WHEN {c} IS NULL OR CAST({c} AS VARCHAR) ILIKE '%nan' THEN 'nan' "
+            f"ELSE printf('%.4f', {c}) END)")
+
+
+FORECAST_SUBJECTS_SQL = f"""
+SELECT DISTINCT ts_code, end_date, ann_date, _seq,
+       coalesce(type, 'None') || ' (' || {_fixed4_sql('p_change_min')} || '% - '
+       || {_fixed4_sql('p_change_max')} || '%)' AS subject
+FROM forecast_notices
+"""
+
+EXPRESS_REVISION_GAP_SQL = f"""
+WITH b AS {loads._chosen_sql('balance_sheets', 'update_flag')},
+i AS {loads._chosen_sql('income_statements', 'update_flag')},
+c AS {loads._chosen_sql('cash_flows', 'update_flag')},
+e AS {loads._chosen_sql('express_reports', 'is_audit')},
+j AS (SELECT replace(e.ts_code, '.', '-') AS stock_id, strptime(e.end_date, '%Y%m%d')::DATE AS end_date,
+             {loads._clean_sql('e.revenue')} AS express_revenue, {loads._clean_sql('i.revenue')} AS actual_revenue,
+             {loads._clean_sql('e.total_hldr_eqy_exc_min_int')} AS express_net_assets,
+             {loads._clean_sql('b.total_hldr_eqy_exc_min_int')} AS actual_net_assets
+      FROM e JOIN b ON b.ts_code = e.ts_code AND b.end_date = e.end_date
+             JOIN i ON i.ts_code = e.ts_code AND i.end_date = e.end_date
+             JOIN c ON c.ts_code = e.ts_code AND c.end_date = e.end_date)
+SELECT stock_id, end_date, express_revenue, actual_revenue,
+       CASE WHEN actual_revenue = 0 THEN NULL ELSE express_revenue / actual_revenue - 1 END AS revenue_gap,
+       express_net_assets, actual_net_assets,
+       CASE WHEN actual_net_assets = 0 THEN NULL ELSE express_net_assets / actual_net_assets - 1 END AS net_assets_gap
+FROM j WHERE stock_id IN (SELECT stock_id FROM ({loads.STOCKS_SQL}))
+"""

@@ -89,3 +89,25 @@ def forecast_accuracy(kept_notices: DataFrame, financials: DataFrame) -> DataFra
                  change.alias("actual_change"))
     return j.select("*", F.when(F.col("actual_change").isNull() | (lo.isNull() & hi.isNull()),
                                 F.lit(None).cast("boolean")).otherwise(inside).alias("within"))
+
+
+FINANCIALS_TTM_SQL = FINANCIALS_TTM_SQL_TEMPLATE.format(financials=loads.FINANCIALS_SQL)
+
+FINANCIALS_YOY_GROWTH_SQL = f"""
+WITH f AS ({loads.FINANCIALS_SQL})
+SELECT f.stock_id, f.year, f.period,
+       CASE WHEN p.revenue = 0 THEN NULL ELSE f.revenue / p.revenue - 1 END AS revenue_yoy,
+       CASE WHEN p.net_profit = 0 THEN NULL ELSE (f.net_profit - p.net_profit) / abs(p.net_profit) END
+         AS net_profit_yoy
+FROM f LEFT JOIN f p ON p.stock_id = f.stock_id AND p.year = f.year - 1 AND p.period = f.period
+"""
+
+LAST_ACTUAL_PERIODS_SQL = f"""
+WITH a AS (SELECT * FROM ({loads.FINANCIALS_SQL}) WHERE status = 'A'),
+t AS (SELECT * FROM a WHERE NOT EXISTS (SELECT 1 FROM a b WHERE b.stock_id = a.stock_id
+        AND (b.year > a.year OR (b.year = a.year AND b.period > a.period))))
+SELECT stock_id, year, period,
+       CASE WHEN period IN (1, 2, 3) THEN last_day(make_date(year, period * 3, 1))
+            ELSE make_date(year, 12, 31) END AS period_end
+FROM t
+"""

@@ -118,7 +118,10 @@ def listed_stock_counts(stocks: DataFrame, month_ends: list[dt.date]) -> DataFra
     ``month_ends`` is a short bounded list (one date per month); each
     exchange gets a marker row per month end via ``explode``.
     """
-    listed = stocks.where(F.col("listed_on").isNotNull())
+    # A stock counts on [listed_on, delisted_on); one delisted on or before its
+    # listing day never counts, so it contributes no events.
+    listed = stocks.where(F.col("listed_on").isNotNull() & (
+        F.col("delisted_on").isNull() | (F.col("delisted_on") > F.col("listed_on"))))
     events = listed.select("exchange_id", F.col("listed_on").alias("day"), F.lit(1).alias("delta")) \
         .unionByName(listed.where(F.col("delisted_on").isNotNull())
                      .select("exchange_id", F.col("delisted_on").alias("day"), F.lit(-1).alias("delta")))
@@ -152,3 +155,41 @@ def approx_active_stocks_per_month(prices: DataFrame, rsd: float = 0.02) -> Data
     """Approximate distinct codes with price rows per month (HyperLogLog++)."""
     return prices.groupBy(F.substring("trade_date", 1, 6).alias("month")) \
         .agg(F.approx_count_distinct("ts_code", rsd).alias("stocks"))
+
+
+MEMBERSHIP_HISTORY_SQL = f"""
+SELECT replace(index_code, '.', '-') AS index_id, replace(con_code, '.', '-') AS stock_id,
+       strptime(trade_date, '%Y%m%d')::DATE AS trade_date, {loads._clean_sql('weight')} AS weight
+FROM ({loads.COUNTED_WEIGHTS_SQL})
+"""
+
+LATEST_INDEX_SNAPSHOT_SQL = f"""
+WITH c AS ({loads.COUNTED_WEIGHTS_SQL})
+SELECT replace(index_code, '.', '-') AS index_id, replace(con_code, '.', '-') AS stock_id,
+       strptime(trade_date, '%Y%m%d')::DATE AS trade_date, {loads._clean_sql('weight')} AS weight
+FROM c WHERE trade_date = (SELECT max(x.trade_date) FROM c x WHERE x.index_code = c.index_code)
+"""
+
+INDEX_VALUATION_PE_SQL = f"""
+WITH m AS ({loads.INDEX_MEMBERS_SQL}),
+day AS ({loads.SNAPSHOT_DAY_SQL}),
+pe AS (SELECT replace(ts_code, '.', '-') AS stock_id, {loads._clean_sql('pe')} AS pe
+       FROM {loads._latest_rows_sql('daily_basics')} WHERE trade_date = strftime((SELECT day FROM day), '%Y%m%d'))
+SELECT m.index_id, (SELECT day FROM day) AS snapshot_day, count(*) AS members,
+       count(*) FILTER (WHERE pe.pe > 0 AND m.weight > 0) AS priced,
+       sum(m.weight) FILTER (WHERE pe.pe > 0 AND m.weight > 0)
+         / sum(m.weight / pe.pe) FILTER (WHERE pe.pe > 0 AND m.weight > 0) AS pe_weighted
+FROM m LEFT JOIN pe ON pe.stock_id = m.stock_id GROUP BY m.index_id
+"""
+
+LISTED_STOCK_COUNTS_SQL = f"""
+WITH s AS ({loads.STOCKS_SQL}),
+me AS (SELECT max(trade_date) AS month_end FROM ({loads.TRADING_DAYS_SQL})
+       WHERE exchange_id = 'SSE' AND strftime(trade_date, '%Y-%m') BETWEEN '2016-01' AND '2025-12'
+       GROUP BY strftime(trade_date, '%Y-%m')),
+x AS (SELECT DISTINCT exchange_id FROM s)
+SELECT x.exchange_id, me.month_end,
+       (SELECT count(*) FROM s WHERE s.exchange_id = x.exchange_id AND s.listed_on <= me.month_end
+          AND (s.delisted_on IS NULL OR s.delisted_on > me.month_end)) AS listed
+FROM x, me
+"""

@@ -460,3 +460,84 @@ FROM p JOIN w ON p.stock_id = w.stock_id AND p.day BETWEEN w.from_date AND w.to_
        JOIN b ON b.stock_id = p.stock_id AND b.day = p.day
        LEFT JOIN m ON m.stock_id = p.stock_id AND m.day = p.day
 """
+
+
+# DuckDB statements of the other loads from an empty store (ids left out).
+COUNTED_CALENDAR_SQL = """
+SELECT DISTINCT exchange, cal_date, is_open FROM trade_calendar t
+WHERE NOT EXISTS (SELECT 1 FROM trade_calendar x WHERE x.exchange = t.exchange
+                  AND x.cal_date = t.cal_date AND x._seq > t._seq)
+"""
+
+TRADING_DAYS_SQL = f"""
+SELECT exchange AS exchange_id, strptime(cal_date, '%Y%m%d')::DATE AS trade_date
+FROM ({COUNTED_CALENDAR_SQL}) WHERE exchange IN ('SSE', 'SZSE') AND is_open = '1'
+"""
+
+INDEXES_SQL = """
+SELECT replace(ts_code, '.', '-') AS index_id, name, 'X' AS kind
+FROM (SELECT *, row_number() OVER (PARTITION BY ts_code ORDER BY
+        list_position(['MSCI', 'CSI', 'SSE', 'SZSE', 'CICC', 'SW', 'OTH'], market) DESC, _seq DESC) AS rn
+      FROM index_catalog WHERE market IN ('MSCI', 'CSI', 'SSE', 'SZSE', 'CICC', 'SW', 'OTH'))
+WHERE rn = 1
+"""
+
+SNAPSHOT_DAY_SQL = f"""
+SELECT max(trade_date) AS day FROM ({TRADING_DAYS_SQL}) WHERE trade_date < DATE '2025-12-31'
+"""
+
+COUNTED_WEIGHTS_SQL = """
+SELECT DISTINCT index_code, con_code, trade_date, weight FROM index_weights w
+WHERE NOT EXISTS (SELECT 1 FROM index_weights x WHERE x.index_code = w.index_code
+                  AND x.con_code = w.con_code AND x.trade_date = w.trade_date AND x._seq > w._seq)
+"""
+
+INDEX_MEMBERS_SQL = f"""
+SELECT replace(index_code, '.', '-') AS index_id, replace(con_code, '.', '-') AS stock_id,
+       {_clean_sql('weight')} AS weight
+FROM ({COUNTED_WEIGHTS_SQL}) WHERE trade_date = strftime(({SNAPSHOT_DAY_SQL}), '%Y%m%d')
+"""
+
+
+def _chosen_sql(table: str, version: str) -> str:
+    return (f"(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY ts_code, end_date "
+            f"ORDER BY {version} DESC NULLS FIRST, _seq DESC) AS rn FROM {table}) WHERE rn = 1)")
+
+
+FINANCIALS_SQL = f"""
+WITH s AS ({STOCKS_SQL}),
+b AS {_chosen_sql('balance_sheets', 'update_flag')},
+i AS {_chosen_sql('income_statements', 'update_flag')},
+c AS {_chosen_sql('cash_flows', 'update_flag')},
+e AS {_chosen_sql('express_reports', 'is_audit')},
+a0 AS (SELECT replace(b.ts_code, '.', '-') AS stock_id, strptime(b.end_date, '%Y%m%d')::DATE AS e,
+              coalesce(least(strptime(b.ann_date, '%Y%m%d'), strptime(i.ann_date, '%Y%m%d'),
+                             strptime(c.ann_date, '%Y%m%d')), strptime(b.end_date, '%Y%m%d'))::DATE AS published_on,
+              {_clean_sql('b.total_hldr_eqy_exc_min_int')} AS net_assets, {_clean_sql('i.revenue')} AS revenue,
+              {_clean_sql('i.n_income_attr_p')} AS net_profit, {_clean_sql('c.n_cashflow_act')} AS operating_cash_flow
+       FROM b JOIN i ON i.ts_code = b.ts_code AND i.end_date = b.end_date
+              JOIN c ON c.ts_code = b.ts_code AND c.end_date = b.end_date
+       WHERE replace(b.ts_code, '.', '-') IN (SELECT stock_id FROM s)),
+a AS (SELECT stock_id, year(e) AS year, CAST(floor(month(e) / 4) + 1 AS INTEGER) AS period, 'A' AS status,
+             published_on, net_assets, revenue, net_profit, operating_cash_flow
+      FROM (SELECT *, row_number() OVER (PARTITION BY stock_id, year(e), floor(month(e) / 4)
+                                         ORDER BY e DESC) AS rn FROM a0) WHERE rn = 1),
+l AS (SELECT stock_id, max(year * 10 + period) AS yp FROM a GROUP BY stock_id),
+le AS (SELECT stock_id, CASE WHEN yp % 10 IN (1, 2, 3)
+         THEN last_day(make_date(CAST(yp // 10 AS INTEGER), CAST((yp % 10) * 3 AS INTEGER), 1))
+         ELSE make_date(CAST(yp // 10 AS INTEGER), 12, 31) END AS last_end FROM l),
+f0 AS (SELECT replace(e.ts_code, '.', '-') AS stock_id, strptime(e.end_date, '%Y%m%d')::DATE AS e,
+              coalesce(strptime(e.ann_date, '%Y%m%d'), strptime(e.end_date, '%Y%m%d'))::DATE AS published_on,
+              {_clean_sql('e.total_hldr_eqy_exc_min_int')} AS net_assets, {_clean_sql('e.revenue')} AS revenue
+       FROM e WHERE replace(e.ts_code, '.', '-') IN (SELECT stock_id FROM s)),
+f1 AS (SELECT f0.* FROM f0 LEFT JOIN le ON le.stock_id = f0.stock_id
+       WHERE le.last_end IS NULL OR f0.e > le.last_end),
+f AS (SELECT stock_id, year(e) AS year, CAST(floor(month(e) / 4) + 1 AS INTEGER) AS period, 'F' AS status,
+             published_on, net_assets, revenue, NULL::DOUBLE AS net_profit, NULL::DOUBLE AS operating_cash_flow
+      FROM (SELECT *, row_number() OVER (PARTITION BY stock_id, year(e), floor(month(e) / 4)
+                                         ORDER BY e DESC) AS rn FROM f1) WHERE rn = 1)
+SELECT * FROM f
+UNION ALL
+SELECT * FROM a WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.stock_id = a.stock_id
+                                  AND f.year = a.year AND f.period = a.period)
+"""
