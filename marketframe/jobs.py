@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .plans import loads
 from .plans.loads import read_stored
-from .schemas import BAR_COLUMNS, MULTIPLES
+from .schemas import BAR_COLUMNS, FLOW_BAR_COLUMNS, MULTIPLES
 from .session import new_run_folder
 from .sources.feeds import Feeds
 from .sources.store import TableStore
@@ -38,9 +38,11 @@ def known_stocks(feeds: Feeds) -> DataFrame:
     return loads.build_stocks(feeds.read("listings"))
 
 
-def daily_bars(feeds: Feeds, as_of: dt.date = RUN_DATE) -> DataFrame:
-    """Bars (with multiples and ``has_flow``) a load from an empty store builds."""
-    return loads.bars_from_feeds(feeds, known_stocks(feeds), None, as_of)
+def daily_bars(feeds: Feeds, as_of: dt.date = RUN_DATE, measures=None) -> DataFrame:
+    """Bars (with multiples and ``has_flow``) a load from an empty store builds;
+    ``measures`` limits them to the bar columns a report reads."""
+    return loads.bars_from_feeds(feeds, known_stocks(feeds), None, as_of,
+                                 measures or loads.ALL_BAR_MEASURES)
 
 
 # ------------------------------------------------------------------ the loads
@@ -101,7 +103,7 @@ def valuation_snapshot(spark: SparkSession, feed_dir: str) -> DataFrame:
     from .plans.valuation import valuation_snapshot as score
 
     feeds = feeds_of(spark, feed_dir)
-    return score(daily_bars(feeds), known_stocks(feeds))
+    return score(daily_bars(feeds, measures=MULTIPLES), known_stocks(feeds))
 
 
 def refresh_all(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -295,48 +297,51 @@ def rows_after_delisting(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------- bar reports
-def _bars(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return daily_bars(feeds_of(spark, feed_dir))
+def _bars(spark: SparkSession, feed_dir: str, *measures: str) -> DataFrame:
+    return daily_bars(feeds_of(spark, feed_dir), measures=measures or None)
 
 
 def adjusted_daily_returns(spark: SparkSession, feed_dir: str) -> DataFrame:
     from .plans import bar_reports
-    return bar_reports.adjusted_daily_returns(_bars(spark, feed_dir))
+    return bar_reports.adjusted_daily_returns(_bars(spark, feed_dir, "close", "adj_factor"))
 
 
 def adjusted_prices(spark: SparkSession, feed_dir: str) -> DataFrame:
     from .plans import bar_reports
-    return bar_reports.adjusted_prices(_bars(spark, feed_dir))
+    return bar_reports.adjusted_prices(_bars(spark, feed_dir, "close", "adj_factor"))
 
 
 def daily_market_value(spark: SparkSession, feed_dir: str) -> DataFrame:
     from .plans import bar_reports
-    return bar_reports.daily_market_value(_bars(spark, feed_dir))
+    return bar_reports.daily_market_value(
+        _bars(spark, feed_dir, "close", "total_shares", "float_shares"))
 
 
 def turnover_rate(spark: SparkSession, feed_dir: str) -> DataFrame:
     from .plans import bar_reports
-    return bar_reports.turnover_rate(_bars(spark, feed_dir))
+    return bar_reports.turnover_rate(_bars(spark, feed_dir, "volume", "float_shares"))
 
 
 def main_net_inflow(spark: SparkSession, feed_dir: str) -> DataFrame:
     from .plans import bar_reports
-    return bar_reports.main_net_inflow(_bars(spark, feed_dir))
+    return bar_reports.main_net_inflow(_bars(
+        spark, feed_dir, "buy_sm", "sell_sm", "buy_lg", "sell_lg", "buy_elg", "sell_elg", "has_flow"))
 
 
 def market_money_flow_daily(spark: SparkSession, feed_dir: str) -> DataFrame:
     from .plans import bar_reports
-    return bar_reports.market_money_flow_daily(_bars(spark, feed_dir))
+    return bar_reports.market_money_flow_daily(_bars(spark, feed_dir, *FLOW_BAR_COLUMNS))
 
 
 def monthly_bars(spark: SparkSession, feed_dir: str) -> DataFrame:
     from .plans import bar_reports
-    return bar_reports.monthly_bars(_bars(spark, feed_dir))
+    return bar_reports.monthly_bars(
+        _bars(spark, feed_dir, "open", "high", "low", "close", "volume", "amount"))
 
 
 def top_turnover_per_day(spark: SparkSession, feed_dir: str) -> DataFrame:
     from .plans import bar_reports
-    return bar_reports.top_turnover_per_day(_bars(spark, feed_dir))
+    return bar_reports.top_turnover_per_day(_bars(spark, feed_dir, "amount"))
 
 
 def latest_bars(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -354,19 +359,19 @@ def bar_join_coverage(spark: SparkSession, feed_dir: str) -> DataFrame:
 def valuation_snapshot_latest_non_null(spark: SparkSession, feed_dir: str) -> DataFrame:
     from .plans.valuation import valuation_snapshot as score
     feeds = feeds_of(spark, feed_dir)
-    return score(daily_bars(feeds), known_stocks(feeds), skip_nulls=MULTIPLES,
+    return score(daily_bars(feeds, measures=MULTIPLES), known_stocks(feeds), skip_nulls=MULTIPLES,
                  rank_latest_non_null=True)
 
 
 def valuation_snapshot_approx(spark: SparkSession, feed_dir: str) -> DataFrame:
     from .plans.valuation import valuation_snapshot_approx as score
     feeds = feeds_of(spark, feed_dir)
-    return score(daily_bars(feeds), known_stocks(feeds))
+    return score(daily_bars(feeds, measures=MULTIPLES), known_stocks(feeds))
 
 
 def valuation_percentile_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     from .plans.valuation import pe_percentile_history
-    return pe_percentile_history(_bars(spark, feed_dir))
+    return pe_percentile_history(_bars(spark, feed_dir, "pe"))
 
 
 def _month_ends(feeds: Feeds, first: str, last: str) -> list[dt.date]:
@@ -378,15 +383,18 @@ def _month_ends(feeds: Feeds, first: str, last: str) -> list[dt.date]:
 def monthly_valuation_snapshots(spark: SparkSession, feed_dir: str) -> DataFrame:
     from .plans.valuation import monthly_snapshots
     feeds = feeds_of(spark, feed_dir)
-    return monthly_snapshots(daily_bars(feeds), _month_ends(feeds, "2017-01", "2025-12"))
+    return monthly_snapshots(daily_bars(feeds, measures=MULTIPLES),
+                             _month_ends(feeds, "2017-01", "2025-12"))
 
 
 # --------------------------------------------------------- financial jobs
 def _financials(feeds: Feeds) -> DataFrame:
-    """The financials a load from an empty store writes (not persisted)."""
+    """The financials a load from an empty store writes, checkpointed once so
+    reports that join it with itself (a year earlier, the full year) read one
+    fixed table instead of re-running the load per join side."""
     from .schemas import STORED_SCHEMAS
     empty = feeds.spark.createDataFrame([], STORED_SCHEMAS["financials"])
-    return loads.apply_financials(empty, feeds, known_stocks(feeds))
+    return loads.apply_financials(empty, feeds, known_stocks(feeds)).checkpoint(eager=True)
 
 
 def last_actual_periods(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -450,7 +458,7 @@ def index_valuation_rate(spark: SparkSession, feed_dir: str) -> DataFrame:
     feeds = feeds_of(spark, feed_dir)
     day = loads.snapshot_day(feeds.calendar(), RUN_DATE)
     members = loads.build_index_members(feeds.index_weights(), day)
-    return rate(members, score(daily_bars(feeds), known_stocks(feeds)))
+    return rate(members, score(daily_bars(feeds, measures=MULTIPLES), known_stocks(feeds)))
 
 
 def listed_stock_counts(spark: SparkSession, feed_dir: str) -> DataFrame:

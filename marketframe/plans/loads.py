@@ -178,45 +178,61 @@ def counted_in_window(feed: DataFrame, windows: DataFrame, cols: list[str]) -> D
     return keep_latest_seq(f.drop("ts_code", "trade_date"), ["stock_id", "day"])
 
 
+# Each bar column: the feed it comes from, the feed column and the unit factor.
+BAR_SOURCES = {
+    "open": ("p", "open", None), "close": ("p", "close", None),
+    "high": ("p", "high", None), "low": ("p", "low", None),
+    "volume": ("p", "vol", 100), "amount": ("p", "amount", 1000),
+    "total_shares": ("b", "total_share", 10000), "float_shares": ("b", "float_share", 10000),
+    "adj_factor": ("b", "adj_factor", None),
+    **{bc: ("m", fc, 100) for fc, bc in zip(FLOW_FEED_COLUMNS, FLOW_BAR_COLUMNS)},
+    **{m: ("b", m, None) for m in MULTIPLES},
+}
+ALL_BAR_MEASURES = tuple(BAR_SOURCES) + ("has_flow",)
+
+
 def build_daily_bars(prices: DataFrame, basics: DataFrame, flow: DataFrame,
-                     windows: DataFrame) -> DataFrame:
+                     windows: DataFrame, measures=ALL_BAR_MEASURES) -> DataFrame:
     """Bars for every window day with a counted price row and basics row.
 
     Money flow is optional (NULLs and ``has_flow`` false without it). Units are
     scaled to yuan and single shares and NaN becomes NULL in every measure.
-    The three de-duplications share the partitioning on (stock_id, day), so
-    the joins that follow need no further exchange.
+    Only the feed columns behind ``measures`` are read, and the money-flow
+    feed is not read at all when no flow column is asked for (its left join
+    never changes the row count). The three de-duplications share the
+    partitioning on (stock_id, day), so the joins need no further exchange.
     """
-    p = counted_in_window(prices, windows, ["open", "close", "high", "low", "vol", "amount"])
-    b = counted_in_window(basics, windows, ["adj_factor", "total_share", "float_share", *MULTIPLES])
-    m = counted_in_window(flow, windows, list(FLOW_FEED_COLUMNS)) \
-        .withColumn("has_flow", F.lit(True))
-    j = p.drop("_seq").join(b.drop("_seq"), ["stock_id", "day"], "inner") \
-        .join(m.drop("_seq"), ["stock_id", "day"], "left")
-    return scale_bar_columns(j)
-
-
-def scale_bar_columns(j: DataFrame) -> DataFrame:
+    need = {"p": [], "b": [], "m": []}
+    for c in measures:
+        if c in BAR_SOURCES:
+            feed, col, _ = BAR_SOURCES[c]
+            need[feed].append(col)
+    p = counted_in_window(prices, windows, need["p"])
+    b = counted_in_window(basics, windows, need["b"])
+    j = p.drop("_seq").join(b.drop("_seq"), ["stock_id", "day"], "inner")
+    if need["m"] or "has_flow" in measures:
+        m = counted_in_window(flow, windows, need["m"]).withColumn("has_flow", F.lit(True))
+        j = j.join(m.drop("_seq"), ["stock_id", "day"], "left")
+    return scale_bar_columns(j, measures)
+
+
+def scale_bar_columns(j: DataFrame, measures=ALL_BAR_MEASURES) -> DataFrame:
     """Joined feed columns (keyed by stock_id and day) to stored bar columns."""
-    scaled = [
-        F.col("stock_id"), F.col("day").alias("trade_date"),
-        *[nan_to_null(c).alias(c) for c in ("open", "close", "high", "low")],
-        (nan_to_null("vol") * 100).alias("volume"),
-        (nan_to_null("amount") * 1000).alias("amount"),
-        (nan_to_null("total_share") * 10000).alias("total_shares"),
-        (nan_to_null("float_share") * 10000).alias("float_shares"),
-        nan_to_null("adj_factor").alias("adj_factor"),
-        *[(nan_to_null(fc) * 100).alias(bc) for fc, bc in zip(FLOW_FEED_COLUMNS, FLOW_BAR_COLUMNS)],
-        *[nan_to_null(mu).alias(mu) for mu in MULTIPLES],
-        F.coalesce(F.col("has_flow"), F.lit(False)).alias("has_flow"),
-    ]
-    return j.select(*scaled)
+    out = [F.col("stock_id"), F.col("day").alias("trade_date")]
+    for c in measures:
+        if c == "has_flow":
+            out.append(F.coalesce(F.col("has_flow"), F.lit(False)).alias("has_flow"))
+            continue
+        _, col, factor = BAR_SOURCES[c]
+        v = nan_to_null(col)
+        out.append((v if factor is None else v * factor).alias(c))
+    return j.select(*out)
 
 
 def bars_from_feeds(feeds, stocks: DataFrame, stored_bars: DataFrame | None,
-                    as_of: dt.date) -> DataFrame:
+                    as_of: dt.date, measures=ALL_BAR_MEASURES) -> DataFrame:
     windows = load_windows(stocks, stored_bars, "trade_date", as_of)
-    return build_daily_bars(feeds.prices(), feeds.basics(), feeds.money_flow(), windows)
+    return build_daily_bars(feeds.prices(), feeds.basics(), feeds.money_flow(), windows, measures)
 
 
 def run_load_daily_bars(store: TableStore, feeds, as_of: dt.date,
