@@ -632,3 +632,14 @@ STREAM_DAILY_PRICES_LATEST_SQL = (
 STREAM_BALANCE_SHEET_VERSIONS_SQL = (
     "SELECT ts_code, end_date, ann_date, update_flag, total_hldr_eqy_exc_min_int, _seq FROM "
     + loads._chosen_sql("balance_sheets", "update_flag"))
+
+
+def rolling_volatility(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import bar_reports
+    return bar_reports.rolling_volatility(_bars(spark, feed_dir, "close", "adj_factor"))
+
+
+def valuation_history_depth(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans.valuation import history_depth
+    feeds = feeds_of(spark, feed_dir)
+    return history_depth(daily_bars(feeds, measures=MULTIPLES), known_stocks(feeds))

@@ -203,3 +203,26 @@ SELECT w.stock_id,
        count(d.day) FILTER (WHERE d.p AND d.b AND NOT d.m) AS no_flow
 FROM w LEFT JOIN d ON d.stock_id = w.stock_id GROUP BY w.stock_id
 """
+
+
+def rolling_volatility(bars: DataFrame, window: int = 20) -> DataFrame:
+    """Sample standard deviation of a stock's last ``window`` daily returns of
+    the back-adjusted close (the current one included), per bar.
+
+    NULL until ``window`` non-null returns are in the frame. The frame is a
+    bounded ``rowsBetween`` over one stock's bars, ordered by date.
+    """
+    returns = adjusted_daily_returns(bars)
+    w = Window.partitionBy("stock_id").orderBy("trade_date").rowsBetween(-(window - 1), 0)
+    r = returns.select("stock_id", "trade_date", "ret",
+                       F.count("ret").over(w).alias("n"), F.stddev_samp("ret").over(w).alias("sd"))
+    return r.select("stock_id", "trade_date", "ret",
+                    F.when(F.col("n") == window, F.col("sd")).alias(f"volatility_{window}"))
+
+
+ROLLING_VOLATILITY_SQL = f"""
+SELECT stock_id, trade_date, ret,
+       CASE WHEN count(ret) OVER w = 20 THEN stddev_samp(ret) OVER w END AS volatility_20
+FROM ({ADJUSTED_DAILY_RETURNS_SQL})
+WINDOW w AS (PARTITION BY stock_id ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""

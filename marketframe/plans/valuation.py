@@ -257,3 +257,25 @@ def valuation_snapshot_sql(bars_sql: str, stocks_sql: str) -> str:
 
 
 VALUATION_SNAPSHOT_SQL = valuation_snapshot_sql(DAILY_BARS_SQL, STOCKS_SQL)
+
+
+def history_depth(history: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Per stock: bars behind its valuation, and per multiple the non-NULL and
+    positive values (the median's sample). Scores resting on a handful of
+    positive values deserve less weight; stocks without bars get zeros."""
+    aggs = [F.count(F.lit(1)).alias("bars")]
+    for m in MULTIPLES:
+        aggs += [F.count(m).alias(f"{m}_values"), F.count_if(F.col(m) > 0).alias(f"{m}_positive")]
+    per = history.groupBy("stock_id").agg(*aggs)
+    cols = [c for c in per.columns if c != "stock_id"]
+    j = stocks.select("stock_id").join(per, "stock_id", "left")
+    return j.select("stock_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+
+
+VALUATION_HISTORY_DEPTH_SQL = f"""
+WITH h AS ({DAILY_BARS_SQL}), s AS ({STOCKS_SQL})
+SELECT s.stock_id, count(h.stock_id) AS bars,
+       {", ".join(f"count(h.{m}) AS {m}_values, count(*) FILTER (WHERE h.{m} > 0) AS {m}_positive"
+                  for m in MULTIPLES)}
+FROM s LEFT JOIN h ON h.stock_id = s.stock_id GROUP BY s.stock_id
+"""
