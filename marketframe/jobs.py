@@ -643,3 +643,8 @@ def valuation_history_depth(spark: SparkSession, feed_dir: str) -> DataFrame:
     from .plans.valuation import history_depth
     feeds = feeds_of(spark, feed_dir)
     return history_depth(daily_bars(feeds, measures=MULTIPLES), known_stocks(feeds))
+
+
+def max_drawdown(spark: SparkSession, feed_dir: str) -> DataFrame:
+    from .plans import bar_reports
+    return bar_reports.max_drawdown(_bars(spark, feed_dir, "close", "adj_factor"))

@@ -226,3 +226,44 @@ SELECT stock_id, trade_date, ret,
 FROM ({ADJUSTED_DAILY_RETURNS_SQL})
 WINDOW w AS (PARTITION BY stock_id ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
 """
+
+
+def max_drawdown(bars: DataFrame) -> DataFrame:
+    """Per stock, the deepest fall of the back-adjusted close below its running
+    peak: the peak (earliest day it was reached), the trough (earliest day of
+    the deepest fall) and the fall as a fraction. Bars without an adjusted close
+    are left out; a stock that never falls has a drawdown of 0 at its first bar.
+    """
+    adj = (F.col("close") * F.col("adj_factor")).alias("adj")
+    b = bars.select("stock_id", "trade_date", adj).where(F.col("adj").isNotNull())
+    upto = Window.partitionBy("stock_id").orderBy("trade_date") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Greatest adjusted close so far; among equal peaks the earliest day wins.
+    peak = F.max(F.struct(F.col("adj"), (-F.unix_date("trade_date")).alias("neg_day"))).over(upto)
+    r = b.select("stock_id", "trade_date", "adj", peak.alias("peak"))
+    r = r.select("stock_id", "trade_date", "adj", F.col("peak.adj").alias("peak_close"),
+                 F.date_from_unix_date(-F.col("peak.neg_day")).alias("peak_date"),
+                 F.try_divide(F.col("adj"), F.col("peak.adj")).alias("ratio"))
+    fall = F.struct((F.col("ratio") - 1).alias("drawdown"), "trade_date", "adj", "peak_date",
+                    "peak_close")
+    deepest = r.groupBy("stock_id").agg(F.min(F.when(F.col("ratio").isNotNull(), fall)).alias("d"))
+    return deepest.select("stock_id", "d.peak_date", "d.peak_close",
+                          F.col("d.trade_date").alias("trough_date"),
+                          F.col("d.adj").alias("trough_close"),
+                          F.col("d.drawdown").alias("max_drawdown"))
+
+
+MAX_DRAWDOWN_SQL = f"""
+WITH b AS (SELECT stock_id, trade_date, close * adj_factor AS adj FROM ({loads.DAILY_BARS_SQL})
+           WHERE close * adj_factor IS NOT NULL),
+r AS (SELECT *, max(adj) OVER (PARTITION BY stock_id ORDER BY trade_date
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak_close FROM b),
+d AS (SELECT *, CASE WHEN peak_close = 0 THEN NULL ELSE adj / peak_close END - 1 AS drawdown FROM r),
+t AS (SELECT * FROM d WHERE NOT EXISTS (SELECT 1 FROM d x WHERE x.stock_id = d.stock_id AND
+        (x.drawdown < d.drawdown OR (x.drawdown = d.drawdown AND x.trade_date < d.trade_date))))
+SELECT t.stock_id,
+       (SELECT min(x.trade_date) FROM b x WHERE x.stock_id = t.stock_id AND x.trade_date <= t.trade_date
+          AND x.adj = t.peak_close) AS peak_date,
+       t.peak_close, t.trade_date AS trough_date, t.adj AS trough_close, t.drawdown AS max_drawdown
+FROM t
+"""

@@ -17,7 +17,7 @@ LAZY_JOBS = [
     "valuation_snapshot_approx", "valuation_percentile_history", "monthly_valuation_snapshots",
     "index_membership_changes", "index_valuation_pe", "index_valuation_rate",
     "listed_stock_counts", "approx_market_pe_quantiles", "approx_active_stocks_per_month",
-    "rolling_volatility", "valuation_history_depth",
+    "rolling_volatility", "valuation_history_depth", "max_drawdown",
 ]
 PANDAS_JOBS = {"valuation_percentile_history", "monthly_valuation_snapshots"}
 
