@@ -587,7 +587,8 @@ def stream_daily_bars(spark: SparkSession, feed_dir: str) -> DataFrame:
 
     feeds = feeds_of(spark, feed_dir)
     store, ckpt = _stream_store(spark, "stream_daily_bars")
-    windows = load_windows(known_stocks(feeds), None, "trade_date", RUN_DATE).checkpoint(eager=True)
+    from .operators.tables import broadcast_if_small
+    windows = broadcast_if_small(load_windows(known_stocks(feeds), None, "trade_date", RUN_DATE))
     streams = [read_feed_stream(spark, feeds.stream_path(n), FEED_SCHEMAS[n])
                for n in ("daily_prices", "daily_basics", "money_flow")]
     q = start_daily_bars(*streams, windows, store, "log", f"{ckpt}/bars", available_now=True)

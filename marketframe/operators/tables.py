@@ -12,6 +12,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# A per-stock frame is broadcast only up to this many rows; beyond it the join
+# shuffles. One row per listed stock stays far below it.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Checkpoint a dimension-sized frame, count it, and mark it for broadcast
+    when it has at most ``max_rows`` rows; otherwise return it for a shuffle join.
+
+    Use this where Spark's own size estimate is useless, for example cursors
+    aggregated from a large stored table: the estimate is the table's size,
+    while the result has one row per stock. The checkpoint (in the session's
+    shared checkpoint folder) makes the count and the join read the same rows.
+    """
+    staged = df.checkpoint(eager=True)
+    return F.broadcast(staged) if staged.count() <= max_rows else staged
+
+
 def max_id(df: DataFrame, id_col: str = "id") -> int:
     """Greatest stored id, 0 for an empty table (one scalar reaches the driver)."""
     value = df.agg(F.max(id_col)).first()[0]

@@ -21,7 +21,7 @@ from ..functions.columns import (
 )
 from ..operators.dedup import keep_by_priority, keep_last_version, keep_latest_seq, keep_max_by
 from ..operators.incremental import after_last_actual, calendar_delta, filter_load_window, load_windows
-from ..operators.tables import assign_ids, max_id, update_columns, upsert_by_key
+from ..operators.tables import assign_ids, broadcast_if_small, max_id, update_columns, upsert_by_key
 from ..schemas import FLOW_BAR_COLUMNS, FLOW_FEED_COLUMNS, MULTIPLES, STORED_SCHEMAS, VALUATION_COLUMNS
 from ..sources.feeds import CALENDAR_EXCHANGES, INDEX_MARKETS, LISTING_STATUSES, exchange_rows
 from ..sources.store import TableStore
@@ -247,6 +247,7 @@ def run_load_daily_bars(store: TableStore, feeds, as_of: dt.date,
     stocks = read_stored(store, "stocks")
     if windows is None:
         windows = load_windows(stocks, stored, "trade_date", as_of)
+    windows = broadcast_if_small(windows)
     bars = build_daily_bars(feeds.prices(), feeds.basics(), feeds.money_flow(), windows)
     store.append("daily_bars", _conform(assign_ids(bars, max_id(stored)), "daily_bars"))
 
@@ -373,8 +374,8 @@ def run_load_forecasts(store: TableStore, feeds, as_of: dt.date,
                        notices: DataFrame | None = None, batch: int | None = None) -> None:
     stored = read_stored(store, "forecasts")
     stocks = read_stored(store, "stocks")
-    new = forecasts_from_feed(feeds.forecasts() if notices is None else notices,
-                              stocks, stored, as_of)
+    windows = broadcast_if_small(load_windows(stocks, stored, "published_on", as_of))
+    new = build_forecasts(feeds.forecasts() if notices is None else notices, windows)
     store.append("forecasts", _conform(assign_ids(new, max_id(stored)), "forecasts"), batch=batch)
 
 

@@ -1,3 +1,5 @@
+"""Load tests on small feeds; every code, name and value is made up for the tests."""
+
 import datetime as dt
 
 import pytest
