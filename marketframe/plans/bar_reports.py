@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.incremental import load_windows
+from ..operators.tables import broadcast_if_small
 from . import loads
 
 
@@ -44,7 +45,9 @@ def adjusted_prices(bars: DataFrame) -> DataFrame:
     last = bars.groupBy("stock_id").agg(
         F.max_by("adj_factor", F.when(F.col("adj_factor").isNotNull(), F.col("trade_date")))
         .alias("f_last"))
-    j = bars.select("stock_id", "trade_date", "close", "adj_factor").join(last, "stock_id", "left")
+    # One row per stock: broadcast it (checked) so the bars are not shuffled by stock.
+    j = bars.select("stock_id", "trade_date", "close", "adj_factor") \
+        .join(broadcast_if_small(last), "stock_id", "left")
     hfq = F.col("close") * F.col("adj_factor")
     return j.select("stock_id", "trade_date", "close", "adj_factor", hfq.alias("hfq_close"),
                     F.try_divide(hfq, F.col("f_last")).alias("qfq_close"))

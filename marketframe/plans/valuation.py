@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.tables import broadcast_if_small
 from ..schemas import MULTIPLES
 from .loads import DAILY_BARS_SQL, STOCKS_SQL
 
@@ -111,7 +112,9 @@ def valuation_snapshot_approx(history: DataFrame, stocks: DataFrame,
     Two aggregations with map-side partial results and no per-stock buffer of
     values: the first finds each stock's latest values and a sketch median
     (rank error at most 1/``accuracy`` of the values); the second counts the
-    days below the latest value. The rank is exact.
+    days below the latest value, joining the history to the first result
+    broadcast (one row per stock, checked), so the history is never shuffled
+    by stock. The rank is exact.
     """
     skip = set(skip_nulls)
     h = history.select("stock_id", "trade_date", *MULTIPLES)
@@ -122,7 +125,7 @@ def valuation_snapshot_approx(history: DataFrame, stocks: DataFrame,
             _latest(m, m in skip).alias(f"{m}__latest"),
             F.max_by(F.col(m), F.col("trade_date")).alias(f"{m}__ref"),
         ]
-    per_stock = h.groupBy("stock_id").agg(*first)
+    per_stock = broadcast_if_small(h.groupBy("stock_id").agg(*first))
     refs = per_stock.select("stock_id", *[f"{m}__ref" for m in MULTIPLES])
     smaller = h.join(refs, "stock_id").groupBy("stock_id").agg(
         *[_count_smaller(m, F.col(f"{m}__ref")).alias(f"{m}__smaller") for m in MULTIPLES])
