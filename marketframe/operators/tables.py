@@ -64,18 +64,17 @@ def upsert_by_key(
     """
     keys = list(keys)
     in_cols = [c for c in incoming.columns if c not in keys and c != id_col]
-    hit = incoming.select(*keys, *in_cols, F.lit(True).alias("__hit"))
+    # Incoming values travel under their own names, so the two sides may even
+    # come from the same plan without ambiguous column references.
+    hit = incoming.select(*keys, *[F.col(c).alias(f"__in_{c}") for c in in_cols],
+                          F.lit(True).alias("__hit"))
     matched = target.join(hit, keys, "left")
     out_cols = []
     for c in target.columns:
-        if c in keys:
-            out_cols.append(F.col(c))
-        elif c in in_cols:
-            out_cols.append(
-                F.when(F.col("__hit"), hit[c]).otherwise(target[c]).alias(c)
-            )
+        if c in in_cols:
+            out_cols.append(F.when(F.col("__hit"), F.col(f"__in_{c}")).otherwise(F.col(c)).alias(c))
         else:
-            out_cols.append(target[c])
+            out_cols.append(F.col(c))
     kept = matched.select(*out_cols)
     new = incoming.join(target.select(*keys), keys, "left_anti")
     new = new.select(*[
