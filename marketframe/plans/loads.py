@@ -235,6 +235,22 @@ def bars_from_feeds(feeds, stocks: DataFrame, stored_bars: DataFrame | None,
     return build_daily_bars(feeds.prices(), feeds.basics(), feeds.money_flow(), windows, measures)
 
 
+def _from_earliest_window(feeds, windows: DataFrame, names, date_col: str):
+    """Feeds limited to rows dated from the earliest window start on.
+
+    The per-stock windows are join conditions, which prune no files; this one
+    literal bound (a single scalar from the small, already checkpointed
+    windows) reaches the Parquet scan, so a daily run over date-organised
+    feeds reads recent row groups instead of the whole history. ``yyyyMMdd``
+    text sorts like the dates it spells.
+    """
+    lo = windows.agg(F.min("from_date")).first()[0]
+    if lo is None:
+        return feeds
+    bound = lo.strftime("%Y%m%d")
+    return feeds.restricted({n: F.col(date_col) >= F.lit(bound) for n in names})
+
+
 def run_load_daily_bars(store: TableStore, feeds, as_of: dt.date,
                         windows: DataFrame | None = None) -> None:
     """Append the bars after each stock's cursor.
@@ -248,6 +264,8 @@ def run_load_daily_bars(store: TableStore, feeds, as_of: dt.date,
     if windows is None:
         windows = load_windows(stocks, stored, "trade_date", as_of)
     windows = broadcast_if_small(windows)
+    feeds = _from_earliest_window(feeds, windows, ("daily_prices", "daily_basics", "money_flow"),
+                                  "trade_date")
     bars = build_daily_bars(feeds.prices(), feeds.basics(), feeds.money_flow(), windows)
     store.append("daily_bars", _conform(assign_ids(bars, max_id(stored)), "daily_bars"))
 
@@ -375,7 +393,9 @@ def run_load_forecasts(store: TableStore, feeds, as_of: dt.date,
     stored = read_stored(store, "forecasts")
     stocks = read_stored(store, "stocks")
     windows = broadcast_if_small(load_windows(stocks, stored, "published_on", as_of))
-    new = build_forecasts(feeds.forecasts() if notices is None else notices, windows)
+    if notices is None:
+        notices = _from_earliest_window(feeds, windows, ("forecast_notices",), "ann_date").forecasts()
+    new = build_forecasts(notices, windows)
     store.append("forecasts", _conform(assign_ids(new, max_id(stored)), "forecasts"), batch=batch)
 
 

@@ -41,9 +41,12 @@ class Feeds:
         return df if cond is None else df.where(cond)
 
     def restricted(self, where: dict) -> "Feeds":
-        """A view of the same feeds with extra row filters per feed name, for
-        example what had landed by an earlier day."""
-        return Feeds(self.spark, self.feed_dir, {**self.where, **where})
+        """A view of the same feeds with extra row filters per feed name (added
+        to any this view already has), for example what had landed by a day."""
+        merged = dict(self.where)
+        for name, cond in where.items():
+            merged[name] = cond if name not in merged else (merged[name] & cond)
+        return Feeds(self.spark, self.feed_dir, merged)
 
     # Convenience scans, one per provider call of the original loaders.
     def listings(self) -> DataFrame:
