@@ -60,14 +60,8 @@ def nan_to_null(c: Column | str) -> Column:
     return F.nanvl(_c(c), F.lit(None).cast("double"))
 
 
-def clean_scaled(c: Column | str, factor: float | None = None) -> Column:
-    x = nan_to_null(c)
-    return x if factor is None else x * F.lit(float(factor))
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, NULL when either is NULL or den is 0."""
-    return F.try_divide(num, den)
 
 
 def is_nan_value(c: Column | str) -> Column:

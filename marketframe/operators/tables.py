@@ -86,19 +86,6 @@ def upsert_by_key(
     return kept.unionByName(new.select(*target.columns))
 
 
-def replace_keeping_ids(
-    target: DataFrame, rows: DataFrame, keys: Sequence[str], id_col: str = "id"
-) -> DataFrame:
-    """The new whole content ``rows``; keys already stored keep their ids, so an
-    identical reload leaves the table identical."""
-    keys = list(keys)
-    old = target.select(*keys, id_col)
-    joined = rows.join(old, keys, "left")
-    have = joined.where(F.col(id_col).isNotNull())
-    need = joined.where(F.col(id_col).isNull()).drop(id_col)
-    fresh = assign_ids(need, max_id(target, id_col), id_col)
-    cols = [id_col] + [c for c in rows.columns if c != id_col]
-    return have.select(*cols).unionByName(fresh.select(*cols))
 
 
 def update_columns(target: DataFrame, values: DataFrame, keys: Sequence[str],

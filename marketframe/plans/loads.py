@@ -26,7 +26,6 @@ from ..schemas import FLOW_BAR_COLUMNS, FLOW_FEED_COLUMNS, MULTIPLES, STORED_SCH
 from ..sources.feeds import CALENDAR_EXCHANGES, INDEX_MARKETS, LISTING_STATUSES, exchange_rows
 from ..sources.store import TableStore
 
-DAY_KEY = ("ts_code", "trade_date")
 PERIOD_KEY = ("ts_code", "end_date")
 # Where a stock or calendar has no start date of its own, loads start here.
 EARLIEST_START = dt.date(1990, 1, 1)
@@ -79,10 +78,6 @@ def run_load_trading_days(store: TableStore, feeds) -> None:
 
 
 # ------------------------------------------------------------------------ stocks
-# Listing statuses in rising priority: a delisting beats a pause beats a listing.
-STATUS_PRIORITY = {"L": 0, "P": 1, "D": 2}
-
-
 def build_stocks(listings: DataFrame) -> DataFrame:
     """One row per listed code, the highest-priority status winning, then the
     latest delivery. Names are kept exactly as delivered."""
@@ -382,10 +377,6 @@ def build_forecasts(notices: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
-def forecasts_from_feed(notices: DataFrame, stocks: DataFrame, stored: DataFrame | None,
-                        as_of: dt.date) -> DataFrame:
-    windows = load_windows(stocks, stored, "published_on", as_of)
-    return build_forecasts(notices, windows)
 
 
 def run_load_forecasts(store: TableStore, feeds, as_of: dt.date,
