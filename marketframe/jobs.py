@@ -154,8 +154,7 @@ def pending_load_windows(spark: SparkSession, feed_dir: str) -> DataFrame:
     feeds = feeds_of(spark, feed_dir)
     store = _store_with_stocks(spark, feeds, "pending_load_windows")
     loads.run_load_daily_bars(store, feeds, dt.date(2024, 12, 31))
-    w = load_windows(read_stored(store, "stocks"), read_stored(store, "daily_bars"),
-                     "trade_date", RUN_DATE)
+    w = load_windows(read_stored(store, "stocks"), loads.bar_cursors(store), "trade_date", RUN_DATE)
     return w.where(F.col("from_date") <= F.col("to_date"))
 
 
@@ -188,8 +187,7 @@ def backfill_daily_bars(store: TableStore, feeds: Feeds, as_of: dt.date,
     plan = plan.select("stock_id", "chunk_no", "chunk_start", "chunk_end").checkpoint(eager=True)
     passes = plan.agg(F.max("chunk_no")).first()[0]
     for k in range(0 if passes is None else passes + 1):
-        cursors = read_stored(store, "daily_bars").groupBy("stock_id") \
-            .agg(F.max("trade_date").alias("last_date"))
+        cursors = loads.bar_cursors(store).withColumnRenamed("trade_date", "last_date")
         chunk = plan.where(F.col("chunk_no") == k).join(cursors, "stock_id", "left")
         start = F.greatest(F.col("chunk_start"), F.date_add(F.col("last_date"), 1))
         windows = chunk.select("stock_id", F.coalesce(start, F.col("chunk_start")).alias("from_date"),

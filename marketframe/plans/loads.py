@@ -35,6 +35,70 @@ def read_stored(store: TableStore, table: str) -> DataFrame:
     return store.read(table, STORED_SCHEMAS[table])
 
 
+def stored_max_id(store: TableStore, table: str, id_col: str = "id") -> int:
+    """Greatest id of a stored table: the commit records it, so an append costs
+    no scan of the table; tables written without that fact are scanned once."""
+    recorded = store.meta(table).get("max_id")
+    return int(recorded) if recorded is not None else max_id(read_stored(store, table), id_col)
+
+
+def _max_id_fact(after: int, id_col: str = "id"):
+    """Commit fact: the greatest id after this write, from the new segment only."""
+    def facts(segment: DataFrame, previous: dict) -> dict:
+        top = segment.agg(F.max(id_col)).first()[0]
+        return {"max_id": str(max(after, top or 0))}
+    return facts
+
+
+def append_with_ids(store: TableStore, table: str, rows: DataFrame, batch: int | None = None) -> str:
+    """Append rows with fresh ids after the stored maximum, recording the new maximum."""
+    after = stored_max_id(store, table)
+    return store.append(table, _conform(assign_ids(rows, after), table), batch=batch,
+                        meta=_max_id_fact(after))
+
+
+def replace_with_ids(store: TableStore, table: str, rows: DataFrame) -> None:
+    """Replace a table whose rows carry ids, recording their maximum."""
+    store.replace(table, _conform(rows, table), meta=_max_id_fact(0))
+
+
+# Per-stock cursors of the stored bars, kept next to them so a daily run reads
+# one row per stock instead of scanning the whole bar history.
+BAR_CURSORS = "daily_bars_cursors"
+
+
+def _cursor_schema():
+    from pyspark.sql import types as T
+    return T.StructType([T.StructField("stock_id", T.StringType()),
+                         T.StructField("trade_date", T.DateType())])
+
+
+def bar_cursors(store: TableStore) -> DataFrame:
+    """Latest stored bar day per stock.
+
+    The cursor table names the bar segment it was last brought up to date
+    with. If that is not the bars' newest segment (a run stopped between the
+    two commits, or the bars were written another way) the cursors are rebuilt
+    from the whole bar table, so they are never behind the bars.
+    """
+    bars_segments = store.segments("daily_bars")
+    if not bars_segments:
+        return store.spark.createDataFrame([], _cursor_schema())
+    if store.meta(BAR_CURSORS).get("of_segment") != bars_segments[-1]:
+        full = read_stored(store, "daily_bars").groupBy("stock_id") \
+            .agg(F.max("trade_date").alias("trade_date"))
+        store.replace(BAR_CURSORS, full, meta={"of_segment": bars_segments[-1]})
+    return store.read(BAR_CURSORS, _cursor_schema())
+
+
+def _advance_bar_cursors(store: TableStore, segment: str, previous: DataFrame) -> None:
+    """Fold the per-stock maxima of one appended bar segment into the cursors."""
+    added = store.spark.read.parquet(f"{store.root}/daily_bars/{segment}") \
+        .groupBy("stock_id").agg(F.max("trade_date").alias("trade_date"))
+    merged = previous.unionByName(added).groupBy("stock_id").agg(F.max("trade_date").alias("trade_date"))
+    store.replace(BAR_CURSORS, merged, meta={"of_segment": segment})
+
+
 def _conform(df: DataFrame, table: str) -> DataFrame:
     """Columns in the stored order and types; stored columns the rows lack are NULL."""
     schema = STORED_SCHEMAS[table]
@@ -73,8 +137,7 @@ def build_trading_days(calendar: DataFrame, stored: DataFrame) -> DataFrame:
 
 def run_load_trading_days(store: TableStore, feeds) -> None:
     stored = read_stored(store, "trading_days")
-    new = build_trading_days(feeds.calendar(), stored)
-    store.append("trading_days", _conform(assign_ids(new, max_id(stored)), "trading_days"))
+    append_with_ids(store, "trading_days", build_trading_days(feeds.calendar(), stored))
 
 
 # ------------------------------------------------------------------------ stocks
@@ -152,7 +215,7 @@ def run_load_index_members(store: TableStore, feeds, as_of: dt.date) -> None:
     """Replace membership whole; the commit switches to the new rows atomically."""
     day = snapshot_day(feeds.calendar(), as_of)
     members = assign_ids(build_index_members(feeds.index_weights(), day), 0)
-    store.replace("index_members", _conform(members, "index_members"))
+    replace_with_ids(store, "index_members", members)
 
 
 # -------------------------------------------------------------------- daily bars
@@ -254,15 +317,16 @@ def run_load_daily_bars(store: TableStore, feeds, as_of: dt.date,
     they were, so a restart appends no day twice. ``windows`` overrides the
     computed load windows (used by chunked backfills).
     """
-    stored = read_stored(store, "daily_bars")
+    cursors = bar_cursors(store)
     stocks = read_stored(store, "stocks")
     if windows is None:
-        windows = load_windows(stocks, stored, "trade_date", as_of)
+        windows = load_windows(stocks, cursors, "trade_date", as_of)
     windows = broadcast_if_small(windows)
     feeds = _from_earliest_window(feeds, windows, ("daily_prices", "daily_basics", "money_flow"),
                                   "trade_date")
     bars = build_daily_bars(feeds.prices(), feeds.basics(), feeds.money_flow(), windows)
-    store.append("daily_bars", _conform(assign_ids(bars, max_id(stored)), "daily_bars"))
+    segment = append_with_ids(store, "daily_bars", bars)
+    _advance_bar_cursors(store, segment, cursors)
 
 
 # -------------------------------------------------------------------- financials
@@ -352,7 +416,7 @@ def apply_financials(target: DataFrame, feeds, stocks: DataFrame) -> DataFrame:
 def run_load_financials(store: TableStore, feeds) -> None:
     stocks = read_stored(store, "stocks")
     target = read_stored(store, "financials")
-    store.replace("financials", _conform(apply_financials(target, feeds, stocks), "financials"))
+    replace_with_ids(store, "financials", apply_financials(target, feeds, stocks))
 
 
 # --------------------------------------------------------------------- forecasts
@@ -386,8 +450,7 @@ def run_load_forecasts(store: TableStore, feeds, as_of: dt.date,
     windows = broadcast_if_small(load_windows(stocks, stored, "published_on", as_of))
     if notices is None:
         notices = _from_earliest_window(feeds, windows, ("forecast_notices",), "ann_date").forecasts()
-    new = build_forecasts(notices, windows)
-    store.append("forecasts", _conform(assign_ids(new, max_id(stored)), "forecasts"), batch=batch)
+    append_with_ids(store, "forecasts", build_forecasts(notices, windows), batch=batch)
 
 
 # --------------------------------------------------------------------- valuation

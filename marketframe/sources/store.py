@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 _COMMITS = "_commits"
 _END = "#end"
+_META = "meta."
 
 
 class TableStore:
@@ -56,7 +57,7 @@ class TableStore:
         """(version, commit) of the newest complete commit; (0, empty) if none."""
         cdir = self._commit_dir(table)
         if not self._fs.exists(cdir):
-            return 0, {"segments": [], "batch": None}
+            return 0, {"segments": [], "batch": None, "meta": {}}
         versions = sorted(
             (int(st.getPath().getName()) for st in self._fs.listStatus(cdir)
              if st.getPath().getName().isdigit()),
@@ -68,13 +69,29 @@ class TableStore:
             if lines and lines[-1] == _END:
                 batch = None
                 segments = []
+                meta = {}
                 for ln in lines[:-1]:
                     if ln.startswith("batch="):
                         batch = int(ln[len("batch="):])
+                    elif ln.startswith(_META):
+                        k, _, val = ln[len(_META):].partition("=")
+                        meta[k] = val
                     elif ln:
                         segments.append(ln)
-                return v, {"segments": segments, "batch": batch}
-        return 0, {"segments": [], "batch": None}
+                return v, {"segments": segments, "batch": batch, "meta": meta}
+        return 0, {"segments": [], "batch": None, "meta": {}}
+
+    def version(self, table: str) -> int:
+        """Number of the newest complete commit (0 for a table never written)."""
+        return self._latest_commit(table)[0]
+
+    def segments(self, table: str) -> list[str]:
+        """Segment folders of the newest commit, oldest first."""
+        return list(self._latest_commit(table)[1]["segments"])
+
+    def meta(self, table: str) -> dict[str, str]:
+        """Key-value facts the newest commit recorded about the table."""
+        return self._latest_commit(table)[1]["meta"]
 
     def exists(self, table: str) -> bool:
         return self._latest_commit(table)[0] > 0
@@ -102,7 +119,8 @@ class TableStore:
         writer.parquet(f"{self.root}/{table}/{name}")
         return name
 
-    def _commit(self, table: str, version: int, segments: list[str], batch: int | None):
+    def _commit(self, table: str, version: int, segments: list[str], batch: int | None,
+                meta: dict | None = None):
         cdir = self._commit_dir(table)
         self._fs.mkdirs(cdir)
         path = self._Path(f"{cdir.toString()}/{version:010d}")
@@ -112,24 +130,38 @@ class TableStore:
             body = "".join(f"{s}\n" for s in segments)
             if batch is not None:
                 body += f"batch={batch}\n"
+            body += "".join(f"{_META}{k}={v}\n" for k, v in (meta or {}).items())
             body += _END
             out.write(bytearray(body.encode("utf-8")))
         finally:
             out.close()
 
-    def append(self, table: str, df: DataFrame, batch: int | None = None) -> None:
-        """Add ``df``'s rows to ``table`` in one commit."""
+    def _segment(self, table: str, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{table}/{name}")
+
+    def append(self, table: str, df: DataFrame, batch: int | None = None,
+               meta=None) -> str:
+        """Add ``df``'s rows to ``table`` in one commit.
+
+        ``meta`` is a dict, or a function from (the written segment, the
+        previous commit's facts) to a dict, recorded with the commit. Returns
+        the new segment's name.
+        """
         version, commit = self._latest_commit(table)
         seg = self._write_segment(table, df)
-        self._commit(table, version + 1, commit["segments"] + [seg], batch)
+        facts = meta(self._segment(table, seg), commit["meta"]) if callable(meta) else meta
+        self._commit(table, version + 1, commit["segments"] + [seg], batch, facts)
+        return seg
 
     def replace(self, table: str, df: DataFrame, batch: int | None = None,
-                partition_by=None) -> None:
+                partition_by=None, meta=None) -> None:
         """Make ``df`` the whole content of ``table`` in one commit.
 
         ``df`` may read the current content of the same table: it is written to
-        a new segment before the commit switches over.
+        a new segment before the commit switches over. ``meta`` is as in
+        ``append``.
         """
-        version, _ = self._latest_commit(table)
+        version, commit = self._latest_commit(table)
         seg = self._write_segment(table, df, partition_by)
-        self._commit(table, version + 1, [seg], batch)
+        facts = meta(self._segment(table, seg), commit["meta"]) if callable(meta) else meta
+        self._commit(table, version + 1, [seg], batch, facts)

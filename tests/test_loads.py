@@ -179,3 +179,25 @@ def test_refresh_twice_changes_nothing(spark, small_dir, store):
     first = {r.table_name: r.rows for r in loads.refresh_all(store, feeds, D(2025, 12, 31)).collect()}
     second = {r.table_name: r.rows for r in loads.refresh_all(store, feeds, D(2025, 12, 31)).collect()}
     assert first == second and first["daily_bars"] > 0
+
+
+def test_cursor_table_follows_the_bars_and_heals(spark, store):
+    code = "600001.SH"
+    feeds = land(spark, new_folder(), {
+        "listings": [listing(code, "L", 1)],
+        "daily_prices": [price(code, "20200103", 1), price(code, "20200106", 2)],
+        "daily_basics": [basic(code, "20200103", 1), basic(code, "20200106", 2)],
+        "money_flow": [],
+    })
+    loads.run_load_stocks(store, feeds)
+    loads.run_load_daily_bars(store, feeds, D(2020, 1, 3))
+    assert [tuple(r) for r in loads.bar_cursors(store).collect()] == [("600001-SH", D(2020, 1, 3))]
+    assert int(store.meta("daily_bars")["max_id"]) == 1
+    # Bars written without the cursor update (a stop between the two commits):
+    # the cursors notice and are rebuilt from the bars.
+    extra = read_stored(store, "daily_bars").withColumn("trade_date", F.lit(D(2020, 1, 7))) \
+        .withColumn("id", F.lit(99).cast("long"))
+    store.append("daily_bars", extra)
+    assert [tuple(r) for r in loads.bar_cursors(store).collect()] == [("600001-SH", D(2020, 1, 7))]
+    loads.run_load_daily_bars(store, feeds, D(2020, 12, 31))
+    assert read_stored(store, "daily_bars").count() == 2
