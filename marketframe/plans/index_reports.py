@@ -193,3 +193,19 @@ SELECT x.exchange_id, me.month_end,
           AND (s.delisted_on IS NULL OR s.delisted_on > me.month_end)) AS listed
 FROM x, me
 """
+
+
+def _index_valuation_rate_sql() -> str:
+    from .valuation import VALUATION_SNAPSHOT_SQL
+    return f"""
+WITH m AS ({loads.INDEX_MEMBERS_SQL}), r AS ({VALUATION_SNAPSHOT_SQL})
+SELECT m.index_id, count(*) AS members,
+       sum(m.weight * r.pe_rate) FILTER (WHERE m.weight > 0 AND r.pe_rate IS NOT NULL)
+         / sum(m.weight) FILTER (WHERE m.weight > 0 AND r.pe_rate IS NOT NULL) AS pe_rate_weighted,
+       sum(m.weight * r.pb_rate) FILTER (WHERE m.weight > 0 AND r.pb_rate IS NOT NULL)
+         / sum(m.weight) FILTER (WHERE m.weight > 0 AND r.pb_rate IS NOT NULL) AS pb_rate_weighted
+FROM m LEFT JOIN r ON r.stock_id = m.stock_id GROUP BY m.index_id
+"""
+
+
+INDEX_VALUATION_RATE_SQL = _index_valuation_rate_sql()

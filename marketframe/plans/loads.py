@@ -595,7 +595,7 @@ def _chosen_sql(table: str, version: str) -> str:
             f"ORDER BY {version} DESC NULLS FIRST, _seq DESC) AS rn FROM {table}) WHERE rn = 1)")
 
 
-FINANCIALS_SQL = f"""
+_FINANCIAL_CTES = f"""
 WITH s AS ({STOCKS_SQL}),
 b AS {_chosen_sql('balance_sheets', 'update_flag')},
 i AS {_chosen_sql('income_statements', 'update_flag')},
@@ -618,17 +618,52 @@ le AS (SELECT stock_id, CASE WHEN yp % 10 IN (1, 2, 3)
          THEN last_day(make_date(CAST(yp // 10 AS INTEGER), CAST((yp % 10) * 3 AS INTEGER), 1))
          ELSE make_date(CAST(yp // 10 AS INTEGER), 12, 31) END AS last_end FROM l),
 f0 AS (SELECT replace(e.ts_code, '.', '-') AS stock_id, strptime(e.end_date, '%Y%m%d')::DATE AS e,
+              strptime(e.ann_date, '%Y%m%d')::DATE AS ann_date, e.is_audit,
               coalesce(strptime(e.ann_date, '%Y%m%d'), strptime(e.end_date, '%Y%m%d'))::DATE AS published_on,
               {_clean_sql('e.total_hldr_eqy_exc_min_int')} AS net_assets, {_clean_sql('e.revenue')} AS revenue
        FROM e WHERE replace(e.ts_code, '.', '-') IN (SELECT stock_id FROM s)),
-f1 AS (SELECT f0.* FROM f0 LEFT JOIN le ON le.stock_id = f0.stock_id
+f1 AS (SELECT f0.*, le.last_end FROM f0 LEFT JOIN le ON le.stock_id = f0.stock_id
        WHERE le.last_end IS NULL OR f0.e > le.last_end),
 f AS (SELECT stock_id, year(e) AS year, CAST(floor(month(e) / 4) + 1 AS INTEGER) AS period, 'F' AS status,
              published_on, net_assets, revenue, NULL::DOUBLE AS net_profit, NULL::DOUBLE AS operating_cash_flow
       FROM (SELECT *, row_number() OVER (PARTITION BY stock_id, year(e), floor(month(e) / 4)
                                          ORDER BY e DESC) AS rn FROM f1) WHERE rn = 1)
+"""
+
+FINANCIALS_SQL = _FINANCIAL_CTES + """
 SELECT * FROM f
 UNION ALL
 SELECT * FROM a WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.stock_id = a.stock_id
                                   AND f.year = a.year AND f.period = a.period)
 """
+
+
+def _fixed4_sql(c: str) -> str:
+    return (f"(CASE WHEN {c} IS NULL OR CAST({c} AS VARCHAR) ILIKE '%nan' THEN 'nan' "
+            f"ELSE printf('%.4f', {c}) END)")
+
+
+FORECASTS_SQL = f"""
+WITH s AS ({STOCKS_SQL}),
+w AS (SELECT stock_id, listed_on AS from_date,
+             coalesce(delisted_on - INTERVAL 1 DAY, DATE '2025-12-31')::DATE AS to_date
+      FROM s WHERE listed_on IS NOT NULL),
+f AS (SELECT n.*, replace(n.ts_code, '.', '-') AS stock_id, strptime(n.ann_date, '%Y%m%d')::DATE AS ann
+      FROM forecast_notices n WHERE n.ann_date IS NOT NULL),
+k AS (SELECT f.* FROM f JOIN w ON w.stock_id = f.stock_id AND f.ann BETWEEN w.from_date AND w.to_date),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY stock_id, end_date
+                                                  ORDER BY ann DESC, _seq DESC) AS rn FROM k)
+      WHERE rn = 1)
+SELECT stock_id, year(strptime(end_date, '%Y%m%d')) AS year,
+       CAST(floor(month(strptime(end_date, '%Y%m%d')) / 4) + 1 AS INTEGER) AS period,
+       0 AS seq, ann AS published_on,
+       coalesce(type, 'None') || ' (' || {_fixed4_sql('p_change_min')} || '% - '
+         || {_fixed4_sql('p_change_max')} || '%)' AS subject,
+       change_reason AS content
+FROM b
+"""
+
+PENDING_PRELIMINARY_SQL = _FINANCIAL_CTES + """
+SELECT stock_id, e AS end_date, ann_date, revenue, net_assets, is_audit, last_end AS last_actual_end
+FROM f1
+"""

@@ -235,17 +235,21 @@ def monthly_snapshots(bars: DataFrame, month_ends: Sequence[dt.date],
         .groupBy("stock_id").applyInPandas(fn, _SNAPSHOT_SCHEMA)
 
 
-def valuation_snapshot_sql(bars_sql: str, stocks_sql: str) -> str:
+def valuation_snapshot_sql(bars_sql: str, stocks_sql: str, all_latest_non_null: bool = False) -> str:
     """DuckDB statement of the snapshot over a bars statement, using window
-    ``percent_rank`` and ``quantile_disc`` rather than counts, as a check."""
+    ``percent_rank`` and ``quantile_disc`` rather than counts, as a check.
+    With ``all_latest_non_null`` every multiple takes, and is ranked at, its
+    latest non-NULL day."""
     parts = []
     for m in MULTIPLES:
-        latest = (f"arg_max({m}, trade_date) FILTER (WHERE {m} IS NOT NULL)" if m == "pb"
-                  else f"arg_max_null({m}, trade_date)")
+        latest = (f"arg_max({m}, trade_date) FILTER (WHERE {m} IS NOT NULL)"
+                  if m == "pb" or all_latest_non_null else f"arg_max_null({m}, trade_date)")
+        rank = (f"arg_max(pr, trade_date) FILTER (WHERE {m} IS NOT NULL)" if all_latest_non_null
+                else "arg_max_null(pr, trade_date)")
         parts.append(f"""
   {m}_s AS (SELECT stock_id, quantile_disc({m}, 0.5) FILTER (WHERE {m} > 0) AS med,
                    {latest} AS latest,
-                   arg_max_null(pr, trade_date) AS rk
+                   {rank} AS rk
             FROM (SELECT *, percent_rank() OVER (PARTITION BY stock_id ORDER BY {m} ASC NULLS LAST) AS pr
                   FROM h) GROUP BY stock_id)""")
     cols = []
@@ -260,6 +264,7 @@ def valuation_snapshot_sql(bars_sql: str, stocks_sql: str) -> str:
 
 
 VALUATION_SNAPSHOT_SQL = valuation_snapshot_sql(DAILY_BARS_SQL, STOCKS_SQL)
+VALUATION_LATEST_NON_NULL_SQL = valuation_snapshot_sql(DAILY_BARS_SQL, STOCKS_SQL, True)
 
 
 def history_depth(history: DataFrame, stocks: DataFrame) -> DataFrame:
