@@ -61,3 +61,24 @@ def test_streamed_bars_equal_batch_bars(spark, small_dir):
     cols = want.columns
     assert got.select(*cols).exceptAll(want).count() == 0
     assert want.exceptAll(got.select(*cols)).count() == 0
+
+
+def test_restart_picks_up_later_files_without_repeats(spark, small_dir):
+    root = new_run_folder(spark, "stream-restart")
+    src = spark.read.schema(FEED_SCHEMAS["daily_prices"]).parquet(f"{small_dir}/daily_prices.parquet") \
+        .withColumn("__part", F.ntile(4).over(Window.orderBy("_seq")))
+    store = TableStore(spark, f"{root}/store")
+    keys = ["ts_code", "trade_date"]
+    path = f"{root}/landed/daily_prices.parquet/*"
+    for first, last in ((1, 2), (3, 4)):
+        for p in range(first, last + 1):
+            src.where(F.col("__part") == p).drop("__part").coalesce(1).write \
+                .parquet(f"{root}/landed/daily_prices.parquet/part={p:03d}")
+        s = read_feed_stream(spark, path, FEED_SCHEMAS["daily_prices"], max_files_per_trigger=1)
+        start_latest(s, keys, [F.col("_seq")], store, "log", f"{root}/ckpt",
+                     available_now=True).awaitTermination()
+    got = read_latest(store, "log", None, keys).select("ts_code", "trade_date", "_seq")
+    want = loads.keep_latest_seq(Feeds(spark, small_dir).prices(), keys) \
+        .select("ts_code", "trade_date", "_seq")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert store.last_batch("log") == 3
