@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from helpers import land, new_folder
 from marketframe.operators.tables import audit_constraints
