@@ -21,7 +21,7 @@ from ..functions.columns import (
 )
 from ..operators.dedup import keep_by_priority, keep_last_version, keep_latest_seq, keep_max_by
 from ..operators.incremental import after_last_actual, calendar_delta, filter_load_window, load_windows
-from ..operators.tables import assign_ids, broadcast_if_small, max_id, update_columns, upsert_by_key
+from ..operators.tables import BROADCAST_MAX_ROWS, assign_ids, max_id, update_columns, upsert_by_key
 from ..schemas import FLOW_BAR_COLUMNS, FLOW_FEED_COLUMNS, MULTIPLES, STORED_SCHEMAS, VALUATION_COLUMNS
 from ..sources.feeds import CALENDAR_EXCHANGES, INDEX_MARKETS, LISTING_STATUSES, exchange_rows
 from ..sources.store import TableStore
@@ -38,6 +38,8 @@ def read_stored(store: TableStore, table: str) -> DataFrame:
 def stored_max_id(store: TableStore, table: str, id_col: str = "id") -> int:
     """Greatest id of a stored table: the commit records it, so an append costs
     no scan of the table; tables written without that fact are scanned once."""
+    if store.version(table) == 0:
+        return 0
     recorded = store.meta(table).get("max_id")
     return int(recorded) if recorded is not None else max_id(read_stored(store, table), id_col)
 
@@ -293,16 +295,23 @@ def bars_from_feeds(feeds, stocks: DataFrame, stored_bars: DataFrame | None,
     return build_daily_bars(feeds.prices(), feeds.basics(), feeds.money_flow(), windows, measures)
 
 
-def _from_earliest_window(feeds, windows: DataFrame, names, date_col: str):
-    """Feeds limited to rows dated from the earliest window start on.
+def _stage_windows(windows: DataFrame) -> tuple[DataFrame, dt.date | None]:
+    """Checkpoint the load windows (one row per stock) and, in one pass, count
+    them and find the earliest start. They are broadcast when the count is
+    within ``BROADCAST_MAX_ROWS``; otherwise the feed joins them by shuffle."""
+    staged = windows.checkpoint(eager=True)
+    n, lo = staged.agg(F.count(F.lit(1)), F.min("from_date")).first()
+    return (F.broadcast(staged) if n <= BROADCAST_MAX_ROWS else staged), lo
+
+
+def _from_earliest_window(feeds, lo: dt.date | None, names, date_col: str):
+    """Feeds limited to rows dated from the earliest window start ``lo`` on.
 
     The per-stock windows are join conditions, which prune no files; this one
-    literal bound (a single scalar from the small, already checkpointed
-    windows) reaches the Parquet scan, so a daily run over date-organised
+    literal bound reaches the Parquet scan, so a daily run over date-organised
     feeds reads recent row groups instead of the whole history. ``yyyyMMdd``
     text sorts like the dates it spells.
     """
-    lo = windows.agg(F.min("from_date")).first()[0]
     if lo is None:
         return feeds
     bound = lo.strftime("%Y%m%d")
@@ -321,8 +330,8 @@ def run_load_daily_bars(store: TableStore, feeds, as_of: dt.date,
     stocks = read_stored(store, "stocks")
     if windows is None:
         windows = load_windows(stocks, cursors, "trade_date", as_of)
-    windows = broadcast_if_small(windows)
-    feeds = _from_earliest_window(feeds, windows, ("daily_prices", "daily_basics", "money_flow"),
+    windows, lo = _stage_windows(windows)
+    feeds = _from_earliest_window(feeds, lo, ("daily_prices", "daily_basics", "money_flow"),
                                   "trade_date")
     bars = build_daily_bars(feeds.prices(), feeds.basics(), feeds.money_flow(), windows)
     segment = append_with_ids(store, "daily_bars", bars)
@@ -447,9 +456,9 @@ def run_load_forecasts(store: TableStore, feeds, as_of: dt.date,
                        notices: DataFrame | None = None, batch: int | None = None) -> None:
     stored = read_stored(store, "forecasts")
     stocks = read_stored(store, "stocks")
-    windows = broadcast_if_small(load_windows(stocks, stored, "published_on", as_of))
+    windows, lo = _stage_windows(load_windows(stocks, stored, "published_on", as_of))
     if notices is None:
-        notices = _from_earliest_window(feeds, windows, ("forecast_notices",), "ann_date").forecasts()
+        notices = _from_earliest_window(feeds, lo, ("forecast_notices",), "ann_date").forecasts()
     append_with_ids(store, "forecasts", build_forecasts(notices, windows), batch=batch)
 
 
