@@ -48,7 +48,7 @@ class Feeds:
             merged[name] = cond if name not in merged else (merged[name] & cond)
         return Feeds(self.spark, self.feed_dir, merged)
 
-    # Convenience scans, one per provider call of the original loaders.
+    # Convenience scans, one per feed, with the request filters the loads apply.
     def listings(self) -> DataFrame:
         return self.read("listings").where(F.col("list_status").isin(*LISTING_STATUSES))
 
