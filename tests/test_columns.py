@@ -42,6 +42,7 @@ def test_earliest_date_skips_nulls(spark):
 def test_parse_date_raises_on_bad_text(spark):
     ok = spark.createDataFrame([("20200229",), (None,)], "t string").select(parse_date("t")).collect()
     assert [r[0] for r in ok] == [dt.date(2020, 2, 29), None]
+    # Made-up malformed date texts.
     for bad in ("20200230", "2020-01-01", "202001"):
         with pytest.raises(Exception):
             spark.createDataFrame([(bad,)], "t string").select(parse_date("t")).collect()
