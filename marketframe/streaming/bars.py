@@ -69,11 +69,14 @@ class _BarsOf:
 
 def start_daily_bars(prices: DataFrame, basics: DataFrame, flow: DataFrame,
                      windows: DataFrame, store: TableStore, table: str, checkpoint: str,
-                     available_now: bool = False, processing_time: str | None = None
-                     ) -> StreamingQuery:
+                     available_now: bool = False, processing_time: str | None = None,
+                     compact_every: int | None = None) -> StreamingQuery:
+    """Start the bar stream; ``compact_every`` compacts the bar log every that
+    many micro-batches to one row per (stock_id, trade_date)."""
     agg = combined_latest(prices, basics, flow)
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(log_batches(store, table, _BarsOf(windows)))
+        .foreachBatch(log_batches(store, table, _BarsOf(windows), ["stock_id", "trade_date"],
+                                  compact_every))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -46,15 +46,20 @@ def latest_per_key(stream: DataFrame, keys: Sequence[str], order: Sequence[Colum
 
 
 def log_batches(store: TableStore, table: str,
-                transform: Callable[[DataFrame], DataFrame] | None = None):
+                transform: Callable[[DataFrame], DataFrame] | None = None,
+                keys: Sequence[str] | None = None, compact_every: int | None = None):
     """A ``foreachBatch`` function appending each batch's changed keys to the
-    change log ``table``, exactly once per batch id."""
+    change log ``table``, exactly once per batch id. With ``keys`` and
+    ``compact_every``, every that many batches the log is rewritten to one row
+    per key, so reads stay proportional to the table, not to its history."""
     def write(batch: DataFrame, batch_id: int) -> None:
         last = store.last_batch(table)
         if last is not None and batch_id <= last:
             return
         rows = transform(batch) if transform else batch
         store.append(table, rows.withColumn(BATCH, F.lit(batch_id).cast("long")), batch=batch_id)
+        if keys and compact_every and (batch_id + 1) % compact_every == 0:
+            compact(store, table, None, keys)
     return write
 
 
@@ -62,16 +67,19 @@ def start_latest(stream: DataFrame, keys: Sequence[str], order: Sequence[Column]
                  store: TableStore, table: str, checkpoint: str,
                  transform: Callable[[DataFrame], DataFrame] | None = None,
                  available_now: bool = False, processing_time: str | None = None,
-                 ) -> StreamingQuery:
+                 compact_every: int | None = None) -> StreamingQuery:
     """Start a stream that keeps the latest row per key in ``table``.
 
     ``transform`` maps the changed latest rows of a batch to the rows logged
     (for example, building bars). With ``available_now`` the query processes
     what has landed and stops; otherwise it runs on ``processing_time``.
+    ``compact_every`` compacts the log every that many batches; it applies
+    when the logged rows keep the stream's ``keys`` (no ``transform``).
     """
     agg = latest_per_key(stream, keys, order)
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(log_batches(store, table, transform))
+        .foreachBatch(log_batches(store, table, transform,
+                                  None if transform else keys, compact_every))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

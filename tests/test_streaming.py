@@ -34,8 +34,11 @@ def test_streamed_latest_rows_equal_batch_choice(spark, small_dir):
     keys = ["ts_code", "trade_date"]
     for _ in range(2):  # a second start over the same files adds nothing
         s = read_feed_stream(spark, path, FEED_SCHEMAS["daily_prices"], max_files_per_trigger=1)
-        q = start_latest(s, keys, [F.col("_seq")], store, "log", f"{root}/ckpt", available_now=True)
+        q = start_latest(s, keys, [F.col("_seq")], store, "log", f"{root}/ckpt",
+                         available_now=True, compact_every=2)
         q.awaitTermination()
+    # Compacted after batches 1 and 3: one segment, one row per key.
+    assert len(store.segments("log")) == 1
     got = read_latest(store, "log", None, keys).select("ts_code", "trade_date", "_seq")
     want = loads.keep_latest_seq(Feeds(spark, small_dir).prices(), keys) \
         .select("ts_code", "trade_date", "_seq")
@@ -54,8 +57,8 @@ def test_streamed_bars_equal_batch_bars(spark, small_dir):
     store = TableStore(spark, f"{root}/store")
     streams = [read_feed_stream(spark, f"{root}/landed/{n}.parquet/*", FEED_SCHEMAS[n], 1)
                for n in FEEDS]
-    start_daily_bars(*streams, windows, store, "log", f"{root}/ckpt", available_now=True) \
-        .awaitTermination()
+    start_daily_bars(*streams, windows, store, "log", f"{root}/ckpt", available_now=True,
+                     compact_every=2).awaitTermination()
     got = read_latest(store, "log", None, ["stock_id", "trade_date"])
     want = loads.bars_from_feeds(feeds, stocks, None, dt.date(2025, 12, 31))
     cols = want.columns
