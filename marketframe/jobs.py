@@ -647,3 +647,14 @@ def valuation_history_depth(spark: SparkSession, feed_dir: str) -> DataFrame:
 def max_drawdown(spark: SparkSession, feed_dir: str) -> DataFrame:
     from .plans import bar_reports
     return bar_reports.max_drawdown(_bars(spark, feed_dir, "close", "adj_factor"))
+
+
+def compact_daily_bars(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Two daily loads (mid-2025, then the run date), then the stored bars
+    compacted into one date-ordered segment; returns the bars as stored."""
+    feeds = feeds_of(spark, feed_dir)
+    store = _store_with_stocks(spark, feeds, "compact_daily_bars")
+    loads.run_load_daily_bars(store, feeds, dt.date(2025, 6, 30))
+    loads.run_load_daily_bars(store, feeds, RUN_DATE)
+    loads.compact_daily_bars(store)
+    return read_stored(store, "daily_bars").select(*BAR_COLUMNS)

@@ -101,6 +101,27 @@ def _advance_bar_cursors(store: TableStore, segment: str, previous: DataFrame) -
     store.replace(BAR_CURSORS, merged, meta={"of_segment": segment})
 
 
+def compact_daily_bars(store: TableStore) -> None:
+    """Rewrite the stored bars, one segment per daily append, as a single segment
+    range-partitioned and sorted by trade date.
+
+    Each file then covers a narrow span of days, so a date-range read skips
+    most row groups by their statistics. Ids, the recorded maximum id and the
+    cursors are unchanged; the cursor table is re-pointed at the new segment.
+    """
+    segments = store.segments("daily_bars")
+    if len(segments) <= 1:
+        return
+    cursors_current = store.meta(BAR_CURSORS).get("of_segment") == segments[-1]
+    facts = {k: v for k, v in store.meta("daily_bars").items()}
+    bars = read_stored(store, "daily_bars")
+    ordered = bars.repartitionByRange("trade_date").sortWithinPartitions("trade_date", "stock_id")
+    segment = store.replace("daily_bars", ordered, meta=facts)
+    if cursors_current:
+        store.replace(BAR_CURSORS, store.read(BAR_CURSORS, _cursor_schema()),
+                      meta={"of_segment": segment})
+
+
 def _conform(df: DataFrame, table: str) -> DataFrame:
     """Columns in the stored order and types; stored columns the rows lack are NULL."""
     schema = STORED_SCHEMAS[table]

@@ -154,14 +154,15 @@ class TableStore:
         return seg
 
     def replace(self, table: str, df: DataFrame, batch: int | None = None,
-                partition_by=None, meta=None) -> None:
+                partition_by=None, meta=None) -> str:
         """Make ``df`` the whole content of ``table`` in one commit.
 
         ``df`` may read the current content of the same table: it is written to
         a new segment before the commit switches over. ``meta`` is as in
-        ``append``.
+        ``append``. Returns the new segment's name.
         """
         version, commit = self._latest_commit(table)
         seg = self._write_segment(table, df, partition_by)
         facts = meta(self._segment(table, seg), commit["meta"]) if callable(meta) else meta
         self._commit(table, version + 1, [seg], batch, facts)
+        return seg

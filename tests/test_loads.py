@@ -201,3 +201,24 @@ def test_cursor_table_follows_the_bars_and_heals(spark, store):
     assert [tuple(r) for r in loads.bar_cursors(store).collect()] == [("600001-SH", D(2020, 1, 7))]
     loads.run_load_daily_bars(store, feeds, D(2020, 12, 31))
     assert read_stored(store, "daily_bars").count() == 2
+
+
+def test_compaction_keeps_rows_ids_and_cursors(spark, store):
+    code = "600001.SH"
+    feeds = land(spark, new_folder(), {
+        "listings": [listing(code, "L", 1)],
+        "daily_prices": [price(code, d, i) for i, d in enumerate(("20200103", "20200106", "20200107"))],
+        "daily_basics": [basic(code, d, i) for i, d in enumerate(("20200103", "20200106", "20200107"))],
+        "money_flow": [],
+    })
+    loads.run_load_stocks(store, feeds)
+    for day in (D(2020, 1, 3), D(2020, 1, 6)):
+        loads.run_load_daily_bars(store, feeds, day)
+    before = sorted(tuple(r) for r in read_stored(store, "daily_bars").collect())
+    loads.compact_daily_bars(store)
+    assert len(store.segments("daily_bars")) == 1
+    assert sorted(tuple(r) for r in read_stored(store, "daily_bars").collect()) == before
+    assert store.meta(loads.BAR_CURSORS)["of_segment"] == store.segments("daily_bars")[0]
+    loads.run_load_daily_bars(store, feeds, D(2020, 12, 31))
+    ids = [r.id for r in read_stored(store, "daily_bars").collect()]
+    assert len(ids) == 3 and len(set(ids)) == 3
