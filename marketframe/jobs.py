@@ -518,20 +518,37 @@ def stream_balance_sheet_versions(spark: SparkSession, feed_dir: str) -> DataFra
         "ts_code", "end_date", "ann_date", "update_flag", "total_hldr_eqy_exc_min_int", "_seq")
 
 
-def stream_listings_to_stocks(spark: SparkSession, feed_dir: str) -> DataFrame:
-    from .sources.feeds import LISTING_STATUSES
-    keys = ["ts_code"]
-    s = F.col("list_status")
-    prio = F.when(s == "D", 2).when(s == "P", 1).otherwise(0)
-    store = _run_latest(spark, feed_dir, "listings", keys, [prio, F.col("_seq")],
-                        "stream_listings_to_stocks", where=s.isin(*LISTING_STATUSES))
+def _listing_rows_to_stocks(rows: DataFrame) -> DataFrame:
     from .functions.columns import parse_date, to_stock_id
-    return _latest_of(store, keys).select(
+    return rows.select(
         to_stock_id("ts_code").alias("stock_id"), F.col("exchange").alias("exchange_id"),
         "symbol", "name", parse_date("list_date", "list_date").alias("listed_on"),
         parse_date("delist_date", "delist_date").alias("delisted_on"))
 
 
+def stream_listings_to_stocks(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Listing pulls as a stream, each batch's winning rows upserted into the
+    stored stocks table (status D over P over L, then the latest delivery)."""
+    from .schemas import FEED_SCHEMAS, STORED_SCHEMAS
+    from .sources.feeds import LISTING_STATUSES
+    from .streaming.latest import latest_per_key, read_feed_stream, upsert_batches
+
+    feeds = feeds_of(spark, feed_dir)
+    store, ckpt = _stream_store(spark, "stream_listings_to_stocks")
+    s = F.col("list_status")
+    stream = read_feed_stream(spark, feeds.stream_path("listings"), FEED_SCHEMAS["listings"]) \
+        .where(s.isin(*LISTING_STATUSES))
+    prio = F.when(s == "D", 2).when(s == "P", 1).otherwise(0)
+    agg = latest_per_key(stream, ["ts_code"], [prio, F.col("_seq")])
+    q = agg.writeStream.outputMode("update").option("checkpointLocation", f"{ckpt}/listings") \
+        .foreachBatch(upsert_batches(store, "stocks", ["stock_id"], _listing_rows_to_stocks,
+                                     STORED_SCHEMAS["stocks"])) \
+        .trigger(availableNow=True).start()
+    q.awaitTermination()
+    return read_stored(store, "stocks").select(
+        "stock_id", "exchange_id", "symbol", "name", "listed_on", "delisted_on")
+
+
 def stream_trading_days(spark: SparkSession, feed_dir: str) -> DataFrame:
     from .functions.columns import parse_date
     keys = ["exchange", "cal_date"]

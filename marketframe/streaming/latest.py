@@ -100,3 +100,24 @@ def compact(store: TableStore, table: str, schema, keys: Sequence[str]) -> None:
     log = store.read(table, schema)
     last = store.last_batch(table)
     store.replace(table, keep_max_by(log, keys, [F.col(BATCH)]), batch=last)
+
+
+def upsert_batches(store: TableStore, table: str, keys: Sequence[str],
+                   transform: Callable[[DataFrame], DataFrame], target_schema):
+    """A ``foreachBatch`` function upserting each batch's changed keys into a
+    stored dimension table (one commit per batch, skipped if already made).
+
+    Fit for tables the size of a dimension (stocks, indexes): each batch
+    rewrites the table. Because the stream's state holds the winning row of
+    every key across batches, the rows upserted are always the current
+    winners, whichever batch their rivals arrived in.
+    """
+    from ..operators.tables import upsert_by_key
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        last = store.last_batch(table)
+        if last is not None and batch_id <= last:
+            return
+        current = store.read(table, target_schema)
+        store.replace(table, upsert_by_key(current, transform(batch), list(keys)), batch=batch_id)
+    return write

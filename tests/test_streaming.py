@@ -85,3 +85,30 @@ def test_restart_picks_up_later_files_without_repeats(spark, small_dir):
         .select("ts_code", "trade_date", "_seq")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert store.last_batch("log") == 3
+
+
+def test_listing_stream_keeps_delisting_across_batches(spark):
+    """Made-up listing pulls: a delisting lands first, an older-style 'L' pull later."""
+    from marketframe.jobs import _listing_rows_to_stocks
+    from marketframe.schemas import STORED_SCHEMAS
+    from marketframe.streaming.latest import latest_per_key, upsert_batches
+
+    root = new_run_folder(spark, "stream-listings")
+    pulls = [[("600001.SH", "SSE", "600001", "Made Up", "20200102", "20210105", "D", 1)],
+             [("600001.SH", "SSE", "600001", "Made Up", "20200102", None, "L", 2),
+              ("600002.SH", "SSE", "600002", "Also Made Up", "20200102", None, "L", 3)]]
+    for i, rows in enumerate(pulls):
+        spark.createDataFrame(rows, FEED_SCHEMAS["listings"]).coalesce(1).write \
+            .parquet(f"{root}/landed/listings.parquet/part={i}")
+    store = TableStore(spark, f"{root}/store")
+    s = F.col("list_status")
+    stream = read_feed_stream(spark, f"{root}/landed/listings.parquet/*", FEED_SCHEMAS["listings"], 1)
+    prio = F.when(s == "D", 2).when(s == "P", 1).otherwise(0)
+    agg = latest_per_key(stream, ["ts_code"], [prio, F.col("_seq")])
+    agg.writeStream.outputMode("update").option("checkpointLocation", f"{root}/ckpt") \
+        .foreachBatch(upsert_batches(store, "stocks", ["stock_id"], _listing_rows_to_stocks,
+                                     STORED_SCHEMAS["stocks"])) \
+        .trigger(availableNow=True).start().awaitTermination()
+    got = {r.stock_id: r.delisted_on for r in store.read("stocks", STORED_SCHEMAS["stocks"]).collect()}
+    assert got == {"600001-SH": dt.date(2021, 1, 5), "600002-SH": None}
+    assert store.last_batch("stocks") == 1
