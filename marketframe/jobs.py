@@ -481,7 +481,7 @@ def _stream_store(spark: SparkSession, purpose: str) -> tuple[TableStore, str]:
     return TableStore(spark, root), f"{root}/_stream_checkpoints"
 
 
-def _run_latest(spark, feed_dir, feed, keys, order, purpose, transform=None, where=None):
+def _run_latest(spark, feed_dir, feed, keys, order, purpose, table, transform=None, where=None):
     from .schemas import FEED_SCHEMAS
     from .streaming.latest import read_feed_stream, start_latest
 
@@ -490,22 +490,22 @@ def _run_latest(spark, feed_dir, feed, keys, order, purpose, transform=None, whe
     stream = read_feed_stream(spark, feeds.stream_path(feed), FEED_SCHEMAS[feed])
     if where is not None:
         stream = stream.where(where)
-    q = start_latest(stream, keys, order, store, "log", f"{ckpt}/{feed}", transform,
+    q = start_latest(stream, keys, order, store, table, f"{ckpt}/{feed}", transform,
                      available_now=True)
     q.awaitTermination()
     return store
 
 
-def _latest_of(store: TableStore, keys) -> DataFrame:
+def _latest_of(store: TableStore, table: str, keys) -> DataFrame:
     from .streaming.latest import read_latest
-    return read_latest(store, "log", None, keys)
+    return read_latest(store, table, None, keys)
 
 
 def stream_daily_prices_latest(spark: SparkSession, feed_dir: str) -> DataFrame:
     keys = ["ts_code", "trade_date"]
     store = _run_latest(spark, feed_dir, "daily_prices", keys, [F.col("_seq")],
-                        "stream_daily_prices_latest")
-    return _latest_of(store, keys).select(
+                        "stream_daily_prices_latest", "daily_prices_latest")
+    return _latest_of(store, "daily_prices_latest", keys).select(
         "ts_code", "trade_date", "open", "high", "low", "close", "vol", "amount", "_seq")
 
 
@@ -513,8 +513,8 @@ def stream_balance_sheet_versions(spark: SparkSession, feed_dir: str) -> DataFra
     keys = ["ts_code", "end_date"]
     v = F.col("update_flag")
     store = _run_latest(spark, feed_dir, "balance_sheets", keys, [v.isNull(), v, F.col("_seq")],
-                        "stream_balance_sheet_versions")
-    return _latest_of(store, keys).select(
+                        "stream_balance_sheet_versions", "balance_sheet_versions")
+    return _latest_of(store, "balance_sheet_versions", keys).select(
         "ts_code", "end_date", "ann_date", "update_flag", "total_hldr_eqy_exc_min_int", "_seq")
 
 
@@ -553,8 +553,8 @@ def stream_trading_days(spark: SparkSession, feed_dir: str) -> DataFrame:
     from .functions.columns import parse_date
     keys = ["exchange", "cal_date"]
     store = _run_latest(spark, feed_dir, "trade_calendar", keys, [F.col("_seq")],
-                        "stream_trading_days")
-    days = _latest_of(store, keys)
+                        "stream_trading_days", "trading_days")
+    days = _latest_of(store, "trading_days", keys)
     return days.where(F.col("exchange").isin("SSE", "SZSE") & (F.col("is_open") == "1")).select(
         F.col("exchange").alias("exchange_id"), parse_date("cal_date", "cal_date").alias("trade_date"))
 
@@ -563,8 +563,8 @@ def stream_index_weights_latest(spark: SparkSession, feed_dir: str) -> DataFrame
     from .functions.columns import nan_to_null, parse_date, to_stock_id
     keys = ["index_code", "con_code", "trade_date"]
     store = _run_latest(spark, feed_dir, "index_weights", keys, [F.col("_seq")],
-                        "stream_index_weights_latest")
-    rows = _latest_of(store, keys)
+                        "stream_index_weights_latest", "index_weights")
+    rows = _latest_of(store, "index_weights", keys)
     newest = rows.groupBy("index_code").agg(F.max("trade_date").alias("trade_date"))
     snap = rows.join(newest, ["index_code", "trade_date"], "left_semi")
     return snap.select(to_stock_id("index_code").alias("index_id"),
@@ -577,8 +577,8 @@ def stream_money_flow_daily_totals(spark: SparkSession, feed_dir: str) -> DataFr
     from .functions.columns import nan_to_null
     keys = ["ts_code", "trade_date"]
     store = _run_latest(spark, feed_dir, "money_flow", keys, [F.col("_seq")],
-                        "stream_money_flow_daily_totals")
-    rows = _latest_of(store, keys)
+                        "stream_money_flow_daily_totals", "money_flow_latest")
+    rows = _latest_of(store, "money_flow_latest", keys)
     sizes = ("sm", "md", "lg", "elg")
 
     def total(side: str):
@@ -606,9 +606,9 @@ def stream_daily_bars(spark: SparkSession, feed_dir: str) -> DataFrame:
     windows = broadcast_if_small(load_windows(known_stocks(feeds), None, "trade_date", RUN_DATE))
     streams = [read_feed_stream(spark, feeds.stream_path(n), FEED_SCHEMAS[n])
                for n in ("daily_prices", "daily_basics", "money_flow")]
-    q = start_daily_bars(*streams, windows, store, "log", f"{ckpt}/bars", available_now=True)
+    q = start_daily_bars(*streams, windows, store, "daily_bars", f"{ckpt}/bars", available_now=True)
     q.awaitTermination()
-    return read_latest(store, "log", None, ["stock_id", "trade_date"]).select(*BAR_COLUMNS[1:])
+    return read_latest(store, "daily_bars", None, ["stock_id", "trade_date"]).select(*BAR_COLUMNS[1:])
 
 
 def stream_forecasts(spark: SparkSession, feed_dir: str) -> DataFrame:
