@@ -151,8 +151,11 @@ def approx_market_pe_quantiles(basics: DataFrame, accuracy: int = 10000) -> Data
                     F.col("q")[2].alias("pe_q75"))
 
 
-def approx_active_stocks_per_month(prices: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct codes with price rows per month (HyperLogLog++)."""
+def approx_active_stocks_per_month(prices: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct codes with price rows per month (HyperLogLog++).
+
+    A relative standard error of 1% keeps a 5% tolerance at five standard
+    errors, with a fixed sketch of a few kilobytes per month."""
     return prices.groupBy(F.substring("trade_date", 1, 6).alias("month")) \
         .agg(F.approx_count_distinct("ts_code", rsd).alias("stocks"))
 
