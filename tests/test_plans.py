@@ -46,3 +46,19 @@ def test_bars_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(jobs.turnover_rate(spark, small_dir))
     scans = [ln for ln in plan.splitlines() if "daily_prices" in ln and "ReadSchema" in ln]
     assert scans and all("high" not in ln and "low" not in ln for ln in scans), scans
+
+
+def _operator_jobs():
+    import inspect
+
+    from marketframe import operator_jobs
+    return [(n, f) for n, f in inspect.getmembers(operator_jobs, inspect.isfunction)
+            if f.__module__ == operator_jobs.__name__ and not n.startswith("_")]
+
+
+@pytest.mark.parametrize("name,fn", _operator_jobs())
+def test_operator_job_plan_shape(spark, small_dir, name, fn):
+    plan = _plan(fn(spark, small_dir))
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
+                "ArrowEvalPython", "FlatMapGroupsInPandas"):
+        assert bad not in plan, (name, bad)
