@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketframe.llm import language_id, personal_data, quality, secret_scan, token_counts
+from marketframe.llm import jaccard_join, language_id, personal_data, quality, secret_scan, token_counts
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -23,6 +23,16 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return secret_scan.scan_secrets(_table(spark, tables_dir, "documents"))
 
 
+def near_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their runs of four words."""
+    docs = _table(spark, tables_dir, "documents")
+    found = jaccard_join.group_near_copies(docs, words=4, percent=85).checkpoint()
+    least = found.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return found.join(least.where("root is not null"), "root", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    )
+
+
 def languages_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main language of every document. The model learns from the documents whose id's
     checksum does not fall in the held-out fifth."""
