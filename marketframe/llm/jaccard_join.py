@@ -393,3 +393,33 @@ def group_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, keep=(
     blank = sets.where("n_shingles = 0").withColumn("root", F.lit(None).cast("long"))
     filled = filled.withColumn("root", F.coalesce("root", "set_id"))
     return filled.select(*sets.columns, "root").union(blank)
+
+
+def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of near copies, with all its columns: that of least doc_id.
+
+    Of repeated rows one stays, too. Null and blank texts are copies of nothing and all stay;
+    a null doc_id only stands for its group where no other does.
+    """
+    row = F.xxhash64("doc_id", "text")
+    keyed = docs.select(row.alias("row"), "doc_id", "text")
+    found = group_near_copies(keyed, words, percent, keep=("row", "doc_id")).checkpoint()
+    first = (
+        found.where("root is not null")
+        .groupBy("root", "row")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
+        .groupBy("root")
+        .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row", "rows")).alias("first"))
+        .select("first.row", (F.col("first.rows") > 1).alias("repeated"))
+    )
+    blank = found.where("root is null").select("row", F.lit(False).alias("repeated")).distinct()
+    chosen = first.union(blank).select(F.struct("*").alias("chosen_row")).checkpoint()
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        return docs.join(chosen, row == chosen["chosen_row.row"], "left_semi")
+
+    kept = rows_of(chosen.where("not chosen_row.repeated"))
+    repeated = chosen.where("chosen_row.repeated")
+    if not repeated.isEmpty():
+        kept = kept.union(rows_of(repeated).dropDuplicates(["doc_id", "text"]))
+    return kept

@@ -6,10 +6,23 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketframe.llm import jaccard_join, language_id, personal_data, quality, secret_scan, token_counts
+from marketframe.llm import (
+    decontaminate, jaccard_join, language_id, mixing, personal_data, quality, secret_scan, sharding,
+    token_counts, url_filter,
+)
+from marketframe.llm.url_filter import Rule
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+SHARDS = 8
+
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
+
 #: One document in this many is held out when the language model is learned.
 HELD_OUT_ONE_IN = 5
 
@@ -18,6 +31,41 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that occur in documents, one row per document and item."""
+    return decontaminate.find_leaks(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    )
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on the URL of every page. The URLs that a rule decides are the labelled table
+    from which the classifier learns to judge the others."""
+    pages = _table(spark, tables_dir, "pages")
+    host, path = url_filter.split_url(F.col("url"))
+    urls = pages.select(host.alias("host"), path.alias("path"))
+    rule = url_filter.longest_rule(F.col("host"), F.col("path"), URL_RULES)
+    labelled = urls.withColumn("blocked", rule["verdict"] == "block")
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.fit_urls(labelled))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and in which order documents come when their sources are mixed to target
+    weights: one row per document and pass through its source."""
+    mixed = mixing.mix_sources(_table(spark, tables_dir, "documents"))
+    return mixed.select("doc_id", "source", "mix.turn", "mix.place")
+
+
+def shards_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and slot of every document, with shards of near-equal bytes."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return sharding.assign_shards(docs, SHARDS).select(
+        "doc_id", "placed.size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "placed.shard", "placed.slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document, by pattern and by entropy."""
     return secret_scan.scan_secrets(_table(spark, tables_dir, "documents"))
