@@ -19,7 +19,7 @@ CELLS = 1 << 6
 
 #: Virtual nodes of a shard, and how far a shard may exceed the mean size.
 NODES = 64
-SLACK = 0.01
+SLACK = 0.002
 
 
 def fill_ring(loads: dict[int, int], shards: int, slack: float = SLACK) -> list[tuple[int, int, int, int]]:
