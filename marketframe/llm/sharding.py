@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, functions as F
 
 #: Places on the ring, and cells into which the documents of a place are dealt. A cell is the
 #: least that moves; there are at most ARCS x CELLS of them, whatever the input.
-ARCS = 1 << 12
-CELLS = 1 << 6
+ARCS = 1 << 10
+CELLS = 1 << 8
 
 #: Virtual nodes of a shard, and how far a shard may exceed the mean size.
 NODES = 64
