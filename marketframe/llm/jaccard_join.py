@@ -35,6 +35,9 @@ MOST_SMALL = 64
 #: Shingles of the sets that are compared in one block, about, at most.
 COMPARED_SHINGLES = 2_000_000
 
+#: Smaller groups are cut as well, into at most so many blocks of this size, to share the work.
+SHARED_BLOCKS, SHARED_SHINGLES = 8, 32_768
+
 _BLOCK = "part int, sets binary, sizes binary, counts binary, keys binary"
 
 
@@ -295,8 +298,9 @@ def _large_links(candidates: DataFrame, boundary: int, percent: int) -> DataFram
         .distinct()
         .join(candidates.select("set_id", "size", "keys"), "set_id")
     )
+    shared = F.least(F.lit(SHARED_BLOCKS), F.ceil(F.sum("size") / SHARED_SHINGLES))
     blocks = members.groupBy("hub").agg(
-        F.ceil(F.sum("size") / COMPARED_SHINGLES).cast("int").alias("blocks")
+        F.greatest(F.ceil(F.sum("size") / COMPARED_SHINGLES), shared).cast("int").alias("blocks")
     )
     at = F.when(
         F.col("set_id") == F.col("hub"), F.sequence(F.lit(0), F.col("blocks") - 1)
