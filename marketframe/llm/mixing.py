@@ -13,6 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from marketframe.operators.tables import broadcast_if_small
+
 #: Blocks of a source, and cells of a block; both powers of two.
 BLOCKS = 1 << 10
 CELLS = 1 << 16
@@ -136,8 +138,8 @@ def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), seed: int = 0)
                 F.coalesce("last_cell", F.lit(-1)).alias("last_cell"),
             ).alias("mix_plan")
         )
-        .checkpoint()
     )
+    plan = broadcast_if_small(plan)
     of = F.col("mix_plan")
     place = _block_order(block, source, of["turns"], seed)
     in_last = (place < of["last_place"]) | ((place == of["last_place"]) & (cell <= of["last_cell"]))
