@@ -14,12 +14,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .functions.columns import parse_date
+from .operators.tables import assign_ids, max_id
 from .plans import loads
 from .plans.loads import read_stored
-from .schemas import BAR_COLUMNS, FLOW_BAR_COLUMNS, MULTIPLES
+from .schemas import BAR_COLUMNS, FLOW_BAR_COLUMNS, MULTIPLES, VALUATION_COLUMNS
 from .session import new_run_folder
-from .sources.feeds import Feeds
+from .sources.feeds import CALENDAR_EXCHANGES, Feeds
 from .sources.store import TableStore
+from .streaming.latest import is_stored, publish, read_latest, stream_batch
 
 # The run date the landed feeds were prepared for.
 RUN_DATE = dt.date(2025, 12, 31)
@@ -99,11 +102,12 @@ def load_forecasts(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def valuation_snapshot(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Valuation columns per stock, from the bars a daily load would store."""
-    from .plans.valuation import valuation_snapshot as score
-
+    """Valuation columns written onto every stored stock, from the bars a daily load
+    would store."""
     feeds = feeds_of(spark, feed_dir)
-    return score(daily_bars(feeds, measures=MULTIPLES), known_stocks(feeds))
+    store = _store_with_stocks(spark, feeds, "valuation_snapshot")
+    loads.run_valuation_snapshot(store, daily_bars(feeds, measures=MULTIPLES))
+    return read_stored(store, "stocks").select("stock_id", *VALUATION_COLUMNS)
 
 
 def refresh_all(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -504,8 +508,8 @@ def _latest_of(store: TableStore, table: str, keys) -> DataFrame:
 def stream_daily_prices_latest(spark: SparkSession, feed_dir: str) -> DataFrame:
     keys = ["ts_code", "trade_date"]
     store = _run_latest(spark, feed_dir, "daily_prices", keys, [F.col("_seq")],
-                        "stream_daily_prices_latest", "daily_prices_latest")
-    return _latest_of(store, "daily_prices_latest", keys).select(
+                        "stream_daily_prices_latest", "daily_prices_changes")
+    return publish(store, "daily_prices_changes", "daily_prices_latest", keys).select(
         "ts_code", "trade_date", "open", "high", "low", "close", "vol", "amount", "_seq")
 
 
@@ -550,13 +554,18 @@ def stream_listings_to_stocks(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def stream_trading_days(spark: SparkSession, feed_dir: str) -> DataFrame:
-    from .functions.columns import parse_date
-    keys = ["exchange", "cal_date"]
-    store = _run_latest(spark, feed_dir, "trade_calendar", keys, [F.col("_seq")],
-                        "stream_trading_days", "trading_days")
-    days = _latest_of(store, "trading_days", keys)
-    return days.where(F.col("exchange").isin("SSE", "SZSE") & (F.col("is_open") == "1")).select(
-        F.col("exchange").alias("exchange_id"), parse_date("cal_date", "cal_date").alias("trade_date"))
+    """Calendar files as a stream that keeps the stored trading days up to date."""
+    from .schemas import FEED_SCHEMAS
+    from .streaming.latest import latest_per_key, read_feed_stream
+
+    feeds = feeds_of(spark, feed_dir)
+    store, ckpt = _stream_store(spark, "stream_trading_days")
+    stream = read_feed_stream(spark, feeds.stream_path("trade_calendar"), FEED_SCHEMAS["trade_calendar"])
+    latest_per_key(stream, ["exchange", "cal_date"], [F.col("_seq")]) \
+        .writeStream.outputMode("update").option("checkpointLocation", f"{ckpt}/calendar") \
+        .foreachBatch(TradingDayBatches(store)).trigger(availableNow=True).start() \
+        .awaitTermination()
+    return read_stored(store, "trading_days").select("exchange_id", "trade_date")
 
 
 def stream_index_weights_latest(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -598,7 +607,7 @@ def stream_daily_bars(spark: SparkSession, feed_dir: str) -> DataFrame:
     from .operators.incremental import load_windows
     from .schemas import FEED_SCHEMAS
     from .streaming.bars import start_daily_bars
-    from .streaming.latest import read_feed_stream, read_latest
+    from .streaming.latest import read_feed_stream
 
     feeds = feeds_of(spark, feed_dir)
     store, ckpt = _stream_store(spark, "stream_daily_bars")
@@ -606,14 +615,17 @@ def stream_daily_bars(spark: SparkSession, feed_dir: str) -> DataFrame:
     windows = broadcast_if_small(load_windows(known_stocks(feeds), None, "trade_date", RUN_DATE))
     streams = [read_feed_stream(spark, feeds.stream_path(n), FEED_SCHEMAS[n])
                for n in ("daily_prices", "daily_basics", "money_flow")]
-    q = start_daily_bars(*streams, windows, store, "daily_bars", f"{ckpt}/bars", available_now=True)
+    q = start_daily_bars(*streams, windows, store, "daily_bars_changes", f"{ckpt}/bars",
+                         available_now=True)
     q.awaitTermination()
-    return read_latest(store, "daily_bars", None, ["stock_id", "trade_date"]).select(*BAR_COLUMNS[1:])
+    keys = ["stock_id", "trade_date"]
+    loads.append_with_ids(store, "daily_bars", read_latest(store, "daily_bars_changes", None, keys))
+    return read_stored(store, "daily_bars").select(*BAR_COLUMNS[1:])
 
 
 def stream_forecasts(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Append forecasts as notices land: each micro-batch is one forecast load
-    over the notices of that batch, committed with its batch id."""
+    """Append forecasts as notices land: each micro-batch adds the announcements that
+    are not stored yet, in one commit with its batch id."""
     from .schemas import FEED_SCHEMAS
     from .streaming.latest import read_feed_stream
 
@@ -623,22 +635,45 @@ def stream_forecasts(spark: SparkSession, feed_dir: str) -> DataFrame:
     stream = read_feed_stream(spark, feeds.stream_path("forecast_notices"),
                               FEED_SCHEMAS["forecast_notices"])
     q = stream.writeStream.option("checkpointLocation", f"{ckpt}/forecasts") \
-        .foreachBatch(ForecastBatches(store, feeds, RUN_DATE)).trigger(availableNow=True).start()
+        .foreachBatch(ForecastBatches(store, RUN_DATE)).trigger(availableNow=True).start()
     q.awaitTermination()
     return read_stored(store, "forecasts")
 
 
 class ForecastBatches:
-    """``foreachBatch`` target: a forecast load per micro-batch, exactly once."""
+    """``foreachBatch`` target: adds the announcements of each micro-batch once."""
+
+    def __init__(self, store: TableStore, as_of: dt.date):
+        self.store, self.as_of = store, as_of
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        source = stream_batch(batch, batch_id)
+        if not is_stored(self.store, "forecasts", source):
+            loads.add_forecasts(self.store, batch, self.as_of, batch=source)
+
+
+class TradingDayBatches:
+    """``foreachBatch`` target: keeps the stored trading days in step with the latest
+    calendar rows. Open days are added once; a day later marked closed goes."""
 
-    def __init__(self, store: TableStore, feeds: Feeds, as_of: dt.date):
-        self.store, self.feeds, self.as_of = store, feeds, as_of
+    def __init__(self, store: TableStore):
+        self.store = store
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        last = self.store.last_batch("forecasts")
-        if last is not None and batch_id <= last:
+        source = stream_batch(batch, batch_id)
+        if is_stored(self.store, "trading_days", source):
             return
-        loads.run_load_forecasts(self.store, self.feeds, self.as_of, notices=batch, batch=batch_id)
+        keys = ["exchange_id", "trade_date"]
+        stored = read_stored(self.store, "trading_days")
+        changed = batch.select(F.col("exchange").alias("exchange_id"),
+                               parse_date("cal_date", "cal_date").alias("trade_date"),
+                               (F.col("is_open") == "1").alias("open")) \
+            .where(F.col("exchange_id").isin(*CALENDAR_EXCHANGES)).checkpoint()
+        closed = changed.where("open is null or not open").select(*keys)
+        added = changed.where("open").select(*keys).join(stored.select(*keys), keys, "left_anti")
+        added = assign_ids(added, max_id(stored))
+        kept = stored.join(closed, keys, "left_anti")
+        self.store.replace("trading_days", kept.unionByName(added.select(*kept.columns)), batch=source)
 
 
 # DuckDB statements of the streamed results, which equal the batch choices.

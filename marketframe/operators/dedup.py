@@ -12,18 +12,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _ROW = "__row"
+_FIXED_WIDTH = (T.NumericType, T.DateType, T.BooleanType)
 
 
 def keep_max_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` tuple.
 
     ``order`` is compared lexicographically, like a multi-column sort key.
-    NULL parts compare lowest, so callers spell out NULL handling.
+    NULL parts compare lowest, so callers spell out NULL handling. Rows that
+    tie on a single ``order`` column must be copies of each other.
     """
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
+    if len(order) == 1 and all(isinstance(df.schema[c].dataType, _FIXED_WIDTH) for c in payload):
+        # Values of fixed width are aggregated by hash; a struct would sort every row.
+        return df.groupBy(*keys).agg(*[F.max_by(c, order[0]).alias(c) for c in payload])
     ordering = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
     agg = df.groupBy(*keys).agg(F.max_by(F.struct(*payload), ordering).alias(_ROW))
     return agg.select(*keys, *[F.col(f"{_ROW}.{c}").alias(c) for c in payload])

@@ -110,7 +110,8 @@ def price_gaps(feeds) -> DataFrame:
     row, how many of them have a price row, and how many are missing.
 
     Open days in a range come from a running count of open days per exchange
-    over the (fixed-size) calendar, so no range join is needed.
+    over the (fixed-size) calendar, into which the first and last days are
+    merged. So no range join is needed, nor a calendar row for those days.
     """
     from pyspark.sql import Window
 
@@ -121,22 +122,24 @@ def price_gaps(feeds) -> DataFrame:
         .select(F.col("exchange").alias("exchange_id"),
                 parse_date("cal_date", "cal_date").alias("day"),
                 (F.col("is_open") == "1").alias("open"))
-    w = Window.partitionBy("exchange_id").orderBy("day") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = cal.select("exchange_id", "day", "open",
-                     F.sum(F.col("open").cast("long")).over(w).alias("opened"))
     prices = feeds.prices().select("ts_code", parse_date("trade_date", "trade_date").alias("day")) \
         .withColumn("stock_id", to_stock_id("ts_code")) \
         .join(stocks, "stock_id")
     span = prices.groupBy("ts_code", "exchange_id").agg(
         F.min("day").alias("first_date"), F.max("day").alias("last_date"))
-    first = cum.select("exchange_id", F.col("day").alias("first_date"),
-                       F.col("opened").alias("o1"), F.col("open").alias("open1"))
-    last = cum.select("exchange_id", F.col("day").alias("last_date"), F.col("opened").alias("o2"))
-    ranged = span.join(first, ["exchange_id", "first_date"], "left") \
-        .join(last, ["exchange_id", "last_date"], "left") \
-        .select("ts_code", "first_date", "last_date",
-                (F.col("o2") - F.col("o1") + F.col("open1").cast("long")).alias("open_days"))
+    # At one day, a first day counts before the calendar's row and a last day after it.
+    ends = span.select("exchange_id", "ts_code", F.explode(F.array(
+        F.struct(F.col("first_date").alias("day"), F.lit(0).alias("place")),
+        F.struct(F.col("last_date").alias("day"), F.lit(2).alias("place")))).alias("end")) \
+        .select("exchange_id", "ts_code", "end.*", F.lit(0).alias("opens"))
+    merged = ends.unionByName(cal.select(
+        "exchange_id", F.lit(None).cast("string").alias("ts_code"), "day", F.lit(1).alias("place"),
+        F.coalesce(F.col("open").cast("int"), F.lit(0)).alias("opens")))
+    w = Window.partitionBy("exchange_id").orderBy("day", "place") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opened = merged.withColumn("opened", F.sum("opens").over(w)).where("ts_code is not null") \
+        .groupBy("ts_code").agg((F.max("opened") - F.min("opened")).cast("long").alias("open_days"))
+    ranged = span.join(opened, "ts_code").select("ts_code", "first_date", "last_date", "open_days")
     traded = prices.select("ts_code", "exchange_id", "day").distinct() \
         .join(cal.where("open").select("exchange_id", "day"), ["exchange_id", "day"]) \
         .groupBy("ts_code").agg(F.count(F.lit(1)).alias("traded_days"))

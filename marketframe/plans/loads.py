@@ -141,7 +141,9 @@ def run_load_exchanges(store: TableStore) -> None:
 # ------------------------------------------------------------------ trading days
 def counted_calendar(calendar: DataFrame) -> DataFrame:
     """One row per (exchange, cal_date): the latest delivery."""
-    return keep_latest_seq(calendar.select("exchange", "cal_date", "is_open", "_seq"),
+    # Parsed before any choice of rows, so that an invalid day fails even if it is closed.
+    day = parse_date("cal_date", "cal_date").alias("trade_date")
+    return keep_latest_seq(calendar.select("exchange", "cal_date", "is_open", "_seq", day),
                            ["exchange", "cal_date"])
 
 
@@ -149,8 +151,7 @@ def open_days(calendar: DataFrame) -> DataFrame:
     """Open days of SSE and SZSE: exchange_id, trade_date (parsed)."""
     c = counted_calendar(calendar)
     return c.where(F.col("exchange").isin(*CALENDAR_EXCHANGES) & (F.col("is_open") == "1")) \
-        .select(F.col("exchange").alias("exchange_id"),
-                parse_date("cal_date", "cal_date").alias("trade_date"))
+        .select(F.col("exchange").alias("exchange_id"), "trade_date")
 
 
 def build_trading_days(calendar: DataFrame, stored: DataFrame) -> DataFrame:
@@ -167,15 +168,16 @@ def run_load_trading_days(store: TableStore, feeds) -> None:
 def build_stocks(listings: DataFrame) -> DataFrame:
     """One row per listed code, the highest-priority status winning, then the
     latest delivery. Names are kept exactly as delivered."""
-    rows = listings.where(F.col("list_status").isin(*LISTING_STATUSES))
+    # Parsed before the choice, so that an invalid date fails even on a superseded row.
+    rows = listings.where(F.col("list_status").isin(*LISTING_STATUSES)) \
+        .withColumn("listed_on", parse_date("list_date", "list_date")) \
+        .withColumn("delisted_on", parse_date("delist_date", "delist_date"))
     prio = F.when(F.col("list_status") == "D", 2).when(F.col("list_status") == "P", 1).otherwise(0)
     best = keep_by_priority(rows, ["ts_code"], prio)
     return best.select(
         to_stock_id("ts_code").alias("stock_id"),
         F.col("exchange").alias("exchange_id"),
-        "symbol", "name",
-        parse_date("list_date", "list_date").alias("listed_on"),
-        parse_date("delist_date", "delist_date").alias("delisted_on"),
+        "symbol", "name", "listed_on", "delisted_on",
     )
 
 
@@ -312,7 +314,7 @@ def scale_bar_columns(j: DataFrame, measures=ALL_BAR_MEASURES) -> DataFrame:
 
 def bars_from_feeds(feeds, stocks: DataFrame, stored_bars: DataFrame | None,
                     as_of: dt.date, measures=ALL_BAR_MEASURES) -> DataFrame:
-    windows = load_windows(stocks, stored_bars, "trade_date", as_of)
+    windows, _ = _stage_windows(load_windows(stocks, stored_bars, "trade_date", as_of))
     return build_daily_bars(feeds.prices(), feeds.basics(), feeds.money_flow(), windows, measures)
 
 
@@ -331,8 +333,11 @@ def _from_earliest_window(feeds, lo: dt.date | None, names, date_col: str):
     The per-stock windows are join conditions, which prune no files; this one
     literal bound reaches the Parquet scan, so a daily run over date-organised
     feeds reads recent row groups instead of the whole history. ``yyyyMMdd``
-    text sorts like the dates it spells.
+    text sorts like the dates it spells. Other text may sort below the bound, so
+    the date column is first checked alone: an invalid date fails the run.
     """
+    for name in names:
+        feeds.read(name).agg(F.max(parse_date(date_col, date_col))).collect()
     if lo is None:
         return feeds
     bound = lo.strftime("%Y%m%d")
@@ -461,35 +466,57 @@ def kept_forecast_notices(notices: DataFrame, windows: DataFrame) -> DataFrame:
 
 def build_forecasts(notices: DataFrame, windows: DataFrame) -> DataFrame:
     """Forecast rows to append: the kept notices with period, subject and content."""
-    best = kept_forecast_notices(notices, windows)
+    return _forecast_rows(kept_forecast_notices(notices, windows))
+
+
+def _forecast_rows(notices: DataFrame, *more: str) -> DataFrame:
     end = parse_date("end_date", "end_date")
-    return best.select(
+    return notices.select(
         "stock_id", F.year(end).alias("year"), report_period(end).alias("period"),
         F.lit(0).alias("seq"), F.col("ann").alias("published_on"),
         forecast_subject("type", "p_change_min", "p_change_max").alias("subject"),
-        F.col("change_reason").alias("content"),
+        F.col("change_reason").alias("content"), *more,
     )
 
 
 
 
-def run_load_forecasts(store: TableStore, feeds, as_of: dt.date,
-                       notices: DataFrame | None = None, batch: int | None = None) -> None:
+def run_load_forecasts(store: TableStore, feeds, as_of: dt.date) -> None:
     stored = read_stored(store, "forecasts")
     stocks = read_stored(store, "stocks")
     windows, lo = _stage_windows(load_windows(stocks, stored, "published_on", as_of))
-    if notices is None:
-        notices = _from_earliest_window(feeds, lo, ("forecast_notices",), "ann_date").forecasts()
-    append_with_ids(store, "forecasts", build_forecasts(notices, windows), batch=batch)
+    notices = _from_earliest_window(feeds, lo, ("forecast_notices",), "ann_date").forecasts()
+    append_with_ids(store, "forecasts", build_forecasts(notices, windows))
+
+
+def add_forecasts(store: TableStore, notices: DataFrame, as_of: dt.date,
+                  batch: tuple[str, int] | None = None) -> None:
+    """Append each announcement not stored yet, whatever day it carries.
+
+    Unlike the daily load there is no date cursor and no choice among the notices
+    of a period, so the result does not depend on how or in which order they land.
+    """
+    stored = read_stored(store, "forecasts")
+    windows, _ = _stage_windows(
+        load_windows(read_stored(store, "stocks"), None, "published_on", as_of))
+    f = _with_stock_id(notices).where(F.col("ann_date").isNotNull())
+    f = f.withColumn("ann", parse_date("ann_date", "ann_date"))
+    rows = _forecast_rows(filter_load_window(f, windows, F.col("ann")), "_seq")
+    keys = ["stock_id", "year", "period", "published_on"]
+    first = keep_max_by(rows, keys, [-F.col("_seq")]).drop("_seq")
+    keyed = stored.select(*[F.col(k).alias(f"stored_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"stored_{k}")) for k in keys]
+    append_with_ids(store, "forecasts", first.join(keyed, same, "left_anti"), batch=batch)
 
 
 # --------------------------------------------------------------------- valuation
-def run_valuation_snapshot(store: TableStore) -> None:
-    """Write the eight valuation columns onto every stored stock."""
+def run_valuation_snapshot(store: TableStore, bars: DataFrame | None = None) -> None:
+    """Write the eight valuation columns onto every stored stock, from the stored
+    bars or those given."""
     from .valuation import valuation_snapshot
 
     stocks = read_stored(store, "stocks")
-    bars = read_stored(store, "daily_bars")
+    bars = read_stored(store, "daily_bars") if bars is None else bars
     values = valuation_snapshot(bars.select("stock_id", "trade_date", *MULTIPLES), stocks)
     updated = update_columns(stocks, values, ["stock_id"], list(VALUATION_COLUMNS))
     store.replace("stocks", _conform(updated, "stocks"))

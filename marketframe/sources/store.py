@@ -7,8 +7,10 @@ file. Appends add a segment; replaces and upserts name one new segment. A job
 that stops before its commit leaves the table as it was, so cursors never move
 past rows that were not written, and a restart repeats the whole write.
 
-Commit files are created through Hadoop's FileSystem API with overwrite off, so
-the folder may live on HDFS, an object store or a shared POSIX mount.
+A commit file is written under a temporary name and then renamed without
+overwriting, so it is complete from the moment it exists, and of two writers of
+one version only the first succeeds. Both steps go through Hadoop's file API, so
+the folder may live on HDFS or a shared POSIX mount.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import types as T
 _COMMITS = "_commits"
 _END = "#end"
 _META = "meta."
+_BATCH = "batch."
 
 
 class TableStore:
@@ -33,6 +36,8 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsc.hadoopConfiguration()
         self._fs = self._Path(self.root).getFileSystem(self._conf)
+        self._files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            self._fs.getUri(), self._conf)
 
     # ------------------------------------------------------------------ reading
     def _commit_dir(self, table: str):
@@ -54,10 +59,15 @@ class TableStore:
             stream.close()
 
     def _latest_commit(self, table: str) -> tuple[int, dict]:
-        """(version, commit) of the newest complete commit; (0, empty) if none."""
+        """(version, commit) of the newest complete commit; (0, empty) if none.
+
+        ``next`` is the version that a further commit takes. It lies above every
+        file in the folder, a damaged one included.
+        """
         cdir = self._commit_dir(table)
+        empty = {"segments": [], "batches": {}, "meta": {}, "next": 1}
         if not self._fs.exists(cdir):
-            return 0, {"segments": [], "batch": None, "meta": {}}
+            return 0, empty
         versions = sorted(
             (int(st.getPath().getName()) for st in self._fs.listStatus(cdir)
              if st.getPath().getName().isdigit()),
@@ -67,19 +77,21 @@ class TableStore:
             text = self._read_text(self._Path(f"{cdir.toString()}/{v:010d}"))
             lines = text.split("\n")
             if lines and lines[-1] == _END:
-                batch = None
+                batches = {}
                 segments = []
                 meta = {}
                 for ln in lines[:-1]:
-                    if ln.startswith("batch="):
-                        batch = int(ln[len("batch="):])
+                    if ln.startswith(_BATCH):
+                        stream, _, number = ln[len(_BATCH):].rpartition("=")
+                        batches[stream] = int(number)
                     elif ln.startswith(_META):
                         k, _, val = ln[len(_META):].partition("=")
                         meta[k] = val
                     elif ln:
                         segments.append(ln)
-                return v, {"segments": segments, "batch": batch, "meta": meta}
-        return 0, {"segments": [], "batch": None, "meta": {}}
+                return v, {"segments": segments, "batches": batches, "meta": meta,
+                           "next": versions[0] + 1}
+        return 0, empty | {"next": max([0, *versions]) + 1}
 
     def version(self, table: str) -> int:
         """Number of the newest complete commit (0 for a table never written)."""
@@ -96,9 +108,9 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self._latest_commit(table)[0] > 0
 
-    def last_batch(self, table: str) -> int | None:
-        """Streaming batch id recorded by the newest commit, if any."""
-        return self._latest_commit(table)[1]["batch"]
+    def last_batch(self, table: str, stream: str) -> int | None:
+        """The last batch of a stream that the table holds, if any."""
+        return self._latest_commit(table)[1]["batches"].get(stream)
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The committed rows of ``table``. A table never written reads as an
@@ -119,50 +131,57 @@ class TableStore:
         writer.parquet(f"{self.root}/{table}/{name}")
         return name
 
-    def _commit(self, table: str, version: int, segments: list[str], batch: int | None,
-                meta: dict | None = None):
+    def _commit(self, table: str, version: int, segments: list[str],
+                batches: dict[str, int], meta: dict | None = None):
         cdir = self._commit_dir(table)
         self._fs.mkdirs(cdir)
         path = self._Path(f"{cdir.toString()}/{version:010d}")
-        # Creating with overwrite off fails if another writer took this version.
-        out = self._fs.create(path, False)
+        draft = self._Path(f"{cdir.toString()}/_draft-{uuid.uuid4().hex}")
+        out = self._fs.create(draft, False)
         try:
             body = "".join(f"{s}\n" for s in segments)
-            if batch is not None:
-                body += f"batch={batch}\n"
+            body += "".join(f"{_BATCH}{k}={v}\n" for k, v in batches.items())
             body += "".join(f"{_META}{k}={v}\n" for k, v in (meta or {}).items())
             body += _END
             out.write(bytearray(body.encode("utf-8")))
         finally:
             out.close()
+        # Renaming without overwriting fails if another writer took this version.
+        kind = self.spark._jvm.java.lang.Class.forName("org.apache.hadoop.fs.Options$Rename")
+        options = self.spark._jvm.java.lang.reflect.Array.newInstance(kind, 1)
+        options[0] = kind.getEnumConstants()[0]  # NONE
+        self._files.rename(draft, path, options)
 
     def _segment(self, table: str, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{table}/{name}")
 
-    def append(self, table: str, df: DataFrame, batch: int | None = None,
+    def append(self, table: str, df: DataFrame, batch: tuple[str, int] | None = None,
                meta=None) -> str:
         """Add ``df``'s rows to ``table`` in one commit.
 
         ``meta`` is a dict, or a function from (the written segment, the
-        previous commit's facts) to a dict, recorded with the commit. Returns
-        the new segment's name.
+        previous commit's facts) to a dict, recorded with the commit. ``batch``
+        names the stream and its batch that the rows come from. Returns the new
+        segment's name.
         """
-        version, commit = self._latest_commit(table)
+        _, commit = self._latest_commit(table)
         seg = self._write_segment(table, df)
         facts = meta(self._segment(table, seg), commit["meta"]) if callable(meta) else meta
-        self._commit(table, version + 1, commit["segments"] + [seg], batch, facts)
+        self._commit(table, commit["next"], commit["segments"] + [seg],
+                     commit["batches"] | dict([batch] if batch else []), facts)
         return seg
 
-    def replace(self, table: str, df: DataFrame, batch: int | None = None,
+    def replace(self, table: str, df: DataFrame, batch: tuple[str, int] | None = None,
                 partition_by=None, meta=None) -> str:
         """Make ``df`` the whole content of ``table`` in one commit.
 
         ``df`` may read the current content of the same table: it is written to
-        a new segment before the commit switches over. ``meta`` is as in
-        ``append``. Returns the new segment's name.
+        a new segment before the commit switches over. ``batch`` and ``meta`` are
+        as in ``append``. Returns the new segment's name.
         """
-        version, commit = self._latest_commit(table)
+        _, commit = self._latest_commit(table)
         seg = self._write_segment(table, df, partition_by)
         facts = meta(self._segment(table, seg), commit["meta"]) if callable(meta) else meta
-        self._commit(table, version + 1, [seg], batch, facts)
+        self._commit(table, commit["next"], [seg],
+                     commit["batches"] | dict([batch] if batch else []), facts)
         return seg

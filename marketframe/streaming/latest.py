@@ -5,12 +5,13 @@ Design: a streaming aggregation ``groupBy(key).agg(max_by(row, order))`` keeps
 the current version of every key in Spark's checkpointed state store, so the
 result does not depend on how arrivals are cut into micro-batches. In update
 mode each micro-batch emits only the keys it changed, and ``foreachBatch``
-appends them, tagged with the batch id, to a change log in the table store
-(one atomic commit per batch). A batch id the log already holds is skipped,
-so a restart that replays a batch writes nothing twice. Readers take the
-newest logged version of each key (``read_latest``): appends stay cheap per
-batch however large the table grows, and ``compact`` rewrites the log to one
-row per key when wanted.
+appends them, tagged with the commit's version, to a change log in the table
+store (one atomic commit per batch). A batch that the log already holds from the
+same stream is skipped, so a restart that replays a batch writes nothing twice,
+while a stream started anew, with its own batch numbers, loses nothing. Readers
+take the newest logged version of each key (``read_latest``): appends stay cheap
+per batch however large the table grows. ``compact`` rewrites the log to one row
+per key, and ``publish`` writes those rows as a table of their own.
 """
 
 from __future__ import annotations
@@ -27,6 +28,17 @@ from ..sources.store import TableStore
 BATCH = "_batch"
 
 
+def stream_batch(batch: DataFrame, batch_id: int) -> tuple[str, int]:
+    """The stream and number of a micro-batch; a stream keeps its id with its checkpoint."""
+    context = batch.sparkSession.sparkContext
+    return context.getLocalProperty("sql.streaming.queryId") or "", batch_id
+
+
+def is_stored(store: TableStore, table: str, batch: tuple[str, int]) -> bool:
+    last = store.last_batch(table, batch[0])
+    return last is not None and batch[1] <= last
+
+
 def read_feed_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
                      ) -> DataFrame:
     """A landed feed as a stream. ``path`` may be a folder or a glob; files are
@@ -53,11 +65,12 @@ def log_batches(store: TableStore, table: str,
     ``compact_every``, every that many batches the log is rewritten to one row
     per key, so reads stay proportional to the table, not to its history."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        last = store.last_batch(table)
-        if last is not None and batch_id <= last:
+        source = stream_batch(batch, batch_id)
+        if is_stored(store, table, source):
             return
         rows = transform(batch) if transform else batch
-        store.append(table, rows.withColumn(BATCH, F.lit(batch_id).cast("long")), batch=batch_id)
+        version = F.lit(store.version(table) + 1).cast("long")
+        store.append(table, rows.withColumn(BATCH, version), batch=source)
         if keys and compact_every and (batch_id + 1) % compact_every == 0:
             compact(store, table, None, keys)
     return write
@@ -96,10 +109,14 @@ def read_latest(store: TableStore, table: str, schema, keys: Sequence[str]) -> D
 
 
 def compact(store: TableStore, table: str, schema, keys: Sequence[str]) -> None:
-    """Rewrite a change log as one row per key, keeping the last batch id."""
-    log = store.read(table, schema)
-    last = store.last_batch(table)
-    store.replace(table, keep_max_by(log, keys, [F.col(BATCH)]), batch=last)
+    """Rewrite a change log as one row per key."""
+    store.replace(table, keep_max_by(store.read(table, schema), keys, [F.col(BATCH)]))
+
+
+def publish(store: TableStore, log: str, table: str, keys: Sequence[str]) -> DataFrame:
+    """Write the newest version of each key in ``log`` as the whole of ``table``."""
+    store.replace(table, read_latest(store, log, None, keys))
+    return store.read(table)
 
 
 def upsert_batches(store: TableStore, table: str, keys: Sequence[str],
@@ -115,9 +132,9 @@ def upsert_batches(store: TableStore, table: str, keys: Sequence[str],
     from ..operators.tables import upsert_by_key
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        last = store.last_batch(table)
-        if last is not None and batch_id <= last:
+        source = stream_batch(batch, batch_id)
+        if is_stored(store, table, source):
             return
         current = store.read(table, target_schema)
-        store.replace(table, upsert_by_key(current, transform(batch), list(keys)), batch=batch_id)
+        store.replace(table, upsert_by_key(current, transform(batch), list(keys)), batch=source)
     return write

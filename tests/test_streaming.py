@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marketframe.jobs import ForecastBatches, TradingDayBatches
 from marketframe.operators.incremental import load_windows
 from marketframe.plans import loads
 from marketframe.schemas import FEED_SCHEMAS
@@ -12,11 +13,18 @@ from marketframe.session import new_run_folder
 from marketframe.sources.feeds import Feeds
 from marketframe.sources.store import TableStore
 from marketframe.streaming.bars import start_daily_bars
-from marketframe.streaming.latest import read_feed_stream, read_latest, start_latest
+from marketframe.streaming.latest import (
+    latest_per_key, publish, read_feed_stream, read_latest, start_latest,
+)
 
 FEEDS = ("daily_prices", "daily_basics", "money_flow")
 
 
+def _batches(store, table):
+    """Last batch of each stream that wrote to a table."""
+    return list(store._latest_commit(table)[1]["batches"].values())
+
+
 def _land_in_parts(spark, src_dir, folder, name, parts):
     """Land a feed as ``parts`` files cut by _seq, oldest first."""
     df = spark.read.schema(FEED_SCHEMAS[name]).parquet(f"{src_dir}/{name}.parquet")
@@ -44,7 +52,7 @@ def test_streamed_latest_rows_equal_batch_choice(spark, small_dir):
         .select("ts_code", "trade_date", "_seq")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert store.last_batch("log") == 3
+    assert _batches(store, "log") == [3]
 
 
 def test_streamed_bars_equal_batch_bars(spark, small_dir):
@@ -84,7 +92,7 @@ def test_restart_picks_up_later_files_without_repeats(spark, small_dir):
     want = loads.keep_latest_seq(Feeds(spark, small_dir).prices(), keys) \
         .select("ts_code", "trade_date", "_seq")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert store.last_batch("log") == 3
+    assert _batches(store, "log") == [3]
 
 
 def test_listing_stream_keeps_delisting_across_batches(spark):
@@ -111,4 +119,68 @@ def test_listing_stream_keeps_delisting_across_batches(spark):
         .trigger(availableNow=True).start().awaitTermination()
     got = {r.stock_id: r.delisted_on for r in store.read("stocks", STORED_SCHEMAS["stocks"]).collect()}
     assert got == {"600001-SH": dt.date(2021, 1, 5), "600002-SH": None}
-    assert store.last_batch("stocks") == 1
+    assert _batches(store, "stocks") == [1]
+
+
+def test_a_new_checkpoint_loses_nothing(spark):
+    """Made-up prices: a second stream, started anew, brings a revision and a new day."""
+    from helpers import price
+
+    root = new_run_folder(spark, "stream-anew")
+    store, keys = TableStore(spark, f"{root}/store"), ["ts_code", "trade_date"]
+    landed = [[price("600001.SH", "20200102", 1), price("600001.SH", "20200103", 2)],
+              [price("600001.SH", "20200103", 3, close=12.0), price("600001.SH", "20200106", 4)]]
+    for i, rows in enumerate(landed):
+        for row in rows:
+            spark.createDataFrame([row], FEED_SCHEMAS["daily_prices"]).coalesce(1).write.mode("append") \
+                .parquet(f"{root}/landed{i}")
+        s = read_feed_stream(spark, f"{root}/landed{i}", FEED_SCHEMAS["daily_prices"], 1)
+        start_latest(s, keys, [F.col("_seq")], store, "log", f"{root}/ckpt{i}",
+                     available_now=True).awaitTermination()
+    got = {(r.trade_date, r.close) for r in publish(store, "log", "latest", keys).collect()}
+    assert got == {("20200102", 10.0), ("20200103", 12.0), ("20200106", 10.0)}
+    assert "_batch" not in store.read("latest").columns
+
+
+def _stream(spark, root, name, batches, target):
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, FEED_SCHEMAS[name]).coalesce(1).write.parquet(f"{root}/{name}/part={i}")
+        s = read_feed_stream(spark, f"{root}/{name}/*", FEED_SCHEMAS[name], 1)
+        if name == "trade_calendar":
+            s = latest_per_key(s, ["exchange", "cal_date"], [F.col("_seq")])
+            writer = s.writeStream.outputMode("update")
+        else:
+            writer = s.writeStream
+        writer.option("checkpointLocation", f"{root}/ckpt").foreachBatch(target) \
+            .trigger(availableNow=True).start().awaitTermination()
+
+
+def test_notices_may_land_in_any_order(spark):
+    """Made-up notices: the rows do not depend on how they are cut into batches."""
+    from helpers import land, listing
+
+    first = ("600001.SH", "20200110", "20191231", "预增", 10.0, 20.0, "a", 1)
+    second = ("600001.SH", "20200410", "20200331", "预增", 30.0, 40.0, "b", 2)
+    results = []
+    for batches in ([[first, second]], [[second], [first]], [[first], [second], [first]]):
+        root = new_run_folder(spark, "stream-notices")
+        feeds = land(spark, f"{root}/feeds", {"listings": [listing("600001.SH", "L", 1, "20190102")]})
+        store = TableStore(spark, f"{root}/store")
+        loads.run_load_stocks(store, feeds)
+        _stream(spark, root, "forecast_notices", batches, ForecastBatches(store, dt.date(2025, 12, 31)))
+        rows = loads.read_stored(store, "forecasts").drop("id").collect()
+        results.append(sorted(map(str, rows)))
+    assert len(results[0]) == 2 and results[0] == results[1] == results[2]
+
+
+def test_calendar_stream_keeps_the_stored_days(spark):
+    """Made-up calendar: a late day is added, a day later marked closed goes."""
+    root = new_run_folder(spark, "stream-calendar")
+    store = TableStore(spark, f"{root}/store")
+    batches = [[("SSE", "20200103", "1", None, 1), ("SSE", "20200106", "1", None, 2)],
+               [("SSE", "20200102", "1", None, 3), ("SSE", "20200106", "0", None, 4),
+                ("OTHER", "20200102", "1", None, 5)]]
+    _stream(spark, root, "trade_calendar", batches, TradingDayBatches(store))
+    rows = loads.read_stored(store, "trading_days").collect()
+    assert sorted(str(r.trade_date) for r in rows) == ["2020-01-02", "2020-01-03"]
+    assert len({r.id for r in rows}) == 2 and {r.exchange_id for r in rows} == {"SSE"}
