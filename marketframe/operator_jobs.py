@@ -132,11 +132,13 @@ def append_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def upsert_by_key(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Stocks upserted onto a table holding valuation columns: incoming
-    values replace stored ones, the valuation columns survive."""
+    """Stocks upserted onto a table holding those of SSE with valuation columns:
+    incoming values replace stored ones, the valuation columns survive, and the
+    stocks of SZSE are inserted."""
     feeds = _feeds(spark, feed_dir)
     incoming = jobs.known_stocks(feeds)
-    stored = incoming.select("stock_id", F.lit("OLD").alias("name"), F.lit(1.5).alias("pb_rate"))
+    stored = incoming.where("exchange_id = 'SSE'").select(
+        "stock_id", F.lit("OLD").alias("name"), F.lit(1.5).alias("pb_rate"))
     return tables.upsert_by_key(stored, incoming, ["stock_id"])
 
 

@@ -62,3 +62,12 @@ def test_operator_job_plan_shape(spark, small_dir, name, fn):
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
                 "ArrowEvalPython", "FlatMapGroupsInPandas"):
         assert bad not in plan, (name, bad)
+
+
+def test_numeric_feeds_are_deduplicated_by_hash(spark, small_dir):
+    from marketframe.operators.dedup import keep_latest_seq
+    from marketframe.sources.feeds import Feeds
+
+    prices = Feeds(spark, small_dir).prices()
+    plan = keep_latest_seq(prices, ["ts_code", "trade_date"])._jdf.queryExecution().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

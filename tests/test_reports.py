@@ -70,3 +70,24 @@ def test_audit_reports_each_rule(spark):
     got = sorted(tuple(r) for r in out.collect())
     assert got == [("stocks", "key", "stock_id", "600001-SH"), ("stocks", "length", "name", "600001-SH"),
                    ("stocks", "parent", "exchange_id", "XXX")]
+
+
+def test_price_gaps_without_calendar_rows(spark):
+    """Made-up feeds: the first and the last price day are missing from the calendar."""
+    from helpers import land, listing, new_folder, price
+
+    from marketframe.plans.feed_reports import price_gaps
+
+    days = ["20200102", "20200103", "20200106", "20200107"]
+    for priced, expected in (
+        (["20200101", "20200103", "20200107"], (4, 2, 2)),
+        (["20200102", "20200109"], (4, 1, 3)),
+        (["20200103"], (1, 1, 0)),
+    ):
+        feeds = land(spark, new_folder(), {
+            "listings": [listing("600001.SH", "L", 1)],
+            "trade_calendar": [("SSE", day, "1", None, i) for i, day in enumerate(days)],
+            "daily_prices": [price("600001.SH", day, i) for i, day in enumerate(priced)],
+        })
+        row = price_gaps(feeds).first()
+        assert (row.open_days, row.traded_days, row.missing_days) == expected
