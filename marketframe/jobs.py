@@ -389,6 +389,14 @@ def monthly_valuation_snapshots(spark: SparkSession, feed_dir: str) -> DataFrame
                              _month_ends(feeds, "2017-01", "2025-12"))
 
 
+def valuation_backtest(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Next-month growth of stocks grouped from cheap to dear against their own history."""
+    from .plans.backtests import valuation_backtest as backtest
+    feeds = feeds_of(spark, feed_dir)
+    return backtest(daily_bars(feeds, measures=(*MULTIPLES, "close", "adj_factor")),
+                    _month_ends(feeds, "2017-01", "2025-12"))
+
+
 # --------------------------------------------------------- financial jobs
 def _financials(feeds: Feeds) -> DataFrame:
     """The financials a load from an empty store writes, checkpointed once so
@@ -430,7 +438,32 @@ def pending_preliminary_reports(spark: SparkSession, feed_dir: str) -> DataFrame
     return loads.pending_preliminary(feeds.express(), stocks, actuals)
 
 
+def point_in_time_financials(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every daily bar with the latest results announced by that day."""
+    from .plans.backtests import point_in_time_financials as known
+    feeds = feeds_of(spark, feed_dir)
+    return known(daily_bars(feeds, measures=("close",)), feeds.balance_sheets(), feeds.income(),
+                 feeds.cash_flows(), feeds.express())
+
+
+def forecast_price_reaction(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Price moves on and after the announcement of each kept earnings forecast."""
+    from .operators.incremental import load_windows
+    from .plans.backtests import forecast_price_reaction as reaction
+    feeds = feeds_of(spark, feed_dir)
+    windows = load_windows(known_stocks(feeds), None, "published_on", RUN_DATE)
+    return reaction(loads.kept_forecast_notices(feeds.forecasts(), windows),
+                    daily_bars(feeds, measures=("close", "adj_factor")))
+
+
 # ------------------------------------------------------------- index jobs
+def index_performance(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Daily course of each index, rebuilt from its members' adjusted prices."""
+    from .plans.backtests import index_performance as performance
+    feeds = feeds_of(spark, feed_dir)
+    return performance(feeds.index_weights(), daily_bars(feeds, measures=("close", "adj_factor")))
+
+
 def index_membership_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Write the weight history partitioned by date and read it back."""
     from .plans.index_reports import membership_history, write_membership_history

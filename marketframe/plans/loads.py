@@ -700,24 +700,27 @@ def _fixed4_sql(c: str) -> str:
             f"ELSE printf('%.4f', {c}) END)")
 
 
-FORECASTS_SQL = f"""
+KEPT_NOTICES_SQL = f"""
 WITH s AS ({STOCKS_SQL}),
 w AS (SELECT stock_id, listed_on AS from_date,
              coalesce(delisted_on - INTERVAL 1 DAY, DATE '2025-12-31')::DATE AS to_date
       FROM s WHERE listed_on IS NOT NULL),
 f AS (SELECT n.*, replace(n.ts_code, '.', '-') AS stock_id, strptime(n.ann_date, '%Y%m%d')::DATE AS ann
       FROM forecast_notices n WHERE n.ann_date IS NOT NULL),
-k AS (SELECT f.* FROM f JOIN w ON w.stock_id = f.stock_id AND f.ann BETWEEN w.from_date AND w.to_date),
-b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY stock_id, end_date
-                                                  ORDER BY ann DESC, _seq DESC) AS rn FROM k)
-      WHERE rn = 1)
+k AS (SELECT f.* FROM f JOIN w ON w.stock_id = f.stock_id AND f.ann BETWEEN w.from_date AND w.to_date)
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY stock_id, end_date
+                                            ORDER BY ann DESC, _seq DESC) AS rn FROM k)
+WHERE rn = 1
+"""
+
+FORECASTS_SQL = f"""
 SELECT stock_id, year(strptime(end_date, '%Y%m%d')) AS year,
        CAST(floor(month(strptime(end_date, '%Y%m%d')) / 4) + 1 AS INTEGER) AS period,
        0 AS seq, ann AS published_on,
        coalesce(type, 'None') || ' (' || {_fixed4_sql('p_change_min')} || '% - '
          || {_fixed4_sql('p_change_max')} || '%)' AS subject,
        change_reason AS content
-FROM b
+FROM ({KEPT_NOTICES_SQL})
 """
 
 PENDING_PRELIMINARY_SQL = _FINANCIAL_CTES + """
