@@ -20,12 +20,18 @@ def to_feed_code(stock_id: Column | str) -> Column:
     return F.translate(_c(stock_id), "-", ".")
 
 
+def date_or_null(text: Column | str) -> Column:
+    """Parse ``yyyyMMdd`` text; NULL where it is not eight digits naming a real day."""
+    c = _c(text)
+    return F.when(c.rlike(r"\A[0-9]{8}\z"), F.try_to_date(c, DATE_TEXT))
+
+
 def parse_date(text: Column | str, what: str = "date") -> Column:
     """Parse ``yyyyMMdd`` text; NULL stays NULL and anything else that is not a
     valid calendar day fails the query."""
     c = _c(text)
-    parsed = F.try_to_date(c, DATE_TEXT)
-    bad = c.isNotNull() & (parsed.isNull() | ~c.rlike("^[0-9]{8}$"))
+    parsed = date_or_null(c)
+    bad = c.isNotNull() & parsed.isNull()
     return F.when(bad, F.raise_error(F.concat(F.lit(f"invalid {what} (yyyyMMdd): "), c))) \
         .otherwise(parsed)
 

@@ -298,6 +298,16 @@ def rows_after_delisting(spark: SparkSession, feed_dir: str) -> DataFrame:
     return feed_reports.rows_after_delisting(feeds_of(spark, feed_dir))
 
 
+def reconcile_daily_feeds(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """What became of every row of the daily feeds; rows with a bad date are set aside in a
+    stored table."""
+    from .plans import reconcile
+    feeds = feeds_of(spark, feed_dir)
+    store = new_store(spark, "reconcile_daily_feeds")
+    store.replace(reconcile.QUARANTINE, reconcile.bad_date_rows(feeds))
+    return reconcile.feed_row_fates(feeds, known_stocks(feeds), RUN_DATE)
+
+
 # ------------------------------------------------------------- bar reports
 def _bars(spark: SparkSession, feed_dir: str, *measures: str) -> DataFrame:
     return daily_bars(feeds_of(spark, feed_dir), measures=measures or None)
