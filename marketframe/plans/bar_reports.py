@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.incremental import load_windows
-from ..operators.tables import broadcast_if_small
 from . import loads
 
 
@@ -42,12 +41,9 @@ FROM (SELECT stock_id, trade_date, close * adj_factor AS adj,
 def adjusted_prices(bars: DataFrame) -> DataFrame:
     """Backward (hfq) and forward (qfq) adjusted closes; qfq divides by the
     factor of the stock's latest bar with a factor."""
-    last = bars.groupBy("stock_id").agg(
-        F.max_by("adj_factor", F.when(F.col("adj_factor").isNotNull(), F.col("trade_date")))
-        .alias("f_last"))
-    # One row per stock: broadcast it (checked) so the bars are not shuffled by stock.
-    j = bars.select("stock_id", "trade_date", "close", "adj_factor") \
-        .join(broadcast_if_small(last), "stock_id", "left")
+    dated = F.when(F.col("adj_factor").isNotNull(), F.col("trade_date"))
+    last = F.max_by("adj_factor", dated).over(Window.partitionBy("stock_id"))
+    j = bars.select("stock_id", "trade_date", "close", "adj_factor", last.alias("f_last"))
     hfq = F.col("close") * F.col("adj_factor")
     return j.select("stock_id", "trade_date", "close", "adj_factor", hfq.alias("hfq_close"),
                     F.try_divide(hfq, F.col("f_last")).alias("qfq_close"))

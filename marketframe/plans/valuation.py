@@ -114,10 +114,10 @@ def valuation_snapshot_approx(history: DataFrame, stocks: DataFrame,
     (rank error at most 1/``accuracy`` of the values); the second counts the
     days below the latest value, joining the history to the first result
     broadcast (one row per stock, checked), so the history is never shuffled
-    by stock. The rank is exact.
+    by stock. The history is written once, for both to read. The rank is exact.
     """
     skip = set(skip_nulls)
-    h = history.select("stock_id", "trade_date", *MULTIPLES)
+    h = history.select("stock_id", "trade_date", *MULTIPLES).checkpoint()
     first = [F.count(F.lit(1)).alias("days")]
     for m in MULTIPLES:
         first += [
