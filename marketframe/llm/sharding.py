@@ -12,10 +12,13 @@ from zlib import crc32
 
 from pyspark.sql import DataFrame, functions as F
 
-#: Places on the ring, and cells into which the documents of a place are dealt. A cell is the
-#: least that moves; there are at most ARCS x CELLS of them, whatever the input.
+#: Places on the ring, and cells into which the texts of a place are dealt. A cell is the
+#: least that moves, so equal texts stay together. Only a cell that holds more than one part
+#: in LARGE of a shard is dealt further, by document. So there are at most
+#: CELLS x (ARCS + LARGE x shards) cells, whatever the input.
 ARCS = 1 << 10
 CELLS = 1 << 8
+LARGE = 100
 
 #: Virtual nodes of a shard, and how far a shard may exceed the mean size.
 NODES = 64
@@ -51,16 +54,30 @@ def assign_shards(docs: DataFrame, shards: int, slack: float = SLACK) -> DataFra
 
     Returns the columns of ``docs`` with a struct ``placed`` of size (UTF-8 bytes of the text
     plus 1; null has none), shard (from 0) and slot (place in the shard, gapless from 0). The
-    sizes of the shards differ by the slack and one cell of documents. Null texts lie together
-    on the ring. Repeated rows get slots of their own. A column called placed is replaced.
+    sizes of the shards differ by the slack and one cell of texts. Equal texts share a shard
+    unless they are many. Null texts lie together on the ring. Repeated rows get slots of their own. A column called placed is replaced.
     """
-    docs = docs.drop("placed")
+    docs = docs.drop("placed", "large_cell")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    arc = F.pmod(F.xxhash64("text"), F.lit(ARCS)).cast("int")
-    cell = F.pmod(F.xxhash64("doc_id", F.lit("cell")), F.lit(CELLS)).cast("int")
-    cells = (
+    spot = F.xxhash64("text")
+    arc, cell = F.pmod(spot, F.lit(ARCS)).cast("int"), F.pmod(F.shiftright(spot, 10), F.lit(CELLS)).cast("int")
+    texts = (
         docs.select(arc.alias("arc"), cell.alias("cell"), size.alias("size"))
         .groupBy("arc", "cell")
+        .agg(F.sum("size").alias("bytes"))
+        .checkpoint()
+    )
+    total = texts.agg(F.sum("bytes")).first()[0] or 0
+    large = texts.where(F.col("bytes") * LARGE * shards > total)  # LARGE x shards rows at most
+    large = large.select(F.struct("arc", "cell").alias("large_cell"))
+    part = F.when(F.col("large_cell").isNotNull(), F.pmod(F.xxhash64("doc_id", F.lit("cell")), F.lit(CELLS)))
+    keyed = docs.join(
+        F.broadcast(large), (arc == F.col("large_cell.arc")) & (cell == F.col("large_cell.cell")), "left"
+    )
+    cell = (cell * CELLS + F.coalesce(part, F.lit(0))).cast("int")
+    cells = (
+        keyed.select(arc.alias("arc"), cell.alias("cell"), size.alias("size"))
+        .groupBy("arc", "cell")
         .agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
         .checkpoint()
     )
@@ -81,8 +98,8 @@ def assign_shards(docs: DataFrame, shards: int, slack: float = SLACK) -> DataFra
         F.struct("arc", "cell", "shard", (F.col("first") + F.col("in_arc")).alias("first")).alias("placed")
     )
     of = F.col("placed")
-    # At most ARCS x CELLS rows, so every executor can hold them.
-    joined = docs.join(F.broadcast(placed), (arc == of["arc"]) & (cell == of["cell"]))
+    # The number of cells is bounded, so every executor can hold them.
+    joined = keyed.join(F.broadcast(placed), (arc == of["arc"]) & (cell == of["cell"]))
     order = "row_number() over (partition by placed.arc, placed.cell order by doc_id, xxhash64(text))"
     slot = (of["first"] + F.expr(order) - 1).alias("slot")
     return joined.select(
