@@ -102,26 +102,26 @@ def shared_shingles(docs: DataFrame, words: int, percent: int, total: int) -> Da
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["part", "sets", "sizes", "counts", "keys"]
-        seen, found, gathered = [], [], 0
+        found, gathered = {}, 0
 
         def flush():
-            sizes = np.array([len(s) for s in found], np.uint32)
-            keys = np.concatenate(found) >> low
+            sizes = np.array([len(s) for s in found.values()], np.uint32)
+            keys = np.concatenate([*found.values()]) >> low
             return _blocks(
-                np.array(seen, np.int64), sizes, np.repeat(np.arange(len(found)), sizes),
+                np.array([*found], np.int64), sizes, np.repeat(np.arange(len(found)), sizes),
                 (keys >> np.uint64(32)).astype(np.int64), [keys.astype(np.uint32)], names,
             )
 
         for part in slices(batches):
             for text in part.column(0).to_pylist():
                 shingles = shingle_set(text, words)
-                if len(shingles):
-                    found.append(shingles)
-                    seen.append(set_id(shingles))
+                # Copies of a set would only repeat its shingles.
+                if len(shingles) and (own := set_id(shingles)) not in found:
+                    found[own] = shingles
                     gathered += len(shingles)
             if gathered >= BLOCK_SHINGLES:
                 yield from flush()
-                seen, found, gathered = [], [], 0
+                found, gathered = {}, 0
         if found:
             yield from flush()
 
