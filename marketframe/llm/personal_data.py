@@ -88,10 +88,10 @@ DIGIT_WORDS = {
 _INVISIBLE = "­​-‏⁠﻿"
 _WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
 _SPELLED = rf"(?:\bplus[ -]+)?\b{_WORD}(?:[ ,-]{{1,2}}{_WORD}){{6,}}\b"
-_BRACKETED = r"\s?[(\[{{<]\s?{}\s?[)\]}}>]\s?"
-_AT, _DOT = _BRACKETED.format("at"), _BRACKETED.format("dot")
+_BRACKETED = r"[(\[{{<]\s?{}\s?[)\]}}>]\s?"
+_AT, _DOT = r"\s?" + _BRACKETED.format("at"), r"\s?" + _BRACKETED.format("dot")
 #: " at " and " dot " only count as signs inside "name at host dot domain".
-_SPOKEN = r"(?<=[\w.+-]) at (?=[\w-]+(?: dot |\s?[(\[{<]\s?dot\b|\.)[\w-]+)|(?<=[\w-]) dot (?=[\w-]+)"
+_SPOKEN = rf" (?:(?<=[\w.+-] )at (?=[\w-]+(?: dot |{_DOT}|\.)[\w-])|(?<=[\w-] )dot (?=[\w-]))"
 
 _DISGUISE = re.compile(
     rf"(?P<invisible>[{_INVISIBLE}]+)|(?P<spelled>{_SPELLED})|(?P<at>{_AT})|(?P<dot>{_DOT})"
@@ -99,18 +99,20 @@ _DISGUISE = re.compile(
     re.IGNORECASE,
 )
 _DIGIT_WORD = re.compile(rf"plus|{_WORD}", re.IGNORECASE)
-#: Cheap signs, in a lower-cased text, that some disguise may be there.
+#: One search for each form of disguise in a case-folded text, much faster than all at once.
 _HIDDEN = re.compile(f"[{_INVISIBLE}]")
+_BRACKETED_SIGN = re.compile(_BRACKETED.format("(?:at|dot)"))
+_SPOKEN_SIGN = re.compile(_SPOKEN)
 _TWO_DIGIT_WORDS = re.compile(rf"\b{_WORD}[ ,-]{{1,2}}{_WORD}\b")
 
 
 def _may_be_disguised(text: str) -> bool:
-    lowered = text.lower()
+    folded = text.casefold()
     return (
-        " dot " in lowered
-        or any(sign + end in lowered for sign in ("at", "dot", "at ", "dot ") for end in ")]}>")
-        or not text.isascii() and _HIDDEN.search(text) is not None
-        or _TWO_DIGIT_WORDS.search(lowered) is not None
+        not text.isascii() and _HIDDEN.search(text) is not None
+        or _BRACKETED_SIGN.search(folded) is not None
+        or _SPOKEN_SIGN.search(folded) is not None
+        or _TWO_DIGIT_WORDS.search(folded) is not None
     )
 
 

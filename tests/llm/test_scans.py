@@ -57,6 +57,22 @@ def test_disguises_map_back_to_the_source():
     assert personal_data.disguised_spans("meet me at noon. dot the i, one two three", []) == []
 
 
+def disguised(text):
+    base = personal_data.find_identifiers(text)
+    return [(kind, text[start:end]) for start, kind, end in personal_data.disguised_spans(text, base)]
+
+
+def test_each_disguise_of_an_address_is_found_alone():
+    for address in [
+        "jane at example.com", "jane AT example.com", "jane at example dot com",
+        "jane at example (dot) com", "jane at example[dot]com", "jane at example < dot > com",
+        "jane@example dot com", "jane@example (dot) com", "jane (at) example.com",
+        "jane{at}example.com", "jane [\tat\n] example.com", "jane@\u200bexample.com",
+    ]:
+        assert disguised(f"write to {address}, please") == [("email", address)]
+    assert disguised("look at this. Then (at noon) we dot the i") == []
+
+
 def test_personal_data_of_odd_texts(make_docs):
     rows = personal_data.find_personal_data(make_docs([*ODD, "a@b.cd 1.2.3.4", "a@b.cd 1.2.3.4"])).collect()
     assert len(rows) == len(ODD) + 2
