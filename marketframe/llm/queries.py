@@ -10,6 +10,7 @@ from marketframe.llm import (
     decontaminate, jaccard_join, language_id, mixing, personal_data, quality, secret_scan, sharding,
     token_counts, url_filter,
 )
+from marketframe.llm.labelled_urls import labelled_urls
 from marketframe.llm.url_filter import Rule
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -39,14 +40,12 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verdict on the URL of every page. The URLs that a rule decides are the labelled table
-    from which the classifier learns to judge the others."""
-    pages = _table(spark, tables_dir, "pages")
-    host, path = url_filter.split_url(F.col("url"))
-    urls = pages.select(host.alias("host"), path.alias("path"))
-    rule = url_filter.longest_rule(F.col("host"), F.col("path"), URL_RULES)
-    labelled = urls.withColumn("blocked", rule["verdict"] == "block")
-    return url_filter.judge_urls(pages, URL_RULES, url_filter.fit_urls(labelled))
+    """Verdict on the URL of every page. The classifier learns from URLs labelled by hand, so it
+    also knows bad hosts that no rule covers."""
+    labelled = spark.createDataFrame(labelled_urls(), "host string, path string, blocked boolean")
+    return url_filter.judge_urls(
+        _table(spark, tables_dir, "pages"), URL_RULES, url_filter.fit_urls(labelled)
+    )
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

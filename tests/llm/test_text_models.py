@@ -6,7 +6,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from marketframe.llm import language_id, quality, token_counts, url_filter
+from marketframe.llm import language_id, quality, queries, token_counts, url_filter
+from marketframe.llm.labelled_urls import labelled_urls
 from marketframe.llm.url_filter import Rule
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -138,3 +139,13 @@ def test_classifier_on_held_out_urls(spark):
     ]
     model = url_filter.fit_urls(spark.createDataFrame(rows[:900], "host string, path string, blocked boolean"))
     assert sum((model.chance(h, p) >= 0.5) == bad for h, p, bad in rows[900:]) >= 290
+
+
+def test_bad_hosts_that_no_rule_covers_are_blocked(spark, mid_dir):
+    bad = ("casino-win", "free-bets", "cheap-pills", "ads-track", "spam-farm", "adult-x")
+    learned = {host.split(".")[-2] for host, _, _ in labelled_urls()}
+    assert learned.isdisjoint(bad)
+    judged = queries.url_verdicts(spark, mid_dir).where("rule is null").collect()
+    right = [(row.verdict == "block") == any(name in row.host for name in bad) for row in judged]
+    assert sum(right) >= 0.95 * len(right)
+    assert all(row.verdict == "block" for row in judged if any(name in row.host for name in bad))
