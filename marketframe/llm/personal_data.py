@@ -192,7 +192,7 @@ def disguised_spans(text: str, base: list[sp.Span]) -> list[sp.Span]:
     for start, kind, end in find_identifiers(plain.text):
         start, end = plain.source_span(start, end)
         added.append((start, kind, end))
-    return sp.without_overlaps(added, base)
+    return sp.not_covered(added, base)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

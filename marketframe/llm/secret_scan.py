@@ -113,7 +113,7 @@ class SecretScanner:
         self.allowed = re.compile("|".join(f"(?:{pattern})" for pattern in allowed) or r"(?!)")
 
     def added_spans(self, text: str, base: Sequence[sp.Span]) -> list[sp.Span]:
-        """High-entropy stretches that no pattern has marked."""
+        """High-entropy stretches that the patterns have not marked wholly."""
         added = []
         for match in CANDIDATE.finditer(text):
             if not self.allowed.fullmatch(match[0]):
@@ -121,7 +121,7 @@ class SecretScanner:
                     (match.start() + start, "entropy", match.start() + end)
                     for start, end in random_stretches(match[0], self.window, self.limits)
                 ]
-        return sp.without_overlaps(added, base)
+        return sp.not_covered(added, base)
 
 
 def scan_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataFrame:

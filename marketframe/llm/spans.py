@@ -18,13 +18,19 @@ def digest(rendered: str) -> str:
     return sha256(rendered.encode()).hexdigest()
 
 
-def without_overlaps(added: Sequence[Span], taken: Sequence[Span]) -> list[Span]:
-    """Those of ``added`` that touch no span of ``taken``; both may be unordered."""
-    marks = sorted((start, end) for start, _, end in taken)
+def not_covered(added: Sequence[Span], taken: Sequence[Span]) -> list[Span]:
+    """Those of ``added`` that ``taken`` does not cover wholly, each kept whole; both may be
+    unordered. A span that is taken in part only is kept, as the rest of it would be lost."""
+    blocks: list[list[int]] = []
+    for start, end in sorted((start, end) for start, _, end in taken):
+        if blocks and start <= blocks[-1][1]:
+            blocks[-1][1] = max(blocks[-1][1], end)
+        else:
+            blocks.append([start, end])
     kept, i = [], 0
     for span in sorted(added):
-        while i < len(marks) and marks[i][1] <= span[0]:
+        while i < len(blocks) and blocks[i][1] <= span[0]:
             i += 1
-        if i == len(marks) or marks[i][0] >= span[2]:
+        if i == len(blocks) or span[0] < blocks[i][0] or blocks[i][1] < span[2]:
             kept.append(span)
     return kept

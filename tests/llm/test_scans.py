@@ -5,7 +5,7 @@ import random
 import re
 
 from marketframe.llm import personal_data, secret_scan
-from marketframe.llm.spans import without_overlaps
+from marketframe.llm.spans import not_covered
 
 ODD = [None, "", " \n", "a" * 200_000, "1" * 50_000, "@" * 1000, "é" * 100]
 
@@ -115,8 +115,18 @@ def test_secrets_of_odd_texts(make_docs):
     assert secret_scan.scan_secrets(make_docs([])).count() == 0
 
 
-def test_added_spans_keep_off_taken_ones():
-    taken = [(5, "x", 10), (20, "x", 25)]
-    assert without_overlaps([(0, "y", 5), (9, "y", 12), (11, "y", 20), (24, "y", 30)], taken) == [
-        (0, "y", 5), (11, "y", 20),
-    ]
+def test_added_spans_stay_whole_unless_covered():
+    taken = [(5, "x", 10), (20, "x", 25), (25, "x", 28)]
+    added = [(0, "y", 5), (5, "y", 10), (6, "y", 9), (9, "y", 12), (11, "y", 20), (21, "y", 27), (24, "y", 30)]
+    assert not_covered(added, taken) == [(0, "y", 5), (9, "y", 12), (11, "y", 20), (24, "y", 30)]
+
+
+def test_a_plain_fragment_does_not_hide_the_whole():
+    for address in ["j\u043ehn@example.com", "joe@mail.example (dot) com", "jo\u200be@example.com"]:
+        assert personal_data.find_identifiers(address)
+        assert disguised(f"write to {address}, please") == [("email", address)]
+    assert disguised("write to joe@example.com (at) noon") == []
+    secret = "Zq8Kx2Vw9Lr4" + "0a1b2c3d4e5f60718293a4b5" + "Tm7Yp3Nc6Hd1"
+    base = secret_scan.base_spans(secret)
+    assert [kind for _, kind, _ in base] == ["hex"]
+    assert secret_scan.SecretScanner().added_spans(secret, base) == [(0, "entropy", len(secret))]
