@@ -29,12 +29,19 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
+_UUID = r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
+#: A part of a path: a UUID, a word, a word of under 20 characters with one short number in it
+#: (covid19vaccine), or a short mix of letters and digits. A longer mix may be a token, so the
+#: string that holds it is judged by its entropy.
+_WORD_WITH_NUMBER = r"(?![a-z0-9]{20})[a-z]++[0-9]{1,4}+[a-z]*+"
+_PART = rf"(?>(?:{_UUID}|[a-z]++|{_WORD_WITH_NUMBER}|[a-z0-9]{{1,9}})(?![a-z0-9]))"
+
 #: Strings that look random but are no secrets.
 ALLOWED = (
-    r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",  # UUID
+    _UUID,
     r"[0-9+/_=-]+",  # numbers, dates and rules
     r"([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})([-_/+=]+([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[-_/+=]*",  # words
-    r"/?([a-z0-9]+[-_/]+)+[a-z]+",  # path or slug
+    rf"/?(?:{_PART}[-_/]++)++[a-z]+",  # path or slug
 )
 
 WINDOW = 20

@@ -108,6 +108,20 @@ def test_entropy_finds_random_strings_only():
         assert scanner.added_spans(text, []) == [], text
 
 
+def test_random_parts_of_paths_and_slugs_are_found():
+    scanner = secret_scan.SecretScanner()
+    token = "k3j9x0q8z7w6v5u4t3s2"
+    for text in [f"/reset/{token}/confirm", f"{token}-prod", f"my-{token}-key", f"/a/{token[:16]}/confirm"]:
+        spans = scanner.added_spans(text, [])
+        assert any(token[:16] in text[start:end] for start, _, end in spans), text
+    for text in [
+        "/users/3f2504e0-4f89-11d3-9a0c-0305e82c3301/profile", "/2024/01/02/title-of-an-article/comments",
+        "/news/covid19vaccinations/what-you-need-to-know", "/img/1920x1080-wallpaper/nature",
+        "/static/h264-encoder-settings/for-mp3/files", "a1-" * 50_000 + "word",
+    ]:
+        assert scanner.added_spans(text, []) == [], text[:80]
+
+
 def test_secrets_of_odd_texts(make_docs):
     rows = secret_scan.scan_secrets(make_docs([*ODD, "secret=abcdef"])).collect()
     assert rows[-1].spans == "assign:0:13"
