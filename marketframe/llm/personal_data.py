@@ -86,33 +86,34 @@ DIGIT_WORDS = {
 }
 
 _INVISIBLE = "­​-‏⁠﻿"
-_WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
-_SPELLED = rf"(?:\bplus[ -]+)?\b{_WORD}(?:[ ,-]{{1,2}}{_WORD}){{6,}}\b"
+_WORD = f"(?a:{'|'.join(DIGIT_WORDS)})"
+#: Digit words in a row, or one alone that does not begin a sentence. Whether they are part of a
+#: number is left to the matchers.
+_SPELLED = rf"\b{_WORD}(?:[ ,-]{{1,2}}{_WORD})+\b|(?<!\. )\b{_WORD}\b"
+_PLUS = rf"\bplus[ -]+(?=[0-9]|{_WORD}\b)"
 _BRACKETED = r"[(\[{{<]\s?{}\s?[)\]}}>]\s?"
 _AT, _DOT = r"\s?" + _BRACKETED.format("at"), r"\s?" + _BRACKETED.format("dot")
 #: " at " and " dot " only count as signs inside "name at host dot domain".
 _SPOKEN = rf" (?:(?<=[\w.+-] )at (?=[\w-]+(?: dot |{_DOT}|\.)[\w-])|(?<=[\w-] )dot (?=[\w-]))"
 
-_DISGUISE = re.compile(
-    rf"(?P<invisible>[{_INVISIBLE}]+)|(?P<spelled>{_SPELLED})|(?P<at>{_AT})|(?P<dot>{_DOT})"
-    rf"|(?P<spoken>{_SPOKEN})",
-    re.IGNORECASE,
-)
-_DIGIT_WORD = re.compile(rf"plus|{_WORD}", re.IGNORECASE)
+_SIGNS = rf"(?P<invisible>[{_INVISIBLE}]+)|(?P<at>{_AT})|(?P<dot>{_DOT})|(?P<spoken>{_SPOKEN})"
+_DISGUISED_SIGNS = re.compile(_SIGNS, re.IGNORECASE)
+_DISGUISED_DIGITS = re.compile(rf"{_SIGNS}|(?P<plus>{_PLUS})|(?P<spelled>{_SPELLED})", re.IGNORECASE)
+_DIGIT_WORD = re.compile(_WORD, re.IGNORECASE)
 #: One search for each form of disguise in a case-folded text, much faster than all at once.
 _HIDDEN = re.compile(f"[{_INVISIBLE}]")
 _BRACKETED_SIGN = re.compile(_BRACKETED.format("(?:at|dot)"))
 _SPOKEN_SIGN = re.compile(_SPOKEN)
-_TWO_DIGIT_WORDS = re.compile(rf"\b{_WORD}[ ,-]{{1,2}}{_WORD}\b")
+#: A digit word with a digit or another digit word next to it, but for signs and "dot".
+_GAP = rf"(?:[\s,.()\[\]{{}}<>{_INVISIBLE}-]|dot)++"
+_SPELLED_DIGIT = re.compile(rf"\b{_WORD}{_GAP}(?:[0-9]|{_WORD}\b)|[0-9]{_GAP}{_WORD}\b|{_PLUS}")
 
 
-def _may_be_disguised(text: str) -> bool:
-    folded = text.casefold()
+def _has_disguised_signs(text: str, folded: str) -> bool:
     return (
         not text.isascii() and _HIDDEN.search(text) is not None
         or _BRACKETED_SIGN.search(folded) is not None
         or _SPOKEN_SIGN.search(folded) is not None
-        or _TWO_DIGIT_WORDS.search(folded) is not None
     )
 
 
@@ -169,10 +170,11 @@ def _rewrite(match: re.Match) -> list[tuple[str, int, int]]:
     kind = match.lastgroup
     if kind == "invisible":
         return []
+    if kind == "plus":
+        return [("+", match.start(), match.end())]
     if kind == "spelled":
         return [
-            (DIGIT_WORDS.get(word[0].lower(), "+"), match.start() + word.start(),
-             match.start() + word.end())
+            (DIGIT_WORDS[word[0].lower()], match.start() + word.start(), match.start() + word.end())
             for word in _DIGIT_WORD.finditer(match[0])
         ]
     if kind == "spoken":
@@ -180,19 +182,37 @@ def _rewrite(match: re.Match) -> list[tuple[str, int, int]]:
     return [("@" if kind == "at" else ".", match.start(), match.end())]
 
 
+def _undone(text: str, disguise: re.Pattern) -> list[sp.Span]:
+    """Identifiers of a text without its disguises, at their source positions."""
+    plain = Transduced(text, disguise, _rewrite)
+    found = []
+    for start, kind, end in find_identifiers(plain.text):
+        start, end = plain.source_span(start, end)
+        found.append((start, kind, end))
+    return found
+
+
 def disguised_spans(text: str, base: list[sp.Span]) -> list[sp.Span]:
-    """Identifiers that only show once disguises are undone, at their source positions."""
-    folded = text
+    """Identifiers that only show once disguises are undone, at their source positions.
+
+    Digit words are undone in a second reading. There, words before or after a plain mail
+    address could seem to belong to it ("one two@example.com"), so plain addresses stand.
+    """
+    plain = text
     if not text.isascii() and _FOLDED.search(text):
-        folded = text.translate(_plain_characters())  # one character for one
-    if folded is text and not _may_be_disguised(text):
-        return []
-    plain = Transduced(folded, _DISGUISE, _rewrite)
+        plain = text.translate(_plain_characters())  # one character for one
+    folded = plain.casefold()
     added = []
-    for start, kind, end in find_identifiers(plain.text):
-        start, end = plain.source_span(start, end)
-        added.append((start, kind, end))
-    return sp.not_covered(added, base)
+    if plain is not text or _has_disguised_signs(plain, folded):
+        added = sp.not_covered(_undone(plain, _DISGUISED_SIGNS), base)
+    if _SPELLED_DIGIT.search(folded):
+        emails = [span for span in base if span[1] == "email"]
+        spelled = [
+            span for span in sp.not_covered(_undone(plain, _DISGUISED_DIGITS), [*base, *added])
+            if span[1] != "email" or not any(s < span[2] and span[0] < e for s, _, e in emails)
+        ]
+        added = sp.not_covered(added, spelled) + spelled
+    return added
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -135,6 +135,24 @@ def test_added_spans_stay_whole_unless_covered():
     assert not_covered(added, taken) == [(0, "y", 5), (9, "y", 12), (11, "y", 20), (24, "y", 30)]
 
 
+def test_spelled_digits_are_undone_in_runs_of_any_length():
+    for kind, number in [
+        ("ip", "one nine two dot one six eight dot one dot one"), ("ip", "192.168.one.one"),
+        ("ip", "one zero (dot) 0 (dot) zero (dot) seven"), ("ip", "8.8.8.eight"),
+        ("phone", "+44 20 seven nine four six 0958"), ("phone", "plus 44 20 7946 zero nine five eight"),
+        ("phone", "+44 two zero 7946-095-eight"), ("card", "4111 1111 one one one one 1111"),
+        ("card", "Four-111 1111 1111 1111"),
+        ("email", "one two three four five six seven (at) example (dot) com"),
+    ]:
+        assert (kind, number) in disguised(f"it is {number}, I think"), number
+    for text in [
+        "ask one two@example.com", "joe@example.com.one two people", "one of two, 3 or four. Five dot six",
+        "call +44 20 7946 0958. One of us", "nine nine nine dot one dot one dot one",
+        "n\u0131ne \u017fix 1",
+    ]:
+        assert disguised(text) == [], text
+
+
 def test_a_plain_fragment_does_not_hide_the_whole():
     for address in ["j\u043ehn@example.com", "joe@mail.example (dot) com", "jo\u200be@example.com"]:
         assert personal_data.find_identifiers(address)
