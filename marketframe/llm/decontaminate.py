@@ -14,9 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
-from marketframe.llm.text import filter_texts, shingle_hashes, slices, word_hashes
+from marketframe.llm.text import filter_texts, map_texts, shingle_hashes, slices, word_hashes
 
 #: Characters of items that are searched for in one pass over the documents, about.
 PASS_CHARS = 64_000_000
@@ -36,8 +37,8 @@ class ItemIndex:
     least: float
 
     @classmethod
-    def build(cls, texts: list[str | None], words: int, least: float) -> ItemIndex:
-        items = [np.unique(shingle_hashes(word_hashes(text), words)) for text in texts]
+    def build(cls, items: list[np.ndarray], words: int, least: float) -> ItemIndex:
+        """An index over the sorted, distinct shingle hashes of each item."""
         sketches = [item[: sketch_length(len(item), least)] for item in items]
         entries = np.concatenate([np.empty(0, np.uint64), *sketches])
         owners = np.repeat(np.arange(len(items)), [len(sketch) for sketch in sketches])
@@ -75,20 +76,29 @@ def sketch_length(size: int, least: float) -> int:
     return int((1 - least) * largest + 1e-9) + 1
 
 
-def item_indexes(items: DataFrame, words: int = 5, least: float = 0.8) -> list[tuple[list, ItemIndex]]:
-    """Indexes over all items, each small enough for every task to hold, with the item ids.
+def count_passes(items: DataFrame) -> int:
+    """Passes over the documents, so that every task and the driver can hold the items of one.
 
     Together they cover every item; more items make more passes, not larger ones.
     """
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    passes = -(-chars // PASS_CHARS)
-    indexes = []
-    for i in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i)
-        rows = part.select("item_id", "text").distinct().toPandas().sort_values(["item_id", "text"])
-        ids = [None if id != id else id for id in rows["item_id"].tolist()]
-        indexes.append((ids, ItemIndex.build(rows["text"].tolist(), words, least)))
-    return indexes
+    return -(-chars // PASS_CHARS)
+
+
+def share_index(items: DataFrame, turn: int, passes: int, words: int, least: float) -> Broadcast:
+    """The item ids and the index of one pass, held by the executors and not by the driver."""
+
+    def hash_items(texts):
+        hashes = [np.unique(shingle_hashes(word_hashes(text), words)) for text in texts]
+        return [[item.view(np.int64) for item in hashes]]
+
+    part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn)
+    rows = map_texts(
+        part.select("item_id", "text").distinct(), "shingles array<bigint>", hash_items, ["item_id"]
+    ).toArrow()
+    hashes = [item.values.to_numpy().view(np.uint64) for item in rows["shingles"]]
+    index = ItemIndex.build(hashes, words, least)
+    return items.sparkSession.sparkContext.broadcast((rows["item_id"].to_pylist(), index))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, words: int = 5, least: float = 0.8) -> DataFrame:
@@ -103,8 +113,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, words: int = 5, least: float =
     ids = [docs.schema["doc_id"].dataType, items.schema["item_id"].dataType]
     schema = f"doc_id {ids[0].simpleString()}, item_id {ids[1].simpleString()}, containment double"
     found = docs.sparkSession.createDataFrame([], schema)
-    for names, index in item_indexes(items, words, least):
-        shared = docs.sparkSession.sparkContext.broadcast((names, index))
+    passes = count_passes(items)
+    for turn in range(passes):
+        shared = share_index(items, turn, passes, words, least)
 
         def search(batches, shared=shared):
             names, index = shared.value
@@ -121,17 +132,26 @@ def find_leaks(docs: DataFrame, items: DataFrame, words: int = 5, least: float =
                     ["doc_id", "item_id", "containment"],
                 )
 
-        found = found.union(docs.select("doc_id", "text").mapInArrow(search, schema))
+        leaks = docs.select("doc_id", "text").mapInArrow(search, schema)
+        if turn < passes - 1:  # written, so that the index can go before the next one comes
+            leaks = leaks.checkpoint()
+            shared.destroy()
+        found = found.union(leaks)
     return found
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, words: int = 5, least: float = 0.8) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns unchanged."""
-    for _, index in item_indexes(items, words, least):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+    passes = count_passes(items)
+    for turn in range(passes):
+        shared = share_index(items, turn, passes, words, least)
 
         def clean(texts, shared=shared):
-            return np.array([not shared.value.find(text) for text in texts], bool)
+            _, index = shared.value
+            return np.array([not index.find(text) for text in texts], bool)
 
         docs = filter_texts(docs, clean)
+        if turn < passes - 1:
+            docs = docs.checkpoint()
+            shared.destroy()
     return docs

@@ -1,6 +1,7 @@
 """Benchmark leaks, source mixes and shards."""
 
 import random
+import weakref
 from collections import Counter
 from math import log
 
@@ -42,6 +43,25 @@ def test_leaks_equal_those_of_all_pairs(make_docs, spark, monkeypatch):
     assert decontaminate.find_leaks(docs, table.where("false")).count() == 0
 
 
+def test_driver_holds_the_items_of_one_pass_only(make_docs, spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "PASS_CHARS", 300)
+    build, built = decontaminate.ItemIndex.build, []
+
+    def watched(*args):
+        assert not any(index() for index in built)
+        index = build(*args)
+        built.append(weakref.ref(index))
+        return index
+
+    monkeypatch.setattr(decontaminate.ItemIndex, "build", watched)
+    items = [" ".join(f"i{k}w{j}" for j in range(20)) for k in range(9)]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = make_docs(items)
+    assert decontaminate.find_leaks(docs, table).count() == len(items)
+    assert decontaminate.drop_leaks(docs, table).count() == 0
+    assert len(built) > 4
+
+
 def test_mix_reaches_entropy_and_budget(make_docs):
     draw = random.Random(8)
     sources = ["big"] * 3000 + ["mid"] * 600 + ["small"] * 400
