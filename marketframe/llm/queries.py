@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from marketframe.llm import (
-    decontaminate, jaccard_join, language_id, mixing, personal_data, quality, secret_scan, sharding,
+    decontaminate, hidden_markov, jaccard_join, language_id, mixing, personal_data, quality, secret_scan, sharding,
     token_counts, url_filter,
 )
 from marketframe.llm.labelled_urls import labelled_urls
@@ -28,6 +28,14 @@ URL_RULES = (
 HELD_OUT_ONE_IN = 5
 
 
+#: The likelihood model is trained on the documents whose id's checksum leaves another remainder.
+LIKELIHOOD_PARTS, LIKELIHOOD_HELD_OUT = 7, 2
+
+
+def _checksum(column: str) -> Column:
+    return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")))
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
@@ -84,7 +92,7 @@ def languages_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main language of every document. The model learns from the documents whose id's
     checksum does not fall in the held-out fifth."""
     docs = _table(spark, tables_dir, "documents")
-    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % HELD_OUT_ONE_IN == 0
+    held_out = _checksum("doc_id") % HELD_OUT_ONE_IN == 0
     model = language_id.learn_languages(docs.where(~held_out))
     found = language_id.identify_languages(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
@@ -106,3 +114,14 @@ def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document, plain and disguised."""
     return personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+
+
+def likelihoods_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely the text of every document is under a language model of the corpus. The model
+    learns from six sevenths of the documents."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = _checksum("doc_id") % LIKELIHOOD_PARTS == LIKELIHOOD_HELD_OUT
+    scored = hidden_markov.score_texts(docs, hidden_markov.learn_language_model(docs.where(~held_out)))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
