@@ -13,7 +13,7 @@ from pyspark.sql import Column, functions as F
 FREQUENT_PARTS = 1 << 20
 
 #: Keys that a task gathers before it counts them and hands the counts on.
-TALLY_KEYS = 2_000_000
+TALLY_KEYS = 1_000_000
 
 
 def is_frequent(count: Column, total: int, parts: int = FREQUENT_PARTS) -> Column:

@@ -44,8 +44,8 @@ START_CHARS = 50_000
 #: Part of each emission that follows the plain frequency of words, whatever the state.
 PLAIN_PART = 0.02
 
-#: Words of the documents whose states are kept at once, and steps between two marks of a long one.
-BATCH_WORDS, MARK_STEPS = 500_000, 4096
+#: Words of the documents that are walked side by side, and of a stretch whose states are kept at once.
+BATCH_WORDS, STRETCH_WORDS = 700_000, 1_000_000
 
 END = 0  # class of the end of a text; those of the endings follow, then the frequent words
 
@@ -166,32 +166,55 @@ class Walks:
         self.order = np.argsort(-sizes, kind="stable")
         self.words = np.concatenate(documents)
         self.starts = (np.cumsum(sizes) - sizes)[self.order]
-        self.steps = int(sizes.max())
         #: Documents that have a word at each step.
-        self.active = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(self.steps), "right")
+        self.active = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(sizes.max()), "right")
+
+    def stretches(self) -> list[tuple[int, int]]:
+        """Steps in a row that together have about STRETCH_WORDS words."""
+        part = np.cumsum(self.active) // STRETCH_WORDS
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        return list(zip(cuts, cuts[1:]))
+
+    def forward(self, model: Parameters, first: int, last: int, before: np.ndarray | None) -> Stretch:
+        """Chances of the states after each word given the words so far, and of each word given
+        the earlier ones; ``before`` holds the states after the step before the first."""
+        active = self.active[first:last]
+        cuts = np.concatenate([[0], np.cumsum(active)])
+        document = np.arange(cuts[-1]) - np.repeat(cuts[:-1], active)
+        classes = self.words[self.starts[document] + np.repeat(np.arange(first, last), active)]
+        states, chances = model.emissions[classes], np.empty(len(classes), model.emissions.dtype)
+        ones = np.ones(len(model.start), states.dtype)
+        for start, end in zip(cuts.tolist(), cuts[1:].tolist()):
+            here, chance = states[start:end], chances[start:end]
+            here *= model.start if before is None else before[: end - start] @ model.moves
+            np.matmul(here, ones, out=chance)
+            here /= chance[:, None]
+            before = here
+        return Stretch(cuts.tolist(), document, classes, states, chances)
 
-    def at(self, step: int) -> np.ndarray:
-        """The classes at one step."""
-        return self.words[self.starts[: self.active[step]] + step]
 
-    def forward(self, model: Parameters, first: int, last: int, before: np.ndarray | None):
-        """For each step from ``first`` to ``last``: chances of the states given the words so far,
-        and the chance of the step's words given the earlier ones."""
-        for step in range(first, last):
-            reached = model.start if before is None else before[: self.active[step]] @ model.moves
-            states = model.emissions[self.at(step)] * reached
-            chances = states.sum(1)
-            states /= chances[:, None]
-            yield states, chances
-            before = states
+@dataclass(frozen=True)
+class Stretch:
+    """The words of some steps, step by step."""
+
+    cuts: list[int]  # where the words of each step begin
+    document: np.ndarray
+    classes: np.ndarray
+    states: np.ndarray
+    chances: np.ndarray
+
+    def last(self) -> np.ndarray:
+        return self.states[self.cuts[-2] :]
 
 
 def log_likelihoods(documents: list[np.ndarray], model: Parameters) -> np.ndarray:
     """Log10 of the chance of each document's classes, by the scaled forward recursion."""
-    walks = Walks(documents)
+    walks, before = Walks(documents), None
     total = np.zeros(len(documents))
-    for _, chances in walks.forward(model, 0, walks.steps, None):
-        total[: len(chances)] += np.log10(chances)
+    for first, last in walks.stretches():
+        stretch = walks.forward(model, first, last, before)
+        before = stretch.last().copy()
+        total += np.bincount(stretch.document, np.log10(stretch.chances), len(total))
     result = np.empty(len(documents))
     result[walks.order] = total
     return result
@@ -206,35 +229,31 @@ class Expected:
         self.emissions = np.zeros((classes, states))
 
     def add(self, documents: list[np.ndarray], model: Parameters) -> None:
-        """One forward and one backward run. The states of a long document are kept for one
-        stretch at a time, and found again from the mark where it begins."""
+        """One forward and one backward run. The states of long documents are kept for one
+        stretch at a time, and found again from those before it."""
         walks = Walks(documents)
-        marks = {0: None}
-        for mark in range(MARK_STEPS, walks.steps, MARK_STEPS):
-            for states, _ in walks.forward(model, mark - MARK_STEPS, mark, marks[mark - MARK_STEPS]):
-                pass
-            marks[mark] = states
-        following = None  # chance of the later words by state, scaled
-        for mark in sorted(marks, reverse=True):
-            last = min(mark + MARK_STEPS, walks.steps)
-            run = list(walks.forward(model, mark, last, marks[mark]))
-            found = []
-            for step in range(last - 1, mark - 1, -1):
-                states, chances = run[step - mark]
-                later = np.ones_like(states)
-                if following is not None:
-                    later[: len(following)] = following @ model.moves.T
-                found.append(states * later)
-                if step == 0:
-                    self.start += found[-1].sum(0)
-                    break
-                following = later * model.emissions[walks.at(step)] / chances[:, None]
-                before = run[step - mark - 1][0] if step > mark else marks[mark]
-                self.moves += before[: len(states)].T @ following
-            classes = np.concatenate([walks.at(step) for step in range(last - 1, mark - 1, -1)])
-            shares = np.concatenate(found)
-            for state in range(shares.shape[1]):
-                self.emissions[:, state] += np.bincount(classes, shares[:, state], len(self.emissions))
+        stretches, before = walks.stretches(), [None]
+        for first, last in stretches[:-1]:
+            before.append(walks.forward(model, first, last, before[-1]).last().copy())
+        later = np.ones((0, len(model.start)), model.moves.dtype)  # chance of the later words by state, scaled
+        back = model.moves.T.copy()
+        for (first, last), earlier in zip(reversed(stretches), reversed(before)):
+            run = walks.forward(model, first, last, earlier)
+            weights = model.emissions[run.classes]
+            weights /= run.chances[:, None]
+            for step in range(last - first - 1, -1, -1):
+                start, end = run.cuts[step], run.cuts[step + 1]
+                here, reached = run.states[start:end], weights[start:end]
+                here[: len(later)] *= later
+                reached[: len(later)] *= later
+                if step or earlier is not None:
+                    previous = run.states[run.cuts[step - 1] : start] if step else earlier
+                    self.moves += previous[: len(reached)].T @ reached
+                    later = reached @ back
+                else:
+                    self.start += here.sum(0)
+            for state in range(run.states.shape[1]):
+                self.emissions[:, state] += np.bincount(run.classes, run.states[:, state], len(self.emissions))
 
     def next_parameters(self, model: Parameters, counts: WordCounts) -> Parameters:
         """The parameters that make what was expected most likely."""
@@ -357,14 +376,15 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         within = np.log10(np.maximum(1, counts.class_counts + counts.kinds + 1.0))
         within[END], within[1 + ENDINGS :] = 0, 0
         parameters = Parameters(*(p.astype(float) for p in vars(parameters).values()))
-        for part in slices(batches):
-            found = [classes_of(text, counts) for text in part.column(1).to_pylist()]
+        ids, found, size = [], [], 0
+
+        def flush() -> pa.RecordBatch:
             classes = [c for c, _ in found]
-            walked = np.concatenate([log_likelihoods(b, parameters) for b in _batches(iter(classes))])
+            walked = log_likelihoods(classes, parameters)
             known = [len(c) - len(rare) - (counts.class_counts[END] == 0) for c, rare in found]
-            yield pa.RecordBatch.from_arrays(
+            return pa.RecordBatch.from_arrays(
                 [
-                    part.column(0), pa.array([len(c) for c in classes], pa.int64()), pa.array(known, pa.int64()),
+                    pa.concat_arrays(ids), pa.array([len(c) for c in classes], pa.int64()), pa.array(known, pa.int64()),
                     pa.array([own[c].sum() for c in classes], pa.float64()),
                     pa.array([w - within[c].sum() for w, c in zip(walked, classes)], pa.float64()),
                     pa.array([rare.view(np.int64) for _, rare in found], pa.list_(pa.int64())),
@@ -372,6 +392,16 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 ["doc_id", "n_tokens", "n_known", "plain", "walked", "rare"],
             )
 
+        for part in slices(batches):
+            ids.append(part.column(0))
+            found += [classes_of(text, counts) for text in part.column(1).to_pylist()]
+            size += sum(len(c) for c, _ in found[-part.num_rows :])
+            if size >= BATCH_WORDS:
+                yield flush()
+                ids, found, size = [], [], 0
+        if found:
+            yield flush()
+
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.select("doc_id", "text").mapInArrow(
         score, f"doc_id {kind}, n_tokens long, n_known long, plain double, walked double, rare array<long>"

@@ -7,13 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from marketframe.llm import (
-    decontaminate, hidden_markov, jaccard_join, language_id, mixing, personal_data, quality, secret_scan, sharding,
-    token_counts, url_filter,
+    collocations, decontaminate, hidden_markov, jaccard_join, language_id, mixing, personal_data, quality, secret_scan, sharding,
+    token_alignment, token_counts, url_filter,
 )
 from marketframe.llm.labelled_urls import labelled_urls
 from marketframe.llm.url_filter import Rule
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 SHARDS = 8
 
@@ -125,3 +125,14 @@ def likelihoods_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def phrases_of_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations.strongest_phrases(_table(spark, tables_dir, "documents"))
+
+
+def token_matches_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of every document match between the two vocabularies in TOKENIZER_DIR."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (TOKENIZER_FILE, PIECE_FILE)]
+    return token_alignment.align_tokens(_table(spark, tables_dir, "documents"), *paths)
