@@ -44,7 +44,7 @@ architects building-codes energy-report solar-panels water-works forest-service
 free-software free-press freetime best-practice cheap-eats better-health alphabet bethany
 advent-calendar adventure-park adviser madrid-guide roads-authority track-and-field winter-sports
 window-maker windmill essex-county middlesex adult-education farm-school farmhouse linked-data
-thornton therapy-centre thistle northern-star southport interior-design tonsils brandt lindgren
+brandt lindgren
 kowalski martinez dubois schneider hoffmann rossi nakamura petersen oconnor vandenberg
 tribune gazette chronicle observer monitor encyclopedia dictionary almanac atlas compass
 """

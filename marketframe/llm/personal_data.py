@@ -96,6 +96,15 @@ _AT, _DOT = r"\s?" + _BRACKETED.format("at"), r"\s?" + _BRACKETED.format("dot")
 #: " at " and " dot " only count as signs inside "name at host dot domain".
 _SPOKEN = rf" (?:(?<=[\w.+-] )at (?=[\w-]+(?: dot |{_DOT}|\.)[\w-])|(?<=[\w-] )dot (?=[\w-]))"
 
+#: "jane at example.com" may as well be "music at example.com". It is an address after words
+#: that announce one, unless it says whom to reach there ("mail us at").
+_ANNOUNCED = re.compile(
+    r"(?:\b(?:write|mail|e-?mail|send|reply|forward)\b(?: \w+){0,3} to|\b(?:e-?mail|mail|address)(?: address)?(?: is|:)|"
+    r"\bcontact) (?!(?:us|me|him|her|them|it|you) )[\w.+-]+ \Z",
+    re.IGNORECASE,
+)
+_PLAIN_HOST = re.compile(r"[\w-]+\.[\w-]")
+
 _SIGNS = rf"(?P<invisible>[{_INVISIBLE}]+)|(?P<at>{_AT})|(?P<dot>{_DOT})|(?P<spoken>{_SPOKEN})"
 _DISGUISED_SIGNS = re.compile(_SIGNS, re.IGNORECASE)
 _DISGUISED_DIGITS = re.compile(rf"{_SIGNS}|(?P<plus>{_PLUS})|(?P<spelled>{_SPELLED})", re.IGNORECASE)
@@ -178,7 +187,9 @@ def _rewrite(match: re.Match) -> list[tuple[str, int, int]]:
             for word in _DIGIT_WORD.finditer(match[0])
         ]
     if kind == "spoken":
-        kind = match[0].strip().lower()
+        kind, text, at = match[0].strip().lower(), match.string, match.start()
+        if kind == "at" and _PLAIN_HOST.match(text, match.end()) and not _ANNOUNCED.search(text[max(0, at - 99) : at + 1]):
+            return [(match[0], at, match.end())]
     return [("@" if kind == "at" else ".", match.start(), match.end())]
 
 

@@ -65,9 +65,12 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shards_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of every document, with shards of near-equal bytes."""
-    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return sharding.assign_shards(docs, SHARDS).select(
-        "doc_id", "placed.size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", sharding.text_size().alias("bytes"), F.xxhash64("text").alias("spot"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+    )
+    return sharding.assign_shards(docs, SHARDS, size=F.col("bytes"), spot=F.col("spot")).select(
+        "doc_id", "placed.size", "text_crc32",
         F.lit("bytes").alias("law"), "placed.shard", "placed.slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )

@@ -36,18 +36,20 @@ _UUID = r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
 _WORD_WITH_NUMBER = r"(?![a-z0-9]{20})[a-z]++[0-9]{1,4}+[a-z]*+"
 _PART = rf"(?>(?:{_UUID}|[a-z]++|{_WORD_WITH_NUMBER}|[a-z0-9]{{1,9}})(?![a-z0-9]))"
 
+_WORDS = r"(?:(?>[A-Z]?[a-z]++)++|[A-Z]++|[0-9]{1,4}+)"
+
 #: Strings that look random but are no secrets.
 ALLOWED = (
     _UUID,
     r"[0-9+/_=-]+",  # numbers, dates and rules
-    r"([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})([-_/+=]+([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[-_/+=]*",  # words
+    rf"/?{_WORDS}(?:[-_/+=]++{_WORDS})*+[-_/+=]*",  # words, also written together (aLongName)
     rf"/?(?:{_PART}[-_/]++)++[a-z]+",  # path or slug
 )
 
 WINDOW = 20
 
 #: Least bits per character in a window, by the class its characters fall in.
-LIMITS = {"hex": 3.0, "one_case": 3.6, "mixed": 3.7}
+LIMITS = {"hex": 3.0, "one_case": 3.6, "mixed": 3.7, "letters": 3.8}
 
 _HEX_CHARS = frozenset("0123456789abcdefABCDEF")
 _BITS = [0.0, *(n * log2(n) for n in range(1, 4096))]
@@ -94,11 +96,13 @@ def random_stretches(
         if end > window:
             count(string[end - window - 1], -1)
         if end >= window:
-            if other == 0:
+            if not digits:  # letters of one case are too much like words to be judged
+                kind = "letters" if upper and lower else None
+            elif other == 0:
                 kind = "hex"
             else:
-                kind = "mixed" if upper and lower and digits else "one_case"
-            if digits and log2(window) - total / window >= limits[kind]:
+                kind = "mixed" if upper and lower else "one_case"
+            if kind and log2(window) - total / window >= limits[kind]:
                 start = end - window
                 if found and found[-1][1] >= start:
                     found[-1] = (found[-1][0], end)
@@ -135,8 +139,9 @@ def scan_secrets(docs: DataFrame, scanner: SecretScanner | None = None) -> DataF
     """Secrets of each document, searched over its whole text.
 
     Returns doc_id, n_assign, n_access, n_hex, base_sha256 (digest of the pattern
-    spans), spans (all spans as ``kind:start:end``) and n_entropy. A null or empty
-    text has no spans. Repeated rows give repeated results.
+    spans), spans (all spans as ``kind:start:end``) and n_entropy. Random letters of one
+    case without any digit are taken for words. A null or empty text has no spans. Repeated
+    rows give repeated results.
     """
     scanner = scanner or SecretScanner()
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from zlib import crc32
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 #: Places on the ring, and cells into which the texts of a place are dealt. A cell is the
 #: least that moves, so equal texts stay together. Only a cell that holds more than one part
@@ -49,17 +49,28 @@ def fill_ring(loads: dict[int, int], shards: int, slack: float = SLACK) -> list[
     return parts
 
 
-def assign_shards(docs: DataFrame, shards: int, slack: float = SLACK) -> DataFrame:
+def text_size() -> Column:
+    """UTF-8 bytes of a text plus 1; null has none."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
+
+
+def assign_shards(
+    docs: DataFrame, shards: int, slack: float = SLACK, size: Column | None = None, spot: Column | None = None
+) -> DataFrame:
     """Shard and slot of each document.
 
     Returns the columns of ``docs`` with a struct ``placed`` of size (UTF-8 bytes of the text
     plus 1; null has none), shard (from 0) and slot (place in the shard, gapless from 0). The
     sizes of the shards differ by the slack and one cell of texts. Equal texts share a shard
-    unless they are many. Null texts lie together on the ring. Repeated rows get slots of their own. A column called placed is replaced.
+    unless they are many. Null texts lie together on the ring. Repeated rows get slots of their
+    own. Columns called placed or large_cell are replaced or left out.
+
+    Documents without their texts can be placed by ``size`` and ``spot``, columns of ``docs`` that
+    hold the text_size and the xxhash64 of the text. Then no text is shuffled.
     """
     docs = docs.drop("placed", "large_cell")
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    spot = F.xxhash64("text")
+    size = text_size() if size is None else size
+    spot = F.xxhash64("text") if spot is None else spot
     arc, cell = F.pmod(spot, F.lit(ARCS)).cast("int"), F.pmod(F.shiftright(spot, 10), F.lit(CELLS)).cast("int")
     texts = (
         docs.select(arc.alias("arc"), cell.alias("cell"), size.alias("size"))
@@ -100,8 +111,8 @@ def assign_shards(docs: DataFrame, shards: int, slack: float = SLACK) -> DataFra
     of = F.col("placed")
     # The number of cells is bounded, so every executor can hold them.
     joined = keyed.join(F.broadcast(placed), (arc == of["arc"]) & (cell == of["cell"]))
-    order = "row_number() over (partition by placed.arc, placed.cell order by doc_id, xxhash64(text))"
-    slot = (of["first"] + F.expr(order) - 1).alias("slot")
+    order = F.row_number().over(Window.partitionBy("placed.arc", "placed.cell").orderBy("doc_id", spot))
+    slot = (of["first"] + order - 1).alias("slot")
     return joined.select(
         *[docs[name] for name in docs.columns],
         F.struct(size.alias("size"), of["shard"].alias("shard"), slot).alias("placed"),

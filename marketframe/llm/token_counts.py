@@ -1,9 +1,9 @@
 """Exact token counts of whole texts, however long.
 
 Huge documents are encoded in overlapping chunks. Two neighbouring chunks are spliced
-at a position where both have a token boundary and a word ends before a space: no
-token of a byte-level vocabulary spans such a place, whatever stands further left or
-right. Where an overlap holds no such position it is doubled, in the end to the rest
+at a position where both have a token boundary and a run of letters, digits or signs
+ends: no token of a byte-level vocabulary spans such a place, whatever stands further
+left or right. Where an overlap holds no such position it is doubled, in the end to the rest
 of the text. Shorter documents are encoded whole; as they are full of words met
 before, their stable pieces are looked up and only new ones are encoded.
 """
@@ -13,7 +13,9 @@ from __future__ import annotations
 import os
 import re
 from collections import ChainMap
+from collections.abc import Sequence
 from functools import lru_cache
+from unicodedata import category
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -48,6 +50,8 @@ class TokenCounter:
         self.tokenizer = load_tokenizer(path)
         self.chunk, self.overlap = chunk, overlap
         self.seen: dict[str, int] = {}
+        #: Strings that are one token wherever they stand.
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def count(self, texts: list[str]) -> list[int]:
         """Token counts of some texts."""
@@ -85,7 +89,7 @@ class TokenCounter:
             while True:
                 overlap = min(overlap, self.chunk // 2)
                 following = self._token_ends(text, stop - overlap, stop - overlap + self.chunk)
-                cut = common_boundary(text, stop - overlap, stop, ends, following)
+                cut = common_boundary(text, stop - overlap, stop, ends, following, self.special)
                 if cut is not None:
                     break
                 if overlap == self.chunk // 2:
@@ -122,22 +126,28 @@ def stable_pieces(text: str) -> list[str]:
 
 
 def common_boundary(
-    text: str, start: int, stop: int, left: np.ndarray, right: np.ndarray
+    text: str, start: int, stop: int, left: np.ndarray, right: np.ndarray, special: Sequence[str] = ()
 ) -> int | None:
-    """A stable position inside text[start:stop] where a token of both encodings ends.
+    """A stable position inside text[start:stop] where a token of both encodings ends, and not
+    within one of the ``special`` strings.
 
     The last one is taken, as far as possible from where the right encoding began.
     """
-    at = text.rfind(" ", start + 1, stop)
-    while at > start:
-        if not text[at - 1].isspace() and all(
-            (i := np.searchsorted(ends, at)) < len(ends) and ends[i] == at for ends in (left, right)
-        ):
-            return at
-        at = text.rfind(" ", start + 1, at)
+    for at in np.intersect1d(left, right)[::-1].tolist():
+        if start < at < stop and is_stable(text[at - 1], text[at]):
+            if not any(string in text[max(0, at - len(string) + 1) : at + len(string) - 1] for string in special):
+                return at
     return None
 
 
+def is_stable(before: str, after: str) -> bool:
+    """Whether tokens always end between two characters: one that is not white space, and one of
+    another kind (letter, digit, white space or sign). An apostrophe may belong to what follows."""
+    kinds = [" " if char.isspace() else category(char)[0] for char in (before, after)]
+    kinds = [kind if kind in " LN" else "sign" for kind in kinds]
+    return kinds[0] != " " and kinds[0] != kinds[1] and before != "'"
+
+
 @lru_cache(1)
 def _counter(path: str) -> TokenCounter:
     """The counter of this worker; it stays between tasks, with what it remembers."""

@@ -11,16 +11,25 @@ from marketframe.llm import decontaminate, mixing, sharding
 from marketframe.llm.mixing import MixTarget
 
 
-def shingles(text, words=5):
-    parts = (text or "").encode().lower().split()
-    width = min(words, len(parts))
-    return {(width, *parts[i : i + width]) for i in range(len(parts) - width + 1)} if parts else set()
+def words_of(text):
+    return (text or "").encode().lower().split()
+
+
+def runs(text, width):
+    words = words_of(text)
+    return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)} if width else set()
+
+
+def containment(item, text):
+    """Share of an item's runs of five words, or of all its words if they are fewer, in a text."""
+    width = min(5, len(words_of(item)))
+    return len(runs(item, width) & runs(text, width)) / max(1, len(runs(item, width)))
 
 
 def test_leaks_equal_those_of_all_pairs(make_docs, spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "PASS_CHARS", 2000)
     draw = random.Random(6)
-    items = [" ".join(f"i{k}w{j}" for j in range(draw.randint(3, 60))) for k in range(40)] + [None, ""]
+    items = [" ".join(f"i{k}w{j}" for j in range(draw.choice([1, 2, 3, 4, 5, 9, 60]))) for k in range(40)] + [None, ""]
     texts = [None, "", items[0]]
     for _ in range(80):
         words = [f"t{draw.randrange(10**6)}" for _ in range(draw.choice([0, 30, 400]))]
@@ -32,9 +41,8 @@ def test_leaks_equal_those_of_all_pairs(make_docs, spark, monkeypatch):
     docs = make_docs(texts)
     found = {(r.doc_id, r.item_id): r.containment for r in decontaminate.find_leaks(docs, table).collect()}
     expected = {
-        (d, i): len(shingles(item) & shingles(text)) / len(shingles(item))
-        for d, text in enumerate(texts) for i, item in enumerate(items)
-        if shingles(item) and len(shingles(item) & shingles(text)) >= 0.8 * len(shingles(item))
+        (d, i): containment(item, text)
+        for d, text in enumerate(texts) for i, item in enumerate(items) if containment(item, text) >= 0.8
     }
     assert found == pytest.approx(expected)
     clean = decontaminate.drop_leaks(docs, table)
@@ -43,6 +51,16 @@ def test_leaks_equal_those_of_all_pairs(make_docs, spark, monkeypatch):
     assert decontaminate.find_leaks(docs, table.where("false")).count() == 0
 
 
+def test_short_items_are_found_inside_documents_whatever_their_ids(make_docs, spark):
+    docs = make_docs(["Q: Capital of France Paris is it", "capital of France", "Paris is the capital", None])
+    for kind, ids in (("string", ["a", "b", None]), ("int", [7, 8, None])):
+        items = zip(ids, ["capital of France Paris", "paris", "of Paris"])
+        table = spark.createDataFrame(list(items), f"item_id {kind}, text string")
+        found = decontaminate.find_leaks(docs, table)
+        assert sorted((row.doc_id, row.item_id) for row in found.collect()) == [(0, ids[0]), (0, ids[1]), (2, ids[1])]
+        assert dict(found.dtypes)["item_id"] == kind
+
+
 def test_driver_holds_the_items_of_one_pass_only(make_docs, spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "PASS_CHARS", 300)
     build, built = decontaminate.ItemIndex.build, []

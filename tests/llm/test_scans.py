@@ -1,6 +1,7 @@
 """Secret and personal-data scans against plain regular expressions. All credentials and
 personal data here are made up for the tests."""
 
+import math
 import random
 import re
 
@@ -162,3 +163,47 @@ def test_a_plain_fragment_does_not_hide_the_whole():
     base = secret_scan.base_spans(secret)
     assert [kind for _, kind, _ in base] == ["hex"]
     assert secret_scan.SecretScanner().added_spans(secret, base) == [(0, "entropy", len(secret))]
+
+
+def test_places_are_no_addresses():
+    for text in [
+        "available at example.com", "she works at amazon.com", "look at github.com", "we met at noon.Then he left",
+        "arrive at node.js", "contact us at example.com", "listen to music at example.com",
+    ]:
+        assert disguised(text) == [], text
+    for text in ["write to jane at example.com", "my e-mail address is jane at example.com", "email: jane at example.com"]:
+        assert disguised(text) == [("email", "jane at example.com")], text
+
+
+def test_random_letters_are_found_and_words_are_not():
+    draw = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    scanner = secret_scan.SecretScanner()
+    secrets = ["".join(draw.choices(letters, k=40)) for _ in range(300)]  # made up here
+    assert sum(bool(scanner.added_spans(f"key {text} end", [])) for text in secrets) >= 270
+    for text in [
+        "getUserAccountBalanceFromDatabase", "a-long-slug-of-many-different-words", "/Articles/TheQuickBrownFoxJumps/Over",
+        "Donaudampfschifffahrtsgesellschaft", "PneumonoultramicroscopicSilicovolcanoconiosis",
+    ]:
+        assert scanner.added_spans(text, []) == [], text
+
+
+def test_sliding_entropy_equals_a_direct_calculation():
+    draw = random.Random(6)
+    for _ in range(300):
+        text = "".join(draw.choices("abcdefxyzABCXYZ0123456789-"[draw.randint(0, 9) :], k=draw.randint(5, 45)))
+        covered = set()
+        for start in range(len(text) - secret_scan.WINDOW + 1):
+            part = text[start : start + secret_scan.WINDOW]
+            upper, lower, digit = (any(map(test, part)) for test in (str.isupper, str.islower, str.isdigit))
+            if not digit:
+                kind = "letters" if upper and lower else None
+            elif re.fullmatch("[0-9a-fA-F]+", part):
+                kind = "hex"
+            else:
+                kind = "mixed" if upper and lower else "one_case"
+            shares = [part.count(char) / len(part) for char in set(part)]
+            if kind and -sum(p * math.log2(p) for p in shares) >= secret_scan.LIMITS[kind] - 1e-12:
+                covered.update(range(start, start + len(part)))
+        found = {i for start, end in secret_scan.random_stretches(text) for i in range(start, end)}
+        assert found == covered, text

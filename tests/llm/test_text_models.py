@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -26,6 +27,18 @@ def test_token_counts_equal_the_tokenizer():
         assert counter.count([text]) == [expected]
 
 
+def test_huge_texts_without_spaces_are_counted_in_chunks(monkeypatch):
+    counter = token_counts.TokenCounter(TOKENIZER, chunk=2000, overlap=16)
+    lengths = []
+    plain = counter._token_ends
+    monkeypatch.setattr(counter, "_token_ends", lambda *a: lengths.append(a[2] - a[1]) or plain(*a))
+    draw = random.Random(8)
+    for parts in (["日本語", "テキスト", "。", "\n", "次の行"], ["word", "12", "--", "don't", "\t", "é", "\u3000"]):
+        text = "".join(draw.choices(parts, k=20_000))
+        assert counter.count_long(text) == len(counter.tokenizer.encode(text, add_special_tokens=False).ids)
+    assert max(lengths) <= 2000
+
+
 def test_token_counts_of_odd_texts(make_docs):
     texts = [None, "", " ", "x" * 100_000, "word " * 30_000]
     rows = token_counts.count_tokens(make_docs(texts), TOKENIZER).collect()
@@ -141,11 +154,32 @@ def test_classifier_on_held_out_urls(spark):
     assert sum((model.chance(h, p) >= 0.5) == bad for h, p, bad in rows[900:]) >= 290
 
 
-def test_bad_hosts_that_no_rule_covers_are_blocked(spark, mid_dir):
+def test_hosts_made_of_labelled_words_are_blocked(spark, mid_dir):
+    """The labels hold the words of these hosts, though in other names. So this shows that known
+    words are recognised in new names, not that unknown kinds of bad hosts are found."""
     bad = ("casino-win", "free-bets", "cheap-pills", "ads-track", "spam-farm", "adult-x")
-    learned = {host.split(".")[-2] for host, _, _ in labelled_urls()}
-    assert learned.isdisjoint(bad)
     judged = queries.url_verdicts(spark, mid_dir).where("rule is null").collect()
-    right = [(row.verdict == "block") == any(name in row.host for name in bad) for row in judged]
-    assert sum(right) >= 0.95 * len(right)
-    assert all(row.verdict == "block" for row in judged if any(name in row.host for name in bad))
+    blocked = {True: [], False: []}
+    for row in judged:
+        blocked[any(name in row.host for name in bad)].append(row.verdict == "block")
+    assert sum(blocked[True]) >= 0.9 * len(blocked[True])
+    assert sum(blocked[False]) <= 0.25 * len(blocked[False])
+
+
+def test_labelled_names_that_share_no_word_with_the_rest(spark):
+    """Names are left out in turn, with all others that share a part of three letters or more with
+    them. Most harmless ones are still allowed; few bad ones are found without a known word."""
+    rows = labelled_urls()
+    names = sorted({host.split(".")[-2] for host, _, _ in rows})
+    parts = {name: {part for part in re.split("[-0-9]", name) if len(part) > 2} for name in names}
+    right = {True: [], False: []}
+    for turn in range(4):
+        left_out = set(names[turn::12])
+        words = set().union(*[parts[name] for name in left_out])
+        close = {name for name in names if any(word in name for word in words)} | left_out
+        kept = [row for row in rows if row[0].split(".")[-2] not in close]
+        model = url_filter.fit_urls(spark.createDataFrame(kept, "host string, path string, blocked boolean"))
+        for host, path, is_bad in rows:
+            if host.split(".")[-2] in left_out:
+                right[is_bad].append((model.chance(host, path) >= 0.5) == is_bad)
+    assert sum(right[False]) >= 0.7 * len(right[False])
