@@ -662,7 +662,7 @@ def stream_daily_bars(spark: SparkSession, feed_dir: str) -> DataFrame:
                          available_now=True)
     q.awaitTermination()
     keys = ["stock_id", "trade_date"]
-    loads.append_with_ids(store, "daily_bars", read_latest(store, "daily_bars_changes", None, keys))
+    loads.upsert_bars(store, read_latest(store, "daily_bars_changes", None, keys))
     return read_stored(store, "daily_bars").select(*BAR_COLUMNS[1:])
 
 

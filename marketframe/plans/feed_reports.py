@@ -122,7 +122,9 @@ def price_gaps(feeds) -> DataFrame:
         .select(F.col("exchange").alias("exchange_id"),
                 parse_date("cal_date", "cal_date").alias("day"),
                 (F.col("is_open") == "1").alias("open"))
-    prices = feeds.prices().select("ts_code", parse_date("trade_date", "trade_date").alias("day")) \
+    # One row per stock and day, combined before any shuffle, so that re-deliveries never meet.
+    prices = feeds.prices().select("ts_code", "trade_date").distinct() \
+        .select("ts_code", parse_date("trade_date", "trade_date").alias("day")) \
         .withColumn("stock_id", to_stock_id("ts_code")) \
         .join(stocks, "stock_id")
     span = prices.groupBy("ts_code", "exchange_id").agg(
@@ -140,7 +142,7 @@ def price_gaps(feeds) -> DataFrame:
     opened = merged.withColumn("opened", F.sum("opens").over(w)).where("ts_code is not null") \
         .groupBy("ts_code").agg((F.max("opened") - F.min("opened")).cast("long").alias("open_days"))
     ranged = span.join(opened, "ts_code").select("ts_code", "first_date", "last_date", "open_days")
-    traded = prices.select("ts_code", "exchange_id", "day").distinct() \
+    traded = prices.select("ts_code", "exchange_id", "day") \
         .join(cal.where("open").select("exchange_id", "day"), ["exchange_id", "day"]) \
         .groupBy("ts_code").agg(F.count(F.lit(1)).alias("traded_days"))
     out = ranged.join(traded, "ts_code", "left") \
@@ -371,10 +373,11 @@ UNKNOWN_FEED_CODES_SQL = " UNION ALL ".join(
 def rows_after_delisting(feeds) -> DataFrame:
     stocks = loads.build_stocks(feeds.read("listings")).where(F.col("delisted_on").isNotNull()) \
         .select("stock_id", "delisted_on")
-    p = feeds.prices().select("ts_code", parse_date("trade_date", "trade_date").alias("trade_date")) \
+    p = feeds.prices().groupBy("ts_code", "trade_date").agg(F.count(F.lit(1)).alias("rows")) \
+        .select("ts_code", parse_date("trade_date", "trade_date").alias("trade_date"), "rows") \
         .withColumn("stock_id", to_stock_id("ts_code"))
     j = p.join(stocks, "stock_id").where(F.col("trade_date") >= F.col("delisted_on"))
-    return j.groupBy("ts_code", "trade_date", "delisted_on").agg(F.count(F.lit(1)).alias("rows"))
+    return j.select("ts_code", "trade_date", "delisted_on", "rows")
 
 
 PRICE_GAPS_SQL = f"""

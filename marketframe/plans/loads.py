@@ -64,6 +64,12 @@ def replace_with_ids(store: TableStore, table: str, rows: DataFrame) -> None:
     store.replace(table, _conform(rows, table), meta=_max_id_fact(0))
 
 
+def upsert_bars(store: TableStore, bars: DataFrame) -> None:
+    """Bring stored bars up to date by stock and day: known ones keep their ids, new ones get one."""
+    stored = read_stored(store, "daily_bars")
+    replace_with_ids(store, "daily_bars", upsert_by_key(stored, bars, ["stock_id", "trade_date"]))
+
+
 # Per-stock cursors of the stored bars, kept next to them so a daily run reads
 # one row per stock instead of scanning the whole bar history.
 BAR_CURSORS = "daily_bars_cursors"

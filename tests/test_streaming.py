@@ -184,3 +184,20 @@ def test_calendar_stream_keeps_the_stored_days(spark):
     rows = loads.read_stored(store, "trading_days").collect()
     assert sorted(str(r.trade_date) for r in rows) == ["2020-01-02", "2020-01-03"]
     assert len({r.id for r in rows}) == 2 and {r.exchange_id for r in rows} == {"SSE"}
+
+
+def test_bars_upserted_twice_stay_single(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    row = "'600000-SH' as stock_id, date'2024-01-0{}' as trade_date, {}D as close"
+    first = spark.range(1).selectExpr(*row.format(2, 1.5).split(", ")).union(
+        spark.range(1).selectExpr(*row.format(3, 2.5).split(", ")))
+    loads.upsert_bars(store, first)
+    ids = {r.trade_date.day: r.id for r in loads.read_stored(store, "daily_bars").collect()}
+    later = first.where("close > 2").selectExpr("stock_id", "trade_date", "close + 1 as close").union(
+        spark.range(1).selectExpr(*row.format(4, 9.0).split(", ")))
+    for _ in range(2):
+        loads.upsert_bars(store, later)
+    found = {r.trade_date.day: (r.id, r.close) for r in loads.read_stored(store, "daily_bars").collect()}
+    assert loads.read_stored(store, "daily_bars").count() == 3
+    assert {day: close for day, (_, close) in found.items()} == {2: 1.5, 3: 3.5, 4: 9.0}
+    assert {day: found[day][0] for day in ids} == ids
