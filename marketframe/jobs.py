@@ -466,7 +466,41 @@ def forecast_price_reaction(spark: SparkSession, feed_dir: str) -> DataFrame:
                     daily_bars(feeds, measures=("close", "adj_factor")))
 
 
+def daily_multiples(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load the daily bars, work out their multiples from announced results, and store them on
+    the bars, where the valuation snapshot reads them."""
+    from .operators.tables import update_columns
+    from .plans.research import daily_multiples as multiples
+    feeds = feeds_of(spark, feed_dir)
+    store = _store_with_stocks(spark, feeds, "daily_multiples")
+    loads.run_load_daily_bars(store, feeds, RUN_DATE)
+    bars = read_stored(store, "daily_bars")
+    found = multiples(bars, feeds.balance_sheets(), feeds.income(), feeds.cash_flows(), feeds.express()).checkpoint()
+    loads.replace_with_ids(store, "daily_bars",
+                           update_columns(bars, found, ["stock_id", "trade_date"], list(MULTIPLES)))
+    return found
+
+
+def stock_peers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The ten stocks that move most closely with each stock."""
+    from .plans.research import stock_peers as peers
+    return peers(_bars(spark, feed_dir, "close", "adj_factor"))
+
+
+def estimate_full_year_results(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Full-year revenue and profit estimated from nine months and earlier years."""
+    from .plans.research import estimate_full_year_results as estimate
+    return estimate(_financials(feeds_of(spark, feed_dir)))
+
+
 # ------------------------------------------------------------- index jobs
+def index_beta(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How each stock moved with the indexes it belongs to over the last 120 days."""
+    from .plans.research import index_beta as beta
+    feeds = feeds_of(spark, feed_dir)
+    return beta(feeds.index_weights(), daily_bars(feeds, measures=("close", "adj_factor")))
+
+
 def index_performance(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Daily course of each index, rebuilt from its members' adjusted prices."""
     from .plans.backtests import index_performance as performance
