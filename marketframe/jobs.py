@@ -407,6 +407,14 @@ def valuation_backtest(spark: SparkSession, feed_dir: str) -> DataFrame:
                     _month_ends(feeds, "2017-01", "2025-12"))
 
 
+def valuation_strategies(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Value over time of portfolios of the stocks cheapest against their own history."""
+    from .plans.backtests import valuation_strategies as strategies
+    feeds = feeds_of(spark, feed_dir)
+    return strategies(daily_bars(feeds, measures=(*MULTIPLES, "close", "adj_factor")),
+                      _month_ends(feeds, "2017-01", "2025-12"))
+
+
 # --------------------------------------------------------- financial jobs
 def _financials(feeds: Feeds) -> DataFrame:
     """The financials a load from an empty store writes, checkpointed once so
@@ -717,6 +725,22 @@ def stream_forecasts(spark: SparkSession, feed_dir: str) -> DataFrame:
     return read_stored(store, "forecasts")
 
 
+def stream_missing_prices(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Alerts for every stretch of five or more open days on which a listed stock has no prices."""
+    from .schemas import FEED_SCHEMAS
+    from .streaming.latest import read_feed_stream
+    from .streaming.missing_prices import ALERTS, MissingPriceBatches
+
+    feeds = feeds_of(spark, feed_dir)
+    store, ckpt = _stream_store(spark, "stream_missing_prices")
+    watch = MissingPriceBatches(store, known_stocks(feeds), loads.open_days(feeds.calendar()))
+    stream = read_feed_stream(spark, feeds.stream_path("daily_prices"), FEED_SCHEMAS["daily_prices"])
+    q = stream.writeStream.option("checkpointLocation", f"{ckpt}/prices") \
+        .foreachBatch(watch).trigger(availableNow=True).start()
+    q.awaitTermination()
+    return store.read(ALERTS)
+
+
 class ForecastBatches:
     """``foreachBatch`` target: adds the announcements of each micro-batch once."""
 

@@ -115,8 +115,12 @@ class TableStore:
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """The committed rows of ``table``. A table never written reads as an
         empty frame of ``schema``, or None when no schema is given."""
-        _, commit = self._latest_commit(table)
-        paths = [f"{self.root}/{table}/{s}" for s in commit["segments"]]
+        return self.read_segments(table, self.segments(table), schema)
+
+    def read_segments(self, table: str, segments: list[str], schema: T.StructType | None = None
+                      ) -> DataFrame | None:
+        """The rows of some segments, which may be those of an earlier commit."""
+        paths = [f"{self.root}/{table}/{s}" for s in segments]
         if not paths:
             return None if schema is None else self.spark.createDataFrame([], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)

@@ -98,3 +98,34 @@ def test_forecasts_before_the_first_and_after_the_last_bar(spark):
         ("600002-SH", dt.date(2019, 12, 31), None, None, None),
     ]
     assert all(r.after_date is None and r.after_growth is None and r.type is None for r in rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_strategies_equal_a_simulation(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    got = jobs.valuation_strategies(spark, folder).toPandas()
+    bars = jobs.daily_bars(jobs.feeds_of(spark, folder), measures=("close", "adj_factor")).toPandas()
+    ranks = jobs.monthly_valuation_snapshots(spark, folder).toPandas()
+    months = sorted(got["month_end"].unique())
+    valid = bars[(bars["close"] > 0) & (bars["adj_factor"] > 0)].sort_values("trade_date")
+    prices = {m: (valid[valid["trade_date"] <= m].groupby("stock_id").last().eval("close * adj_factor")) for m in months}
+    present = {m: set(bars.loc[bars["trade_date"] == m, "stock_id"]) & set(prices[m].index) for m in months}
+    by_month = dict(list(ranks.groupby("month_end")))
+    assert len(got) == 24 * len(months)
+    for (multiple, size, interval), rows in got.groupby(["multiple", "size", "interval"]):
+        value, shares = 1.0, {}
+        found = rows.set_index("month_end")
+        for i, month in enumerate(months):
+            if i and shares:
+                grown = {s: share * prices[month][s] / prices[months[i - 1]][s] for s, share in shares.items()}
+                value *= sum(grown.values())
+                shares = {s: share / sum(grown.values()) for s, share in grown.items()}
+            if i % interval == 0:
+                some = by_month.get(month, ranks[:0]).dropna(subset=[f"{multiple}_rank"])
+                some = some[some["stock_id"].isin(present[month])].sort_values([f"{multiple}_rank", "stock_id"])
+                chosen = some["stock_id"].tolist()[:size]
+                after = {s: 1 / len(chosen) for s in chosen}
+                value *= 1 - 0.001 * sum(abs(after.get(s, 0) - shares.get(s, 0)) for s in {*after, *shares})
+                shares = after
+            assert found.loc[month, "holdings"] == len(shares)
+            assert found.loc[month, "value"] == pytest.approx(value)
