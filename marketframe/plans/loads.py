@@ -22,7 +22,7 @@ from ..functions.columns import (
 from ..operators.dedup import keep_by_priority, keep_last_version, keep_latest_seq, keep_max_by
 from ..operators.incremental import after_last_actual, calendar_delta, filter_load_window, load_windows
 from ..operators.tables import BROADCAST_MAX_ROWS, assign_ids, max_id, update_columns, upsert_by_key
-from ..schemas import FLOW_BAR_COLUMNS, FLOW_FEED_COLUMNS, MULTIPLES, STORED_SCHEMAS, VALUATION_COLUMNS
+from ..schemas import FLOW_BAR_COLUMNS, FLOW_FEED_COLUMNS, KEYS, MULTIPLES, STORED_SCHEMAS, VALUATION_COLUMNS
 from ..sources.feeds import CALENDAR_EXCHANGES, INDEX_MARKETS, LISTING_STATUSES, exchange_rows
 from ..sources.store import TableStore
 
@@ -495,24 +495,40 @@ def run_load_forecasts(store: TableStore, feeds, as_of: dt.date) -> None:
     append_with_ids(store, "forecasts", build_forecasts(notices, windows))
 
 
+#: When each notice stored by the stream arrived, by the key of its forecast.
+FORECAST_ARRIVALS = "forecast_arrivals"
+
+
 def add_forecasts(store: TableStore, notices: DataFrame, as_of: dt.date,
                   batch: tuple[str, int] | None = None) -> None:
-    """Append each announcement not stored yet, whatever day it carries.
+    """Store each announcement, whatever day it carries; of several for one stock, period and
+    day, the latest to arrive stays.
 
-    Unlike the daily load there is no date cursor and no choice among the notices
-    of a period, so the result does not depend on how or in which order they land.
+    Unlike the daily load there is no date cursor and no choice among the days of a period. The
+    arrival of each stored notice is kept beside the forecasts and committed first, so neither
+    the order of batches nor a stop and restart changes the result.
     """
-    stored = read_stored(store, "forecasts")
     windows, _ = _stage_windows(
         load_windows(read_stored(store, "stocks"), None, "published_on", as_of))
     f = _with_stock_id(notices).where(F.col("ann_date").isNotNull())
     f = f.withColumn("ann", parse_date("ann_date", "ann_date"))
     rows = _forecast_rows(filter_load_window(f, windows, F.col("ann")), "_seq")
-    keys = ["stock_id", "year", "period", "published_on"]
-    first = keep_max_by(rows, keys, [-F.col("_seq")]).drop("_seq")
-    keyed = stored.select(*[F.col(k).alias(f"stored_{k}") for k in keys])
-    same = [F.col(k).eqNullSafe(F.col(f"stored_{k}")) for k in keys]
-    append_with_ids(store, "forecasts", first.join(keyed, same, "left_anti"), batch=batch)
+    keys = list(KEYS["forecasts"])
+    latest = keep_max_by(rows, keys, [F.col("_seq")])
+    arrived = store.read(FORECAST_ARRIVALS)
+    if arrived is not None:
+        latest = latest.join(arrived.withColumnRenamed("_seq", "stored_seq"), keys, "left") \
+            .where("stored_seq is null or _seq >= stored_seq").drop("stored_seq")
+    latest = latest.checkpoint()
+    new = latest.select(*keys, "_seq")
+    arrived = new if arrived is None else arrived.unionByName(new).groupBy(*keys).agg(F.max("_seq").alias("_seq"))
+    store.replace(FORECAST_ARRIVALS, arrived)
+    stored, latest = read_stored(store, "forecasts"), latest.drop("_seq")
+    if latest.join(stored, keys, "left_semi").isEmpty():
+        append_with_ids(store, "forecasts", latest, batch=batch)
+    else:
+        store.replace("forecasts", _conform(upsert_by_key(stored, latest, keys), "forecasts"), batch=batch,
+                      meta=_max_id_fact(0))
 
 
 # --------------------------------------------------------------------- valuation

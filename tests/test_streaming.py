@@ -156,13 +156,15 @@ def _stream(spark, root, name, batches, target):
 
 
 def test_notices_may_land_in_any_order(spark):
-    """Made-up notices: the rows do not depend on how they are cut into batches."""
+    """Made-up notices: the rows do not depend on how they are cut into batches, and of two for
+    one stock, period and day the latest to arrive stays."""
     from helpers import land, listing
 
     first = ("600001.SH", "20200110", "20191231", "预增", 10.0, 20.0, "a", 1)
     second = ("600001.SH", "20200410", "20200331", "预增", 30.0, 40.0, "b", 2)
+    revised = ("600001.SH", "20200110", "20191231", "预增", 11.0, 21.0, "corrected", 3)
     results = []
-    for batches in ([[first, second]], [[second], [first]], [[first], [second], [first]]):
+    for batches in ([[first, second, revised]], [[second, revised], [first]], [[first], [second], [revised], [first]]):
         root = new_run_folder(spark, "stream-notices")
         feeds = land(spark, f"{root}/feeds", {"listings": [listing("600001.SH", "L", 1, "20190102")]})
         store = TableStore(spark, f"{root}/store")
@@ -171,6 +173,7 @@ def test_notices_may_land_in_any_order(spark):
         rows = loads.read_stored(store, "forecasts").drop("id").collect()
         results.append(sorted(map(str, rows)))
     assert len(results[0]) == 2 and results[0] == results[1] == results[2]
+    assert "corrected" in results[0][0] + results[0][1]
 
 
 def test_calendar_stream_keeps_the_stored_days(spark):
