@@ -415,6 +415,15 @@ def valuation_strategies(spark: SparkSession, feed_dir: str) -> DataFrame:
                       _month_ends(feeds, "2017-01", "2025-12"))
 
 
+def monthly_stock_features(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Valuation, price, money flow and results of every stock and month, without look-ahead."""
+    from .plans import features
+    feeds = feeds_of(spark, feed_dir)
+    return features.monthly_stock_features(
+        daily_bars(feeds, measures=features.FEATURE_MEASURES), _month_ends(feeds, "2016-01", "2025-12"),
+        dt.date(2017, 1, 1), feeds.balance_sheets(), feeds.income(), feeds.cash_flows(), feeds.express())
+
+
 # --------------------------------------------------------- financial jobs
 def _financials(feeds: Feeds) -> DataFrame:
     """The financials a load from an empty store writes, checkpointed once so
