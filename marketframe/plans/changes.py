@@ -34,9 +34,8 @@ def compare_tables(before: DataFrame, after: DataFrame, keys, match=None) -> Dat
 
 def _changes_of(store: TableStore, table: str, published: list[str], current: list[str]) -> DataFrame:
     schema, keys = STORED_SCHEMAS[table], KEYS[table]
-    if current[: len(published)] == published:
-        # Only appended to: what came before need not be read.
-        published, current = [], current[len(published):]
+    # Segments of both states hold the same rows and need not be read.
+    published, current = [s for s in published if s not in current], [s for s in current if s not in published]
     # A revised forecast adds a row with the same key, so those rows are known by their ids.
     return compare_tables(store.read_segments(table, published, schema), store.read_segments(table, current, schema),
                           keys, ["id"] if table == "forecasts" else None)

@@ -64,6 +64,16 @@ def replace_with_ids(store: TableStore, table: str, rows: DataFrame) -> None:
     store.replace(table, _conform(rows, table), meta=_max_id_fact(0))
 
 
+def rewrite_bars(store: TableStore, segments: list[str], rows: DataFrame, after: int) -> None:
+    """Put bars that carry ids in the place of some segments, one new segment per year.
+
+    ``after`` is the greatest id stored so far. Ordered by day, each file covers few of them.
+    """
+    by_day = _conform(rows, "daily_bars").repartitionByRange("trade_date").sortWithinPartitions("trade_date", "stock_id")
+    store.rewrite("daily_bars", segments, by_day.withColumn("year", F.year("trade_date")), "year",
+                  meta=_max_id_fact(after))
+
+
 def upsert_bars(store: TableStore, bars: DataFrame) -> None:
     """Bring stored bars up to date by stock and day: known ones keep their ids, new ones get one."""
     stored = read_stored(store, "daily_bars")

@@ -100,29 +100,40 @@ def repair_daily_bars(store: TableStore, feeds, as_of: dt.date) -> DataFrame:
     """Bring the stored bars in line with the full feeds, whatever the cursors say.
 
     Bars that no load stored are inserted, and those with revised or late values updated in
-    place, keeping their ids; bars that the feeds no longer hold stay. The table changes in one
-    commit, or not at all when nothing differs. Returns the stored bars with ``action``:
-    inserted, updated (one of the returned measures changed) or unchanged.
+    place, keeping their ids; bars that the feeds no longer hold stay. Only segments with an
+    updated bar are written anew, cut by year, so later repairs rewrite the years that changed.
+    The table changes in one commit, or not at all when nothing differs. Returns the stored
+    bars with ``action``: inserted, updated (one of the returned measures changed) or unchanged.
     """
     keys = ["stock_id", "trade_date"]
     measures = [f.name for f in STORED_SCHEMAS["daily_bars"].fields if f.name not in ("id", *keys)]
     full = loads.bars_from_feeds(feeds, loads.read_stored(store, "stocks"), None, as_of)
     full = full.select(*keys, F.struct(*measures).alias("new"))
-    stored = loads.read_stored(store, "daily_bars").select(*keys, "id", F.struct(*measures).alias("old"))
+    bars, stored_in = loads.read_stored(store, "daily_bars"), F.lit(None).cast("string")
+    if store.segments("daily_bars"):
+        stored_in = store.segment_of_row()
+    bars = bars.withColumn("segment", stored_in)
+    stored = bars.select(*keys, "id", "segment", F.struct(*measures).alias("old"))
 
     def differs(columns):
         same = F.lit(True)
         for c in columns:
             same = same & F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
-        return F.col("new").isNotNull() & ~same
+        return ~same
 
     published = [c for c in measures if c in BAR_COLUMNS]
     action = F.when(F.col("id").isNull(), "inserted").when(differs(published), "updated").otherwise("unchanged")
-    merged = stored.join(full, keys, "full").select(
-        "id", *keys, F.coalesce("new", "old").alias("bar"), action.alias("action"),
-        (F.col("id").isNull() | differs(measures)).alias("changed"))
-    staged = assign_ids(merged, loads.stored_max_id(store, "daily_bars"), "new_id").select(
-        F.coalesce("id", "new_id").alias("id"), *keys, "bar.*", "action", "changed").checkpoint()
-    if not staged.where("changed").isEmpty():
-        loads.replace_with_ids(store, "daily_bars", staged)
-    return staged.select(*BAR_COLUMNS, "action")
+    changed = full.join(stored, keys, "left").where(F.col("id").isNull() | differs(measures)) \
+        .select("id", *keys, "segment", "new", action.alias("action"))
+    after = loads.stored_max_id(store, "daily_bars")
+    changed = assign_ids(changed, after, "new_id").withColumn("id", F.coalesce("id", "new_id")).checkpoint()
+    if not changed.isEmpty():
+        touched = [row[0] for row in changed.where("segment is not null").select("segment").distinct().collect()]
+        updates = changed.select(*keys, "new")
+        rewritten = bars.where(F.col("segment").isin(touched)).select("id", *keys, F.struct(*measures).alias("old")) \
+            .join(updates, keys, "left").select("id", *keys, F.coalesce("new", "old").alias("bar"))
+        inserted = changed.where("segment is null").select("id", *keys, F.col("new").alias("bar"))
+        loads.rewrite_bars(store, touched, rewritten.union(inserted).select("id", *keys, "bar.*"), after)
+    actions = changed.select(*keys, "action")
+    return loads.read_stored(store, "daily_bars").join(actions, keys, "left") \
+        .select(*BAR_COLUMNS, F.coalesce("action", F.lit("unchanged")).alias("action"))

@@ -3,7 +3,8 @@
 Plain Parquet has no transactions, and overwriting a path that the same plan
 reads destroys it. Each write therefore lands in a new segment folder, and a
 table's content is the set of segments named by its newest complete commit
-file. Appends add a segment; replaces and upserts name one new segment. A job
+file. Appends add a segment; replaces and upserts name one new segment; a
+rewrite exchanges some segments for new ones and leaves the others. A job
 that stops before its commit leaves the table as it was, so cursors never move
 past rows that were not written, and a restart repeats the whole write.
 
@@ -17,7 +18,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMITS = "_commits"
@@ -189,3 +191,27 @@ class TableStore:
         self._commit(table, commit["next"], [seg],
                      commit["batches"] | dict([batch] if batch else []), facts)
         return seg
+
+    def rewrite(self, table: str, segments: list[str], df: DataFrame, by: str, meta=None) -> list[str]:
+        """Put ``df`` in the place of some segments, in one commit; the other segments stay as they are.
+
+        Each value of the column ``by`` gets a segment of its own, and the column is not stored.
+        ``df`` may read the segments it replaces. ``meta`` is as in ``append``. Returns the new
+        segments' names.
+        """
+        _, commit = self._latest_commit(table)
+        gone = set(segments)
+        if not gone <= set(commit["segments"]):
+            raise RuntimeError(f"{table} was replaced while a rewrite of it was prepared")
+        folder = self._write_segment(table, df, [by])
+        parts = [st.getPath().getName() for st in self._fs.listStatus(self._Path(f"{self.root}/{table}/{folder}"))
+                 if st.isDirectory()]
+        new = [f"{folder}/{part}" for part in sorted(parts)]
+        facts = meta(self._segment(table, folder), commit["meta"]) if callable(meta) else meta
+        kept = [s for s in commit["segments"] if s not in gone]
+        self._commit(table, commit["next"], kept + new, commit["batches"], facts)
+        return new
+
+    def segment_of_row(self) -> Column:
+        """The segment that a row of ``read`` comes from."""
+        return F.regexp_extract("_metadata.file_path", r"/(seg-[0-9a-f]{32}(/[^/=]+=[^/]+)?)/[^/]+$", 1)

@@ -67,3 +67,29 @@ def test_repair_updates_in_place_and_only_once(spark, store):
     # The next daily load starts after the repaired bars and adds nothing.
     loads.run_load_daily_bars(store, full, AS_OF)
     assert loads.read_stored(store, "daily_bars").count() == 3
+
+
+def test_repair_rewrites_only_the_years_that_changed(spark, store):
+    code, days = "600001.SH", ["20200106", "20210106", "20220106"]
+    rest = {"listings": [listing(code, "L", 1)], "money_flow": [],
+            "daily_basics": [basic(code, day, seq) for seq, day in enumerate([*days, "20200107"])]}
+    prices = [price(code, day, seq) for seq, day in enumerate(days)]
+
+    def repair(*more):
+        prices.extend(more)
+        feeds = land(spark, new_folder(), rest | {"daily_prices": prices})
+        got = {f"{row.trade_date:%Y%m%d}": (row.id, row.action, row.close)
+               for row in reconcile.repair_daily_bars(store, feeds, AS_OF).collect()}
+        assert len({row[0] for row in got.values()}) == len(got) == loads.read_stored(store, "daily_bars").count()
+        return got, set(store.segments("daily_bars"))
+
+    loads.run_load_stocks(store, land(spark, new_folder(), rest))
+    first, cut = repair()  # into a store without bars
+    assert {row[1] for row in first.values()} == {"inserted"} and len(cut) == 3
+    second, after = repair(price(code, days[1], 10, 20.0))
+    assert {name.split("/")[1] for name in cut - after} == {"year=2021"} and len(after) == 3
+    assert second[days[1]] == (first[days[1]][0], "updated", 20.0)
+    assert [second[day][1] for day in (days[0], days[2])] == ["unchanged"] * 2
+    third, last = repair(price(code, "20200107", 11))  # a day that is only added rewrites nothing
+    assert after < last and third["20200107"][1] == "inserted"
+    assert {day: row[0] for day, row in third.items() if day in first} == {day: row[0] for day, row in first.items()}
