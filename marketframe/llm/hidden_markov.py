@@ -13,8 +13,10 @@ a text is exact: the scaled forward recursion sums over all walks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 from xxhash import xxh3_64_intdigest
 
-from marketframe.llm.counting import Tally, is_frequent
+from marketframe.llm.counting import TALLY_KEYS, is_frequent
 from marketframe.llm.text import finish, slices
 
 STATES = 16
@@ -47,6 +49,9 @@ PLAIN_PART = 0.02
 #: Words of the documents that are walked side by side, and of a stretch whose states are kept at once.
 BATCH_WORDS, STRETCH_WORDS = 700_000, 1_000_000
 
+#: Words whose classes are looked up at once, about.
+LOOKUP_WORDS = 50_000
+
 END = 0  # class of the end of a text; those of the endings follow, then the frequent words
 
 
@@ -104,15 +109,23 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["word", "ending", "n"]
-        tally, ends = Tally(names[:2]), 0
+        found, size, ends = Counter(), 0, 0
+
+        def counted() -> pa.RecordBatch:
+            words = [*found]
+            columns = [hashes_of(words).view(np.int64), endings_of(words), np.fromiter(found.values(), np.int64, len(words))]
+            return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], names)
+
         for part in slices(batches):
-            texts = part.column(0).to_pylist()
-            ends += len(texts)
-            words = [word for text in texts for word in words_of(text)]
-            if words:
-                hashes = hashes_of(words)
-                yield from tally.add(hashes, hashes.view(np.int64), endings_of(words))
-        yield from tally.rest()
+            for text in part.column(0).to_pylist():
+                words = words_of(text)
+                found.update(words)
+                size, ends = size + len(words), ends + 1
+                if size >= TALLY_KEYS:
+                    yield counted()
+                    found, size = Counter(), 0
+        if found:
+            yield counted()
         yield pa.RecordBatch.from_arrays(
             [pa.array([None], pa.int64()), pa.array([END], pa.int32()), pa.array([ends])], names
         )
@@ -142,20 +155,36 @@ def gather_counts(docs: DataFrame) -> tuple[WordCounts, DataFrame]:
     return WordCounts(hashes[order], class_counts, kinds, total, distinct), rare.select("word", "n")
 
 
-def classes_of(text: str | None, counts: WordCounts) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each word of a text and of its end, and the hashes of its words that are not frequent."""
-    words = words_of(text)
-    hashes = hashes_of(words)
-    classes = np.zeros(len(words) + 1, np.int32)
+def classes_of(texts: Iterable[str | None], counts: WordCounts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text: the class of each word and of its end, and the hashes of its words that are
+    not frequent. Short texts are looked up together."""
+    gathered: list[list[bytes]] = []
+    size = 0
+    for text in texts:
+        gathered.append(words_of(text))
+        size += len(gathered[-1])
+        if size >= LOOKUP_WORDS:
+            yield from _look_up(gathered, counts)
+            gathered, size = [], 0
+    yield from _look_up(gathered, counts)
+
+
+def _look_up(texts: list[list[bytes]], counts: WordCounts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    words = [*chain.from_iterable(texts)]
+    hashes, classes = hashes_of(words), np.zeros(len(words), np.int32)
+    other = np.ones(len(words), bool)
     if len(counts.words):
         at = np.minimum(np.searchsorted(counts.words, hashes), len(counts.words) - 1)
-        other = np.flatnonzero(counts.words[at] != hashes)
-        classes[:-1] = at + 1 + ENDINGS
-    else:
-        other = np.arange(len(words))
-    if len(other):
-        classes[other] = endings_of([words[i] for i in other])
-    return classes, hashes[other]
+        other = counts.words[at] != hashes
+        classes = (at + 1 + ENDINGS).astype(np.int32)
+    if other.any():
+        classes[other] = endings_of([*compress(words, other.tolist())])
+    rare, before = hashes[other], np.concatenate([[0], np.cumsum(other)])
+    start = 0
+    for text in texts:
+        end = start + len(text)
+        yield np.append(classes[start:end], np.int32(END)), rare[before[start] : before[end]]
+        start = end
 
 
 class Walks:
@@ -291,7 +320,7 @@ def first_parameters(docs: DataFrame, counts: WordCounts, states: int) -> Parame
     share = min(1.0, START_WORDS / max(1, counts.total))
     some = docs.where(F.coalesce(F.length("text"), F.lit(0)) <= START_CHARS)
     texts = some.where(F.rand(1) < share).limit(START_WORDS).select("text").toArrow()
-    documents = [classes_of(text, counts)[0] for text in texts["text"].to_pylist()]
+    documents = [classes for classes, _ in classes_of(texts["text"].to_pylist(), counts)]
     random = np.random.default_rng(1)
     emissions = np.zeros((counts.classes, states))
     for document in documents:  # each document leans towards some states, so that they differ
@@ -314,7 +343,7 @@ def baum_welch_step(docs: DataFrame, shared: Broadcast) -> Expected:
         counts, model = shared.value
         expected = Expected(counts.classes, states)
         texts = (text for part in slices(batches) for text in part.column(0).to_pylist())
-        for documents in _batches(classes_of(text, counts)[0] for text in texts):
+        for documents in _batches(classes for classes, _ in classes_of(texts, counts)):
             expected.add(documents, model)
         # Rows of emissions by class, then those of moves by state and that of the start.
         seen = np.flatnonzero(expected.emissions.any(1))
@@ -394,7 +423,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
         for part in slices(batches):
             ids.append(part.column(0))
-            found += [classes_of(text, counts) for text in part.column(1).to_pylist()]
+            found += classes_of(part.column(1).to_pylist(), counts)
             size += sum(len(c) for c, _ in found[-part.num_rows :])
             if size >= BATCH_WORDS:
                 yield flush()
