@@ -1,5 +1,6 @@
 """Studies of stocks against slow forms of the same rule."""
 
+import datetime as dt
 import random
 
 import duckdb
@@ -9,6 +10,7 @@ import pytest
 
 from marketframe import jobs
 from marketframe.plans import loads, research
+from marketframe.schemas import FEED_SCHEMAS
 
 REPORTS = ("balance_sheets", "income_statements", "cash_flows", "express_reports")
 SCALES = pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -79,6 +81,23 @@ def test_beta_equals_a_loop_over_windows(spark, data_root, scale):
             assert np.allclose(found, wanted, rtol=1e-6), row
 
 
+def test_a_stock_that_stands_still_has_no_correlation(spark):
+    weights = spark.createDataFrame([("1.SH", "A.SH", "20200101", 50.0, 1), ("1.SH", "B.SH", "20200101", 50.0, 2)],
+                                    FEED_SCHEMAS["index_weights"])
+    closes = {"A-SH": [10.0] * 5, "B-SH": [10.0, 11.0, 12.1, 14.52, 14.52]}
+    bars = spark.createDataFrame([(stock, dt.date(2020, 1, 2 + i), close, 1.0)
+                                  for stock, own in closes.items() for i, close in enumerate(own)],
+                                 "stock_id string, trade_date date, close double, adj_factor double")
+    got = {(row.stock_id[0], row.trade_date.day): row[3:]
+           for row in research.index_beta(weights, bars, days=3).collect()}
+    market = 1.05 * 1.05 * 1.1, 1.05 * 1.1
+    assert sorted(got) == [(stock, day) for stock in "AB" for day in (3, 4, 5, 6)]
+    for day, of_index, of_stock in ((5, market[0], 1.1 * 1.1 * 1.2), (6, market[1], 1.1 * 1.2)):
+        assert got["A", day][0] == 0 and got["A", day][1] is None and got["A", day][2] == pytest.approx(1 / of_index)
+        assert got["B", day] == pytest.approx((2, 1, of_stock / of_index))
+    assert {got[stock, day] for stock in "AB" for day in (3, 4)} == {(None, None, None)}
+
+
 @SCALES
 @pytest.mark.parametrize("block", [research.PEER_BLOCK, 3])
 def test_peers_equal_those_of_all_pairs(spark, data_root, scale, block, monkeypatch):
