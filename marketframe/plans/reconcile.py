@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import date_or_null, to_stock_id
 from ..operators.incremental import load_windows
@@ -106,14 +107,13 @@ def repair_daily_bars(store: TableStore, feeds, as_of: dt.date) -> DataFrame:
     bars with ``action``: inserted, updated (one of the returned measures changed) or unchanged.
     """
     keys = ["stock_id", "trade_date"]
-    measures = [f.name for f in STORED_SCHEMAS["daily_bars"].fields if f.name not in ("id", *keys)]
+    schema, no_text = STORED_SCHEMAS["daily_bars"], F.lit(None).cast("string")
+    measures = [f.name for f in schema.fields if f.name not in ("id", *keys)]
     full = loads.bars_from_feeds(feeds, loads.read_stored(store, "stocks"), None, as_of)
     full = full.select(*keys, F.struct(*measures).alias("new"))
-    bars, stored_in = loads.read_stored(store, "daily_bars"), F.lit(None).cast("string")
-    if store.segments("daily_bars"):
-        stored_in = store.segment_of_row()
-    bars = bars.withColumn("segment", stored_in)
-    stored = bars.select(*keys, "id", "segment", F.struct(*measures).alias("old"))
+    stored_in = store.segment_of_row() if store.segments("daily_bars") else no_text
+    stored = loads.read_stored(store, "daily_bars").select(
+        *keys, "id", stored_in.alias("segment"), F.struct(*measures).alias("old"))
 
     def differs(columns):
         same = F.lit(True)
@@ -127,13 +127,14 @@ def repair_daily_bars(store: TableStore, feeds, as_of: dt.date) -> DataFrame:
         .select("id", *keys, "segment", "new", action.alias("action"))
     after = loads.stored_max_id(store, "daily_bars")
     changed = assign_ids(changed, after, "new_id").withColumn("id", F.coalesce("id", "new_id")).checkpoint()
+    rewritten = []
     if not changed.isEmpty():
         touched = [row[0] for row in changed.where("segment is not null").select("segment").distinct().collect()]
-        updates = changed.select(*keys, "new")
-        rewritten = bars.where(F.col("segment").isin(touched)).select("id", *keys, F.struct(*measures).alias("old")) \
-            .join(updates, keys, "left").select("id", *keys, F.coalesce("new", "old").alias("bar"))
-        inserted = changed.where("segment is null").select("id", *keys, F.col("new").alias("bar"))
-        loads.rewrite_bars(store, touched, rewritten.union(inserted).select("id", *keys, "bar.*"), after)
-    actions = changed.select(*keys, "action")
-    return loads.read_stored(store, "daily_bars").join(actions, keys, "left") \
+        before = store.read_segments("daily_bars", touched, schema).select("id", *keys, *measures, no_text.alias("action"))
+        rewritten = loads.rewrite_bars(
+            store, touched, before.union(changed.select("id", *keys, "new.*", "action")), after)
+    others = [name for name in store.segments("daily_bars") if name not in rewritten]
+    # The new segments tell what was done to their bars; no action of an earlier repair is read.
+    done = store.read_segments("daily_bars", rewritten, T.StructType([*schema, T.StructField("action", T.StringType())]))
+    return done.unionByName(store.read_segments("daily_bars", others, schema).withColumn("action", no_text)) \
         .select(*BAR_COLUMNS, F.coalesce("action", F.lit("unchanged")).alias("action"))

@@ -93,3 +93,15 @@ def test_repair_rewrites_only_the_years_that_changed(spark, store):
     third, last = repair(price(code, "20200107", 11))  # a day that is only added rewrites nothing
     assert after < last and third["20200107"][1] == "inserted"
     assert {day: row[0] for day, row in third.items() if day in first} == {day: row[0] for day, row in first.items()}
+
+
+def test_repaired_bars_are_read_without_another_shuffle(spark, store):
+    code, days = "600001.SH", ["20200106", "20210106"]
+    feeds = land(spark, new_folder(), {
+        "listings": [listing(code, "L", 1)], "money_flow": [],
+        "daily_basics": [basic(code, day, seq) for seq, day in enumerate(days)],
+        "daily_prices": [price(code, day, seq) for seq, day in enumerate(days)]})
+    loads.run_load_stocks(store, feeds)
+    repaired = reconcile.repair_daily_bars(store, feeds, AS_OF)
+    assert "Exchange" not in repaired._jdf.queryExecution().executedPlan().toString()
+    assert [row.action for row in repaired.collect()] == ["inserted"] * 2
